@@ -9,7 +9,7 @@ one and picking one would silently mislabel experiments.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from combofold.config import MIRRORED, Roles
@@ -35,31 +35,22 @@ def drop_monotherapies(df: DataFrame, roles: Roles = Roles()) -> DataFrame:
     return df.where(~is_monotherapy(_c(roles.drug_a), _c(roles.drug_b)))
 
 
-def _row_extremes(features: DataFrame, key: str) -> DataFrame:
-    """Per key: row count and the smallest and largest full row (one shuffle).
+def usable_feature_rows(features: DataFrame, key: str) -> DataFrame:
+    """One row per usable key, with its feature columns in table order.
 
-    All rows of a key are identical exactly when the smallest and largest
-    rows are equal; NULL equals NULL and NaN equals NaN in that comparison.
+    Exact: the table is deduplicated on full rows (NULL equals NULL, NaN equals
+    NaN), then a count per key, as a window partitioned by key, keeps the keys
+    left with a single distinct row. Feature keys repeat a handful of times at
+    most, so the window partitions stay small.
     """
-    others = [c for c in features.columns if c != key]
-    row = F.struct(*[_c(c) for c in others]) if others else F.struct(F.lit(0).alias("_"))
-    return (features.where(_c(key).isNotNull())
-            .groupBy(_c(key).alias(key))
-            .agg(F.count(F.lit(1)).alias("_rows"), F.min(row).alias("_lo"), F.max(row).alias("_hi")))
-
-
-def usable_feature_rows(features: DataFrame, key: str) -> DataFrame:
-    """One row per usable key, with its feature columns in table order."""
-    others = [c for c in features.columns if c != key]
-    ext = _row_extremes(features, key).where(F.col("_lo").eqNullSafe(F.col("_hi")))
-    return ext.select(_c(key), *[F.col("_lo")[c].alias(c) for c in others])
+    distinct = features.where(_c(key).isNotNull()).distinct()
+    per_key = distinct.withColumn("__rows", F.count(F.lit(1)).over(Window.partitionBy(_c(key))))
+    return per_key.where(F.col("__rows") == 1).drop("__rows")
 
 
 def usable_keys(features: DataFrame, key: str) -> DataFrame:
     """The usable keys of a feature table, as a one-column table."""
-    return (_row_extremes(features, key)
-            .where(F.col("_lo").eqNullSafe(F.col("_hi")))
-            .select(_c(key)))
+    return usable_feature_rows(features, key).select(_c(key))
 
 
 def feature_key_conflicts(features: DataFrame, key: str, table_name: str) -> DataFrame:
@@ -68,12 +59,11 @@ def feature_key_conflicts(features: DataFrame, key: str, table_name: str) -> Dat
     ``status`` is ``repeated`` when the rows are all identical and
     ``conflicting`` otherwise; conflicting keys are treated as absent.
     """
-    others = [c for c in features.columns if c != key]
-    row = F.struct(*[_c(c) for c in others]) if others else F.lit(0)
-    counted = (features.where(_c(key).isNotNull())
-               .groupBy(_c(key).alias("key_value"))
-               .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(row).alias("distinct_rows"))
-               .where(F.col("rows") >= 2))
+    present = features.where(_c(key).isNotNull())
+    rows = present.groupBy(_c(key).alias("key_value")).agg(F.count(F.lit(1)).alias("rows"))
+    distinct = (present.distinct().groupBy(_c(key).alias("key_value"))
+                .agg(F.count(F.lit(1)).alias("distinct_rows")))
+    counted = rows.where(F.col("rows") >= 2).join(distinct, "key_value")
     return counted.select(
         F.lit(table_name).alias("table_name"),
         F.col("key_value").cast("string").alias("key_value"),

@@ -47,7 +47,17 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    return estimated_bytes(df) <= broadcast_limit(df)
+    """Measure ``df`` once; keep it cached when it fits, for the broadcast that follows.
+
+    The measuring job fills the cache, so the broadcast reads the cached rows
+    instead of computing the table a second time. A table that does not fit is
+    released again and left to a shuffle join.
+    """
+    df.persist()
+    fits = estimated_bytes(df) <= broadcast_limit(df)
+    if not fits:
+        df.unpersist()
+    return fits
 
 
 def maybe_broadcast(df: DataFrame) -> DataFrame:

@@ -4,12 +4,14 @@ A column varies when it holds two different non-missing values or any missing
 value (NULL, or NaN in floating columns); a column that is missing everywhere
 varies too. Constant columns carry no information for a model and are dropped.
 
-Feature tables are wide (hundreds of columns of mixed types). Instead of one
-aggregate with three expressions per column, every row is exploded into one
-entry per column: ``(position, missing, value)``, with one value field per data
-type so nothing is cast. A single hash aggregate grouped by position then finds
-``min``, ``max`` and the missing flag of every column in one pass; the map-side
-partial step reduces each task to one row per column before the shuffle.
+Feature tables are wide (hundreds of columns of mixed types). Rather than one
+aggregate with three expressions per column, the columns of each data type are
+packed into one array and ``posexplode``-d into ``(index, value)`` rows; a hash
+aggregate grouped by index then finds the count, ``min`` and ``max`` of every
+column of that type in one pass. Nothing is cast, and the map-side partial step
+reduces each task to one row per column before the shuffle. This keeps the
+plan small: a wide aggregate over 600 columns is several times slower to plan
+and run than the exploded form.
 """
 
 from __future__ import annotations
@@ -19,60 +21,69 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from combofold.config import CELL_LINE_PREFIX, DRUG_A_PREFIX, DRUG_B_PREFIX, Roles
-from combofold.functions.expressions import is_missing, nan_to_null, quote
+from combofold.functions.expressions import is_floating, quote
 from combofold.operators.ids import distinct_role_ids
 from combofold.operators.joins import fits_broadcast
 
-POS = "__pos"
-MISS = "__miss"
+IDX = "__i"
+VAL = "__v"
 
 
-def _type_slots(df: DataFrame, columns: list[str]) -> tuple[list[DataType], dict[str, int]]:
-    """Distinct data types among ``columns`` and the slot of each column."""
-    types: list[DataType] = []
-    slot: dict[str, int] = {}
+def type_groups(df: DataFrame, columns: list[str]) -> list[tuple[DataType, list[tuple[int, str]]]]:
+    """Columns grouped by data type, each with its 1-based position in ``columns``."""
     fields = {f.name: f.dataType for f in df.schema.fields}
-    for c in columns:
+    groups: list[tuple[DataType, list[tuple[int, str]]]] = []
+    for pos, c in enumerate(columns, start=1):
         t = fields[c]
-        if t not in types:
-            types.append(t)
-        slot[c] = types.index(t)
-    return types, slot
-
-
-def explode_columns(df: DataFrame, columns: list[str], keep: list[Column]) -> tuple[DataFrame, list[DataType]]:
-    """One row per (input row, column): ``keep``, ``__pos``, ``__miss``, ``__v{slot}``.
-
-    ``__pos`` is the 1-based position of the column in ``columns``; the value
-    sits in the field of its data type, with NaN turned into NULL.
+        for gt, items in groups:
+            if gt == t:
+                items.append((pos, c))
+                break
+        else:
+            groups.append((t, [(pos, c)]))
+    return groups
+
+
+def _value_sql(name: str, dtype: DataType) -> str:
+    """SQL text of a column's value with NaN turned into NULL."""
+    ref = quote(name)
+    if is_floating(dtype):
+        return f"CASE WHEN isnan({ref}) THEN NULL ELSE {ref} END"
+    return ref
+
+
+def explode_type(df: DataFrame, dtype: DataType, items: list[tuple[int, str]],
+                 keep: list[str]) -> DataFrame:
+    """One row per (input row, column of this type): ``keep``, ``position``, ``__v``.
+
+    NaN becomes NULL, so a NULL ``__v`` marks a missing value. The expression
+    is handed to Spark as one SQL text, which keeps building the plan for
+    hundreds of columns cheap.
     """
-    types, slot = _type_slots(df, columns)
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    entries = []
-    for pos, c in enumerate(columns, start=1):
-        value = F.col(quote(c))
-        parts = [F.lit(pos).alias(POS), is_missing(value, fields[c]).alias(MISS)]
-        for i, t in enumerate(types):
-            v = nan_to_null(value, t) if i == slot[c] else F.lit(None).cast(t)
-            parts.append(v.alias(f"__v{i}"))
-        entries.append(F.struct(*parts))
-    return df.select(*keep, F.inline(F.array(*entries))), types
+    values = ", ".join(_value_sql(c, dtype) for _, c in items)
+    positions = ", ".join(str(p) for p, _ in items)
+    exploded = df.selectExpr(*[quote(k) for k in keep], f"posexplode(array({values})) AS ({IDX}, {VAL})")
+    return exploded.selectExpr(*[quote(k) for k in keep],
+                               f"element_at(array({positions}), {IDX} + 1) AS position", VAL)
 
 
 def variation_flags(df: DataFrame, columns: list[str], group: list[str] | None = None) -> DataFrame:
     """Per group and column position: ``varies``. Groups without rows are absent."""
     group = group or []
-    exploded, types = explode_columns(df, columns, [F.col(quote(g)) for g in group])
-    group_cols = [F.col(quote(g)) for g in group]
-    aggs = [F.max(F.col(MISS)).alias("any_missing")]
-    for i in range(len(types)):
-        aggs += [F.min(f"__v{i}").alias(f"lo{i}"), F.max(f"__v{i}").alias(f"hi{i}")]
-    flags = exploded.groupBy(*group_cols, F.col(POS)).agg(*aggs)
-    differs = F.lit(False)
-    for i in range(len(types)):
-        differs = differs | F.coalesce(F.col(f"lo{i}") != F.col(f"hi{i}"), F.lit(False))
-    return flags.select(*group_cols, F.col(POS).alias("position"),
-                        (F.col("any_missing") | differs).alias("varies"))
+    keep = [F.col(quote(g)) for g in group]
+    parts = []
+    for dtype, items in type_groups(df, columns):
+        e = explode_type(df, dtype, items, group)
+        agg = e.groupBy(*keep, "position").agg(
+            F.count(F.lit(1)).alias("n"), F.count(VAL).alias("present"),
+            F.min(VAL).alias("lo"), F.max(VAL).alias("hi"))
+        parts.append(agg.select(*keep, "position", (
+            (F.col("present") < F.col("n")) | F.coalesce(F.col("lo") != F.col("hi"), F.lit(False))
+        ).alias("varies")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def column_variation(features: DataFrame, key: str) -> DataFrame:
@@ -102,7 +113,7 @@ def varying_columns(features: DataFrame, key: str) -> list[str]:
 def drop_constant_features(features: DataFrame, key: str) -> DataFrame:
     """The feature table without its constant columns; the key always stays."""
     keep = varying_columns(features, key)
-    return features.select(F.col(quote(key)), *[F.col(quote(c)) for c in keep])
+    return features.selectExpr(quote(key), *[quote(c) for c in keep])
 
 
 ROLE_PREFIX = {"drug_a": DRUG_A_PREFIX, "drug_b": DRUG_B_PREFIX, "cell_line": CELL_LINE_PREFIX}
@@ -129,7 +140,9 @@ def role_feature_rows(rows: DataFrame, drug_features: DataFrame, cell_line_featu
         drug_ids, F.col(quote(roles.drug_key)).cast("string") == F.col("__id")).drop("__id")
     cells = cell_line_features.join(
         cell_ids, F.col(quote(roles.cell_line_key)).cast("string") == F.col("__id")).drop("__id")
-    return drugs, cells
+    # Each data type of a table is scanned by its own exploded aggregate; keep
+    # the (entity-sized) joined rows cached for those scans.
+    return drugs.persist(), cells.persist()
 
 
 def non_constant_features(rows: DataFrame, drug_features: DataFrame, cell_line_features: DataFrame,
@@ -184,16 +197,20 @@ def feature_table_profile(features: DataFrame, key: str, table_name: str) -> Dat
     schema = "table_name string, column_name string, rows bigint, missing bigint, distinct_values bigint"
     if not columns:
         return spark.createDataFrame([], schema)
-    exploded, types = explode_columns(features, columns, [])
-    value_cols = [F.col(f"__v{i}") for i in range(len(types))]
-    per_value = exploded.groupBy(F.col(POS), F.col(MISS), *value_cols).agg(F.count(F.lit(1)).alias("n"))
-    per_column = per_value.groupBy(POS).agg(
-        F.sum("n").alias("rows"),
-        F.sum(F.when(F.col(MISS), F.col("n")).otherwise(0)).alias("missing"),
-        F.count(F.when(~F.col(MISS), 1)).alias("distinct_values"))
+    parts = []
+    for dtype, items in type_groups(features, columns):
+        e = explode_type(features, dtype, items, [])
+        per_value = e.groupBy("position", VAL).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(per_value.groupBy("position").agg(
+            F.sum("n").alias("rows"),
+            F.sum(F.when(F.col(VAL).isNull(), F.col("n")).otherwise(0)).alias("missing"),
+            F.count(VAL).alias("distinct_values")))
+    per_column = parts[0]
+    for p in parts[1:]:
+        per_column = per_column.unionByName(p)
     names = spark.createDataFrame([(c, i) for i, c in enumerate(columns, start=1)],
-                                  "column_name string, __pos int")
-    joined = names.join(per_column, POS, "left")
+                                  "column_name string, position int")
+    joined = names.join(per_column, "position", "left")
     return joined.select(
         F.lit(table_name).alias("table_name"), "column_name",
         F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
@@ -205,4 +222,4 @@ def select_varying_features(features: DataFrame, key: str, prefix: str,
                             varying: list[str]) -> DataFrame:
     """The key plus the prefixed feature columns named in ``varying``, in table order."""
     keep = [c for c in features.columns if c != key and prefix + c in set(varying)]
-    return features.select(F.col(quote(key)), *[F.col(quote(c)).alias(prefix + c) for c in keep])
+    return features.selectExpr(quote(key), *[f"{quote(c)} AS {quote(prefix + c)}" for c in keep])

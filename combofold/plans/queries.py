@@ -8,11 +8,19 @@ DataFrame. They are thin: reading, then one or a few operators.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from combofold.config import Roles
+from combofold.config import FOLD, MIRRORED, ROW_ID, BuildOptions, Roles
+from combofold.functions.expressions import pair_hi, pair_lo, quote
 from combofold.operators import clean as clean_ops
+from combofold.operators import features as feature_ops
+from combofold.operators import folds
 from combofold.operators import ids as id_ops
 from combofold.operators import ranking, reports, variation
+from combofold.plans import build
+from combofold.plans.build import BuildResult
+from combofold.session import new_run_dir
+from combofold.sources.csv import READ_OPTIONS
 from combofold.sources.tables import Inputs, read_inputs
 
 ROLES = Roles()
@@ -28,14 +36,7 @@ def inputs(spark: SparkSession, data_dir: str) -> Inputs:
 
 
 def usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = inputs(spark, data_dir)
-    return clean_ops.clean_combinations(t.combinations, t.drug_features, t.cell_line_features, ROLES)
-
-
-def usable_feature_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    t = inputs(spark, data_dir)
-    return (clean_ops.usable_feature_rows(t.drug_features, ROLES.drug_key),
-            clean_ops.usable_feature_rows(t.cell_line_features, ROLES.cell_line_key))
+    return build.usable_experiments(inputs(spark, data_dir), ROLES)[0]
 
 
 # Cleaning ------------------------------------------------------------------
@@ -130,14 +131,14 @@ def cell_line_feature_variation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def non_constant_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Role-prefixed features that vary among the entities usable experiments use."""
-    drugs, cells = usable_feature_tables(spark, data_dir)
-    return variation.non_constant_features(usable_rows(spark, data_dir), drugs, cells, ROLES)
+    rows, drugs, cells = build.usable_experiments(inputs(spark, data_dir), ROLES)
+    return variation.non_constant_features(rows, drugs, cells, ROLES)
 
 
 def non_constant_features_top3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Varying role-prefixed features after keeping the three best-covered cell lines."""
-    drugs, cells = usable_feature_tables(spark, data_dir)
-    rows = ranking.keep_top_cell_lines(usable_rows(spark, data_dir), EXAMPLE_TOP_CELL_LINES, ROLES)
+    rows, drugs, cells = build.usable_experiments(inputs(spark, data_dir), ROLES)
+    rows = ranking.keep_top_cell_lines(rows, EXAMPLE_TOP_CELL_LINES, ROLES)
     return variation.non_constant_features(rows, drugs, cells, ROLES)
 
 
@@ -195,3 +196,211 @@ def dropped_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Experiments kept and dropped, by reason."""
     t = inputs(spark, data_dir)
     return reports.dropped_row_counts(t.combinations, t.drug_features, t.cell_line_features, ROLES)
+
+
+# Folds -----------------------------------------------------------------------
+
+def _pair(roles: Roles = ROLES):
+    a, b = F.col(quote(roles.drug_a)), F.col(quote(roles.drug_b))
+    return [pair_lo(a, b), pair_hi(a, b)]
+
+
+def random_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable experiments in 10 exact, balanced random folds (seed 3)."""
+    return folds.random_kfold(usable_rows(spark, data_dir), EXAMPLE_FOLDS, EXAMPLE_SEED)
+
+
+def seeded_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable experiments with positions 1..n in a seeded random order (seed 3)."""
+    return folds.seeded_positions(usable_rows(spark, data_dir), EXAMPLE_SEED)
+
+
+def drug_pair_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable experiments in 10 folds that keep every unordered drug pair whole."""
+    return folds.group_kfold(usable_rows(spark, data_dir), EXAMPLE_FOLDS, _pair())
+
+
+def cell_line_group_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable experiments in 5 folds that keep every cell line whole."""
+    return folds.group_kfold(usable_rows(spark, data_dir), 5, [F.col(quote(ROLES.cell_line))])
+
+
+def greedy_fold_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final rows and pairs per fold of balanced drug-pair folds (k = 10)."""
+    return folds.fold_loads(usable_rows(spark, data_dir), EXAMPLE_FOLDS, _pair())
+
+
+def fold_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and held-out rows of fold 1 of 5 drug-pair folds."""
+    rows = usable_rows(spark, data_dir)
+    folded = folds.group_kfold(rows, 5, _pair())
+    split = F.when(F.col(FOLD) == 1, "test").otherwise("train")
+    return folded.select(*[F.col(quote(c)) for c in rows.columns], split.alias("split"))
+
+
+def pair_fold_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many random folds (k = 10, seed 3) each drug pair's rows fall into."""
+    folded = folds.random_kfold(usable_rows(spark, data_dir), EXAMPLE_FOLDS, EXAMPLE_SEED)
+    per_fold = (id_ops.with_pair(folded, ROLES).groupBy(id_ops.PAIR_LO, id_ops.PAIR_HI, FOLD)
+                .agg(F.count(F.lit(1)).alias("rows")))
+    return (per_fold.groupBy(id_ops.PAIR_LO, id_ops.PAIR_HI)
+            .agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).cast("int").alias("folds")))
+
+
+# Dataset builds ----------------------------------------------------------------
+
+def run_build(spark: SparkSession, data_dir: str, name: str, options: BuildOptions) -> BuildResult:
+    """Run a build into a fresh folder below the session's scratch root."""
+    return build.build_datasets(spark, inputs(spark, data_dir), new_run_dir(spark, name), options, ROLES)
+
+
+def _meta_rows(spark: SparkSession, result: BuildResult) -> DataFrame:
+    meta = result.meta(spark)
+    columns = [f.name for f in result.meta_schema.fields if f.name not in (MIRRORED, ROW_ID)]
+    return meta.select(*[F.col(quote(c)) for c in columns], F.col(FOLD), F.col(MIRRORED))
+
+
+def _build_meta(spark: SparkSession, data_dir: str, name: str, options: BuildOptions) -> DataFrame:
+    return _meta_rows(spark, run_build(spark, data_dir, name, options))
+
+
+def random_fold_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The build with random folds (k = 5, seed 3, all cell lines, no mirroring)."""
+    return _build_meta(spark, data_dir, "random_fold_datasets",
+                       BuildOptions(n_splits=5, seed=EXAMPLE_SEED, split="random"))
+
+
+def drug_pair_fold_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The build with drug-pair folds (k = 5, seed 3, all cell lines, no mirroring)."""
+    return _build_meta(spark, data_dir, "drug_pair_fold_datasets",
+                       BuildOptions(n_splits=5, seed=EXAMPLE_SEED, split="drug_pairs"))
+
+
+EXAMPLE_RANDOM = BuildOptions(n_splits=EXAMPLE_FOLDS, seed=EXAMPLE_SEED,
+                              max_cell_lines=EXAMPLE_TOP_CELL_LINES, reverse_drug_pairs=True,
+                              split="random")
+EXAMPLE_DRUG_PAIRS = BuildOptions(n_splits=EXAMPLE_FOLDS, seed=EXAMPLE_SEED,
+                                  max_cell_lines=EXAMPLE_TOP_CELL_LINES, reverse_drug_pairs=True,
+                                  split="drug_pairs")
+
+
+def example_random_top3_mirrored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published example with random folds: 10 folds, top 3 cell lines, mirrored, seed 3."""
+    return _build_meta(spark, data_dir, "example_random_top3_mirrored", EXAMPLE_RANDOM)
+
+
+def example_drug_pairs_top3_mirrored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published example with drug-pair folds: 10 folds, top 3 cell lines, mirrored, seed 3."""
+    return _build_meta(spark, data_dir, "example_drug_pairs_top3_mirrored", EXAMPLE_DRUG_PAIRS)
+
+
+def cell_line_group_fold_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The build with each cell line kept whole in one of 5 folds."""
+    return _build_meta(spark, data_dir, "cell_line_group_fold_datasets",
+                       BuildOptions(n_splits=5, seed=EXAMPLE_SEED, split="groups",
+                                    group_by=(ROLES.cell_line,)))
+
+
+def experiment_id_split(df: DataFrame) -> DataFrame:
+    """A caller's split: fold = 1 + experiment_id mod 5."""
+    return df.withColumn(FOLD, (F.pmod(F.col("experiment_id"), F.lit(5)) + 1).cast("int"))
+
+
+def custom_split_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The build with a caller-supplied split (1 + experiment_id mod 5), mirrored."""
+    return _build_meta(spark, data_dir, "custom_split_datasets",
+                       BuildOptions(n_splits=5, seed=EXAMPLE_SEED, reverse_drug_pairs=True,
+                                    custom_split=experiment_id_split))
+
+
+def fold_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fold of the drug-pair example run: rows before and after mirroring, and pairs."""
+    meta = example_drug_pairs_top3_mirrored(spark, data_dir)
+    keyed = id_ops.with_pair(meta, ROLES)
+    per_pair = keyed.groupBy(FOLD, id_ops.PAIR_LO, id_ops.PAIR_HI).agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(~F.col(MIRRORED), 1)).alias("original"))
+    return per_pair.groupBy(FOLD).agg(F.sum("original").alias("original_rows"),
+                                      F.sum("rows").alias("rows"),
+                                      F.count(F.lit(1)).alias("pairs"))
+
+
+def drug_pair_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unordered pairs found in two or more folds of the drug-pair example run (none expected)."""
+    meta = example_drug_pairs_top3_mirrored(spark, data_dir)
+    per_fold = id_ops.with_pair(meta, ROLES).select(id_ops.PAIR_LO, id_ops.PAIR_HI, FOLD).distinct()
+    spread = per_fold.groupBy(id_ops.PAIR_LO, id_ops.PAIR_HI).agg(
+        F.count(F.lit(1)).cast("int").alias("folds"))
+    return spread.where(F.col("folds") >= 2)
+
+
+def fold_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drug-pair folds (k = 10) written as one features and one meta CSV per fold, listed."""
+    options = BuildOptions(n_splits=EXAMPLE_FOLDS, seed=EXAMPLE_SEED, split="drug_pairs",
+                           layout="flat")
+    result = run_build(spark, data_dir, "fold_file_manifest", options)
+    listed = None
+    for kind in ("features", "meta"):
+        paths = [f"{result.output_dir}/{n}" for n in result.files if n.startswith(kind + "_p")]
+        lines = spark.read.options(**READ_OPTIONS).csv(paths).select(F.input_file_name().alias("file"))
+        counts = lines.groupBy("file").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.regexp_extract("file", r"_p(\d+)\.csv$", 1).cast("int").alias(FOLD),
+            F.lit(kind).alias("kind"), "rows")
+        listed = counts if listed is None else listed.unionByName(counts)
+    files = spark.createDataFrame(
+        [(int(n.split("_p")[1][:-4]), n.split("_p")[0]) for n in result.files], "fold int, kind string")
+    return files.join(listed, [FOLD, "kind"], "left").fillna(0, subset=["rows"])
+
+
+def fold_output_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fold of a written random build (k = 10, seed 3): feature and meta rows, and
+    rows whose response differs between the matrix and its metadata row."""
+    options = BuildOptions(n_splits=EXAMPLE_FOLDS, seed=EXAMPLE_SEED, split="random")
+    result = run_build(spark, data_dir, "fold_output_alignment", options)
+    y = ROLES.response
+    feats = result.features(spark).select(ROW_ID, FOLD, F.col(quote(y)).alias("__fy"))
+    meta = result.meta(spark).select(ROW_ID, F.col(FOLD).alias("__mfold"), F.col(quote(y)).alias("__my"))
+    joined = feats.join(meta, ROW_ID, "full")
+    fold = F.coalesce(F.col(FOLD), F.col("__mfold"))
+    bad = ~F.col("__fy").eqNullSafe(F.col("__my")) | ~F.col(FOLD).eqNullSafe(F.col("__mfold"))
+    return joined.groupBy(fold.alias(FOLD)).agg(
+        F.count(F.col("__fy").isNotNull() | F.col(FOLD).isNotNull()).alias("all"),
+        F.count(F.when(F.col(FOLD).isNotNull(), 1)).alias("feature_rows"),
+        F.count(F.when(F.col("__mfold").isNotNull(), 1)).alias("meta_rows"),
+        F.count(F.when(bad, 1)).alias("misaligned")).drop("all")
+
+
+def assemble_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model-ready matrix of all usable experiments: experiment id, varying drug a,
+    drug b and gene features, then the response."""
+    rows, drugs, cells = build.usable_experiments(inputs(spark, data_dir), ROLES)
+    names = variation.non_constant_feature_names(rows, drugs, cells, ROLES)
+    tables = feature_ops.role_tables(drugs, cells, names, ROLES)
+    return feature_ops.assemble_feature_matrix(rows, tables, ROLES, carry=["experiment_id"])
+
+
+def fold_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written feature matrices of a random build (k = 5, seed 3), with row_id and fold."""
+    options = BuildOptions(n_splits=5, seed=EXAMPLE_SEED, split="random")
+    return run_build(spark, data_dir, "fold_feature_matrix", options).features(spark)
+
+
+def select_varying_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each role's feature rows cut to its varying, prefixed columns in table order.
+
+    One row per role and entity used by usable experiments; the cut row is
+    given as JSON text, since the three roles have different columns.
+    """
+    rows, drugs, cells = build.usable_experiments(inputs(spark, data_dir), ROLES)
+    names = variation.non_constant_feature_names(rows, drugs, cells, ROLES)
+    tables = feature_ops.role_tables(drugs, cells, names, ROLES)
+    used = id_ops.distinct_role_ids(rows, ROLES)
+    parts = []
+    for role, table in (("drug_a", tables.drug_a), ("drug_b", tables.drug_b),
+                        ("cell_line", tables.cell_line)):
+        ids = used.where(F.col("role") == role).select(F.col("id").alias("__id"))
+        cols = [c for c in table.columns if c != "__k"]
+        cut = table.join(ids, F.col("__k").cast("string") == F.col("__id"), "left_semi")
+        parts.append(cut.select(F.lit(role).alias("role"), F.col("__k").cast("string").alias("id"),
+                                F.expr(f"to_json(struct({', '.join(quote(c) for c in cols)}))")
+                                .alias("features")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
