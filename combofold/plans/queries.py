@@ -16,7 +16,7 @@ from combofold.operators import clean as clean_ops
 from combofold.operators import features as feature_ops
 from combofold.operators import folds
 from combofold.operators import ids as id_ops
-from combofold.operators import ranking, reports, variation
+from combofold.operators import baselines, ranking, reports, sketches, variation
 from combofold.plans import build
 from combofold.plans.build import BuildResult
 from combofold.session import new_run_dir
@@ -404,3 +404,59 @@ def select_varying_features(spark: SparkSession, data_dir: str) -> DataFrame:
                                 F.expr(f"to_json(struct({', '.join(quote(c) for c in cols)}))")
                                 .alias("features")))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# Sketches ----------------------------------------------------------------------
+
+def approx_cell_line_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cell lines holding at least 1% of usable experiments, with estimated counts."""
+    return sketches.frequent_cell_lines(usable_rows(spark, data_dir), 0.01, 0.001, ROLES)
+
+
+def approx_top_cell_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three best-covered cell lines, from one-pass estimated counts."""
+    return sketches.approx_top_cell_lines(usable_rows(spark, data_dir), EXAMPLE_TOP_CELL_LINES,
+                                          0.001, ROLES)
+
+
+def approx_distinct_drug_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct unordered drug pairs among usable experiments."""
+    return sketches.approx_distinct_pairs(usable_rows(spark, data_dir), 0.005, ROLES)
+
+
+def approx_distinct_drugs_per_cell_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct drugs tested on each cell line."""
+    return sketches.approx_drugs_per_cell_line(usable_rows(spark, data_dir), 0.01, ROLES)
+
+
+def approx_largest_drug_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drug pairs holding at least 0.1% of usable experiments, with estimated counts."""
+    return sketches.largest_drug_pairs(usable_rows(spark, data_dir), 0.001, 0.0001, ROLES)
+
+
+# Baselines and models -----------------------------------------------------------
+
+def _id_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment_id_split(usable_rows(spark, data_dir))
+
+
+def mean_baseline_cv_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE of predicting the training mean on each of 5 folds (1 + experiment_id mod 5)."""
+    return baselines.mean_baseline(_id_folds(spark, data_dir), 5, ROLES)
+
+
+def cell_line_mean_baseline_cv_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE of predicting the cell line's training mean on each of 5 folds."""
+    return baselines.cell_line_mean_baseline(_id_folds(spark, data_dir), 5, ROLES)
+
+
+def cv_synergy_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of a ridge regression on the feature matrix, per random fold
+    (k = 5, seed 3), next to the training-mean baseline."""
+    rows, drugs, cells = build.usable_experiments(inputs(spark, data_dir), ROLES)
+    names = variation.non_constant_feature_names(rows, drugs, cells, ROLES)
+    folded = folds.random_kfold(rows, 5, EXAMPLE_SEED)
+    tables = feature_ops.role_tables(drugs, cells, names, ROLES)
+    matrix = feature_ops.assemble_feature_matrix(folded, tables, ROLES, carry=[FOLD])
+    features = [c for c in matrix.columns if c not in (FOLD, ROLES.response)]
+    return baselines.cv_regression(matrix, 5, features, ROLES)
