@@ -21,7 +21,15 @@ from combofold.plans import build
 from combofold.plans.build import BuildResult
 from combofold.session import new_run_dir
 from combofold.sources.csv import READ_OPTIONS
-from combofold.sources.tables import Inputs, read_inputs
+from combofold.plans import ingest as ingest_ops
+from combofold.sources.tables import (
+    CELL_LINE_FEATURES,
+    COMBINATIONS,
+    DRUG_FEATURES,
+    Inputs,
+    read_inputs,
+    table_path,
+)
 
 ROLES = Roles()
 
@@ -72,6 +80,15 @@ def ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_ops.with_status(t.combinations, t.drug_features, t.cell_line_features, ROLES)
 
 
+def ingest_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch ingest into clean and quarantine tables; returns every written row with its status."""
+    result = ingest_ops.ingest_combinations(
+        spark, table_path(data_dir, COMBINATIONS), table_path(data_dir, DRUG_FEATURES),
+        table_path(data_dir, CELL_LINE_FEATURES), new_run_dir(spark, "ingest_combinations"), ROLES)
+    columns = inputs(spark, data_dir).combinations.columns
+    return result.rows(spark).select(*[F.col(quote(c)) for c in columns], "status")
+
+
 def feature_key_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature keys stored in several rows: harmless repeats or conflicting rows."""
     t = inputs(spark, data_dir)
