@@ -119,17 +119,22 @@ class Ranked:
     n: int
 
 
-def seeded_rank(df: DataFrame, seed: int, columns: Sequence[str] | None = None) -> Ranked:
+def seeded_rank(df: DataFrame, seed: int, columns: Sequence[str] | None = None,
+                cached: list[DataFrame] | None = None) -> Ranked:
     """A seeded random order of all rows as a 0-based rank ``__rank`` (exactly 0..n-1).
 
     The rank depends only on the seed and the row values: the same rows give
-    the same ranks however they are partitioned or ordered.
+    the same ranks however they are partitioned or ordered. The keyed rows are
+    cached between counting and ranking; pass ``cached`` to collect the frames
+    to release once the result has been materialised.
     """
     spark = df.sparkSession
     columns = list(columns or df.columns)
     numbered = number_copies(df.select(*[_c(c) for c in columns]), columns)
     keyed = numbered.withColumn(KEY, row_hash(seed, [_c(c) for c in columns] + [F.col(COPY)]))
     keyed = keyed.persist()
+    if cached is not None:
+        cached.append(keyed)
     n = keyed.count()
     bits = _bucket_bits(n)
     bucketed = keyed.withColumn(BUCKET, top_bits(F.col(KEY), bits))
@@ -157,13 +162,13 @@ def seeded_positions(df: DataFrame, seed: int) -> DataFrame:
     return ranked.df.select(*[_c(c) for c in df.columns], (F.col(RANK) + 1).alias("position"))
 
 
-def random_kfold(df: DataFrame, k: int, seed: int) -> DataFrame:
+def random_kfold(df: DataFrame, k: int, seed: int, cached: list[DataFrame] | None = None) -> DataFrame:
     """Every row with ``fold`` in 1..k: exact, balanced, seeded folds.
 
     Folds 1..(n mod k) hold ceil(n/k) rows and the rest floor(n/k). The folds
     depend only on the seed and the rows. ``k < 2`` or ``k > n`` is an error.
     """
-    ranked = seeded_rank(df, seed)
+    ranked = seeded_rank(df, seed, cached=cached)
     check_folds(k, ranked.n, "rows")
     return ranked.df.select(*[_c(c) for c in df.columns],
                             fold_of_rank(F.col(RANK), ranked.n, k).alias(FOLD))
@@ -263,11 +268,14 @@ def group_sizes(df: DataFrame, group: Sequence[Column]) -> tuple[DataFrame, list
     return sizes, names
 
 
-def assign_group_folds(df: DataFrame, k: int, group: Sequence[Column]) -> GroupFolds:
+def assign_group_folds(df: DataFrame, k: int, group: Sequence[Column],
+                       cached: list[DataFrame] | None = None) -> GroupFolds:
     """The fold of every group under greedy balancing of rows (see module notes)."""
     spark = df.sparkSession
     sizes, names = group_sizes(df, group)
     sizes = sizes.persist()
+    if cached is not None:
+        cached.append(sizes)
     histogram = [(r[SIZE], r["n"]) for r in
                  sizes.groupBy(SIZE).agg(F.count(F.lit(1)).alias("n")).collect()]
     n_groups = sum(c for _, c in histogram)
@@ -321,7 +329,8 @@ def _bucket_bits_groups(count: int) -> int:
     return min(MAX_BUCKET_BITS, math.ceil(math.log2(count / GROUPS_PER_BUCKET)))
 
 
-def group_kfold(df: DataFrame, k: int, group: Sequence[Column]) -> DataFrame:
+def group_kfold(df: DataFrame, k: int, group: Sequence[Column],
+                cached: list[DataFrame] | None = None) -> DataFrame:
     """Every row with ``fold`` in 1..k; each group lies in one fold, rows balanced.
 
     ``group`` are column expressions; NULL is a group value of its own. The
@@ -329,7 +338,7 @@ def group_kfold(df: DataFrame, k: int, group: Sequence[Column]) -> DataFrame:
     broadcast when its measured size fits, otherwise shuffle-joined, where
     adaptive execution splits a hot group.
     """
-    assigned = assign_group_folds(df, k, group)
+    assigned = assign_group_folds(df, k, group, cached)
     names = assigned.group_columns
     tagged = df.select("*", *[g.alias(n) for g, n in zip(group, names)])
     folds = maybe_broadcast(assigned.folds.select(*[F.col(n).alias(n + "_r") for n in names], FOLD))

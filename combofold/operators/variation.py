@@ -5,23 +5,33 @@ value (NULL, or NaN in floating columns); a column that is missing everywhere
 varies too. Constant columns carry no information for a model and are dropped.
 
 Feature tables are wide (hundreds of columns of mixed types). Rather than one
-aggregate with three expressions per column, the columns of each data type are
-packed into one array and ``posexplode``-d into ``(index, value)`` rows; a hash
-aggregate grouped by index then finds the count, ``min`` and ``max`` of every
-column of that type in one pass. Nothing is cast, and the map-side partial step
-reduces each task to one row per column before the shuffle. This keeps the
-plan small: a wide aggregate over 600 columns is several times slower to plan
-and run than the exploded form.
+aggregate with three expressions per column, the columns of each comparison
+type are packed into one array and ``posexplode``-d into ``(index, value)``
+rows; a hash aggregate grouped by index then finds the count, ``min`` and
+``max`` of every column of that type in one pass. Booleans, small integers and
+floats are compared as doubles, which hold each of their values exactly; long,
+decimal and text columns keep their own type, so no comparison changes. The
+map-side partial step reduces each task to one row per column before the
+shuffle. This keeps the plan small: a wide aggregate over 600 columns is
+several times slower to plan and run than the exploded form.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import (
+    BooleanType,
+    ByteType,
+    DataType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    ShortType,
+)
 
 from combofold.config import CELL_LINE_PREFIX, DRUG_A_PREFIX, DRUG_B_PREFIX, Roles
-from combofold.functions.expressions import is_floating, quote
+from combofold.functions.expressions import quote
 from combofold.operators.ids import distinct_role_ids
 from combofold.operators.joins import fits_broadcast
 
@@ -29,12 +39,21 @@ IDX = "__i"
 VAL = "__v"
 
 
+# Types whose every value a double holds exactly; they share one exploded pass.
+EXACT_IN_DOUBLE = (BooleanType, ByteType, ShortType, IntegerType, FloatType, DoubleType)
+
+
+def value_type(dtype: DataType) -> DataType:
+    """The type a column is compared in: double where that is exact, else its own type."""
+    return DoubleType() if isinstance(dtype, EXACT_IN_DOUBLE) else dtype
+
+
 def type_groups(df: DataFrame, columns: list[str]) -> list[tuple[DataType, list[tuple[int, str]]]]:
-    """Columns grouped by data type, each with its 1-based position in ``columns``."""
+    """Columns grouped by comparison type, each with its 1-based position in ``columns``."""
     fields = {f.name: f.dataType for f in df.schema.fields}
     groups: list[tuple[DataType, list[tuple[int, str]]]] = []
     for pos, c in enumerate(columns, start=1):
-        t = fields[c]
+        t = value_type(fields[c])
         for gt, items in groups:
             if gt == t:
                 items.append((pos, c))
@@ -45,10 +64,11 @@ def type_groups(df: DataFrame, columns: list[str]) -> list[tuple[DataType, list[
 
 
 def _value_sql(name: str, dtype: DataType) -> str:
-    """SQL text of a column's value with NaN turned into NULL."""
+    """SQL text of a column's value in its comparison type, with NaN turned into NULL."""
     ref = quote(name)
-    if is_floating(dtype):
-        return f"CASE WHEN isnan({ref}) THEN NULL ELSE {ref} END"
+    if isinstance(dtype, DoubleType):
+        value = f"CAST({ref} AS DOUBLE)"
+        return f"CASE WHEN isnan({value}) THEN NULL ELSE {value} END"
     return ref
 
 

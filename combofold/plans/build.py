@@ -43,6 +43,15 @@ from combofold.sources.tables import Inputs
 log = logging.getLogger(__name__)
 
 ORDER = "__order"
+# Target bytes of feature values written by one task, and bytes assumed per value.
+WRITE_BYTES = 64 * 1024 * 1024
+VALUE_BYTES = 12
+
+
+def write_partitions(spark: SparkSession, rows: int, features: int) -> int:
+    """Tasks for writing ``rows`` feature rows of ``features`` values each."""
+    wanted = -(-rows * max(features, 1) * VALUE_BYTES // WRITE_BYTES)
+    return max(spark.sparkContext.defaultParallelism, int(wanted), 1)
 
 
 def _c(name: str):
@@ -83,20 +92,21 @@ def usable_experiments(inputs: Inputs, roles: Roles) -> tuple[DataFrame, DataFra
     return rows, drugs, cells
 
 
-def assign_folds(rows: DataFrame, options: BuildOptions, seed: int, roles: Roles) -> DataFrame:
+def assign_folds(rows: DataFrame, options: BuildOptions, seed: int, roles: Roles,
+                 cached: list[DataFrame] | None = None) -> DataFrame:
     """Rows with ``fold`` in 1..k, by the split the options name."""
     k = options.n_splits
     if options.custom_split is not None:
         return fold_ops.custom_kfold(rows, options.custom_split)
     if options.split == "random":
-        return fold_ops.random_kfold(rows, k, seed)
+        return fold_ops.random_kfold(rows, k, seed, cached)
     if options.split == "drug_pairs":
         a, b = _c(roles.drug_a), _c(roles.drug_b)
-        return fold_ops.group_kfold(rows, k, [pair_lo(a, b), pair_hi(a, b)])
+        return fold_ops.group_kfold(rows, k, [pair_lo(a, b), pair_hi(a, b)], cached)
     if options.split == "groups":
         if not options.group_by:
             raise ValueError("a group split needs group_by columns")
-        return fold_ops.group_kfold(rows, k, [_c(g) for g in options.group_by])
+        return fold_ops.group_kfold(rows, k, [_c(g) for g in options.group_by], cached)
     raise ValueError(f"unknown split {options.split!r}")
 
 
@@ -139,16 +149,24 @@ def build_datasets(spark: SparkSession, inputs: Inputs, output_dir: str,
     for helper in (FOLD, MIRRORED, ROW_ID, ORDER):
         if helper in combo_cols:
             raise ValueError(f"the experiment table must not have a column named {helper!r}")
-    folded = assign_folds(rows, options, seed, roles)
+    cached: list[DataFrame] = []
+    folded = assign_folds(rows, options, seed, roles, cached)
     if options.reverse_drug_pairs:
         folded = clean_ops.augment_reversed_pairs(folded, roles)
     else:
         folded = folded.withColumn(MIRRORED, F.lit(False))
     order = row_hash(seed + 1, [_c(c) for c in combo_cols] + [F.col(MIRRORED)])
     narrow = reliable_checkpoint(folded.withColumn(ORDER, order))
+    for frame in cached:
+        frame.unpersist()
     narrow = narrow.withColumn(ROW_ID, F.monotonically_increasing_id())
     fold_rows = {r[FOLD]: r["n"] for r in
                  narrow.groupBy(FOLD).agg(F.count(F.lit(1)).alias("n")).collect()}
+    # The narrow table is small and may sit in few partitions; the feature rows
+    # are wide. Spread the rows so each task writes about WRITE_BYTES of features.
+    parts = write_partitions(spark, sum(fold_rows.values()), len(names))
+    if narrow.rdd.getNumPartitions() < parts:
+        narrow = narrow.repartition(parts)
 
     tables = feature_ops.role_tables(drugs, cells, names, roles)
     features = feature_ops.assemble_feature_matrix(narrow, tables, roles, carry=[ROW_ID, FOLD, ORDER])
