@@ -104,3 +104,83 @@ def test_sketches_stay_within_their_bounds(spark, folder):
     for cell, g in usable.groupby("cell_line_id"):
         true = len(set(g["drug_a_id"]) | set(g["drug_b_id"]))
         assert math.isclose(per_cell[cell], true, rel_tol=0.05)
+
+
+def _greedy(sizes: list[int], k: int) -> tuple[list[int], list[int]]:
+    loads, groups = [0] * k, [0] * k
+    for s in sorted(sizes, reverse=True):
+        f = min(range(k), key=lambda i: (loads[i], i))
+        loads[f] += s
+        groups[f] += 1
+    return loads, groups
+
+
+def _pair(a, b):
+    return (min(a, b), max(a, b))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_non_constant_features_match_pandas(spark, folder):
+    usable = _usable(folder)
+    got = sorted(r["feature"] for r in q.non_constant_features(spark, os.path.join(data_root(), folder)).collect())
+    want = []
+    for table, key, roles in (("drug_features", "smiles", [("drug_a", "drug_a_id"), ("drug_b", "drug_b_id")]),
+                              ("cell_line_features", "name", [("gene", "cell_line_id")])):
+        df = frame(folder, table).drop_duplicates()
+        keys = _usable_keys(folder, table, key)
+        df = df[df[key].isin(keys)]
+        for prefix, role in roles:
+            rows = df[df[key].isin(set(usable[role]))]
+            want += [f"{prefix}_{c}" for c in df.columns if c != key and varies(rows[c])]
+    assert got == sorted(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_group_fold_queries_follow_the_greedy_rule(spark, folder):
+    d = os.path.join(data_root(), folder)
+    usable = _usable(folder)
+    pair_sizes = Counter(_pair(a, b) for a, b in zip(usable["drug_a_id"], usable["drug_b_id"]))
+    loads, groups = _greedy(list(pair_sizes.values()), 10)
+    got = sorted((r["fold"], r["rows"], r["pairs"]) for r in q.greedy_fold_loads(spark, d).collect())
+    assert got == [(f + 1, loads[f], groups[f]) for f in range(10)]
+
+    rows = q.drug_pair_kfold(spark, d).select("drug_a_id", "drug_b_id", "fold").collect()
+    per_fold, where = Counter(), {}
+    for r in rows:
+        per_fold[r["fold"]] += 1
+        where.setdefault(_pair(r["drug_a_id"], r["drug_b_id"]), set()).add(r["fold"])
+    assert [per_fold[f] for f in range(1, 11)] == loads
+    assert all(len(v) == 1 for v in where.values())
+
+    split = q.fold_train_test_split(spark, d).select("drug_a_id", "drug_b_id", "split").collect()
+    loads5, _ = _greedy(list(pair_sizes.values()), 5)
+    assert sum(1 for r in split if r["split"] == "test") == loads5[0]
+    sides = {}
+    for r in split:
+        sides.setdefault(_pair(r["drug_a_id"], r["drug_b_id"]), set()).add(r["split"])
+    assert all(len(v) == 1 for v in sides.values())
+
+    cell_sizes = Counter(usable["cell_line_id"])
+    cell_loads, cell_groups = _greedy(list(cell_sizes.values()), 5)
+    cells = q.cell_line_group_kfold(spark, d).select("cell_line_id", "fold").collect()
+    per_fold, where = Counter(), {}
+    for r in cells:
+        per_fold[r["fold"]] += 1
+        where.setdefault(r["cell_line_id"], set()).add(r["fold"])
+    assert [per_fold[f] for f in range(1, 6)] == cell_loads
+    assert all(len(v) == 1 for v in where.values())
+    assert sorted(Counter(next(iter(v)) for v in where.values()).values()) == sorted(cell_groups)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_random_fold_queries_are_exact(spark, folder):
+    d = os.path.join(data_root(), folder)
+    usable = _usable(folder)
+    n = len(usable)
+    pair_rows = Counter(_pair(a, b) for a, b in zip(usable["drug_a_id"], usable["drug_b_id"]))
+    spread = {(r["pair_lo"], r["pair_hi"]): (r["rows"], r["folds"]) for r in q.pair_fold_spread(spark, d).collect()}
+    assert {p: v[0] for p, v in spread.items()} == dict(pair_rows)
+    assert all(1 <= f <= min(rows, 10) for rows, f in spread.values())
+    assert any(f > 1 for _, f in spread.values())
+    positions = sorted(r["position"] for r in q.seeded_shuffle(spark, d).select("position").collect())
+    assert positions == list(range(1, n + 1))
