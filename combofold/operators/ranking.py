@@ -15,6 +15,40 @@ from combofold.functions.expressions import quote
 
 # Largest N whose key list is broadcast as is; a larger list is shuffle-joined.
 MAX_BROADCAST_TOP_N = 100_000
+# Tables up to this many rows are ranked by one window in one task; larger ones
+# are range-partitioned and ranked per range.
+MAX_SINGLE_TASK_RANK = 1_000_000
+ROWS_PER_RANGE = 1_000_000
+
+
+def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
+    """``df`` with ``name`` = 1..n in ``order`` (which must be a total order).
+
+    A small table (measured with one count) is ranked by a single window. A
+    large one is range-partitioned on ``order`` and checkpointed, so the
+    ranges are fixed; the per-range counts become offsets on the driver, and
+    each range is numbered by a window partitioned by range.
+    """
+    from pyspark.sql import Window
+
+    from combofold.session import reliable_checkpoint
+
+    n = df.count()
+    if n <= MAX_SINGLE_TASK_RANK:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+    parts = -(-n // ROWS_PER_RANGE)
+    ranged = reliable_checkpoint(df.repartitionByRange(parts, *order)
+                                 .withColumn("__range", F.spark_partition_id()))
+    counts = sorted((r["__range"], r["n"]) for r in
+                    ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, total = [], 0
+    for p, c in counts:
+        offsets.append((p, total))
+        total += c
+    table = df.sparkSession.createDataFrame(offsets, "__range int, __offset long")
+    numbered = ranged.join(F.broadcast(table), "__range").withColumn(
+        name, F.col("__offset") + F.row_number().over(Window.partitionBy("__range").orderBy(*order)))
+    return numbered.drop("__range", "__offset")
 
 
 def cell_line_frequencies(df: DataFrame, roles: Roles = Roles()) -> DataFrame:

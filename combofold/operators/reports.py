@@ -15,6 +15,7 @@ from combofold.functions.expressions import quote
 from combofold.operators.clean import usable_keys, with_status
 from combofold.operators.ids import PAIR_HI, PAIR_LO, with_pair
 from combofold.operators.joins import fits_broadcast
+from combofold.operators.ranking import global_rank
 
 MICROS_PER_DAY = 86_400_000_000
 LATE_AFTER_DAYS = 30
@@ -100,24 +101,23 @@ def replicate_groups(df: DataFrame, roles: Roles = Roles(),
 
 
 def ranked_cell_lines(df: DataFrame, roles: Roles = Roles()) -> DataFrame:
-    """Every cell line with rows: ``rank`` (most rows first, ties by id), id, ``rows``.
-
-    The window runs over the per-cell-line count table, one row per cell line.
-    """
+    """Every cell line with rows: ``rank`` (most rows first, ties by id), id, ``rows``."""
     cell = roles.cell_line
     counts = df.groupBy(_c(cell).alias(cell)).agg(F.count(F.lit(1)).alias("rows"))
-    order = Window.orderBy(F.col("rows").desc(), _c(cell).asc())
-    return counts.select(F.row_number().over(order).cast("int").alias("rank"), _c(cell), "rows")
+    ranked = global_rank(counts, [F.col("rows").desc(), _c(cell).asc()])
+    return ranked.select(F.col("rank").cast("int").alias("rank"), _c(cell), "rows")
 
 
 def top_n_coverage_curve(df: DataFrame, roles: Roles = Roles()) -> DataFrame:
     """For each limit N: rows and distinct unordered pairs kept by the top N cell lines.
 
     A pair is first kept at the best rank among its cell lines, so the pair
-    curve is a running sum of pairs by that first rank.
+    curve is a running sum of pairs by that first rank. Running sums are taken
+    per rank range plus the totals of the ranges before it, so no window holds
+    all cell lines at once.
     """
     cell = roles.cell_line
-    ranks = ranked_cell_lines(df, roles)
+    ranks = ranked_cell_lines(df, roles).persist()
     small = ranks.select(_c(cell).alias("__cell"), "rank")
     if fits_broadcast(small):
         small = F.broadcast(small)
@@ -125,10 +125,32 @@ def top_n_coverage_curve(df: DataFrame, roles: Roles = Roles()) -> DataFrame:
     first_rank = keyed.groupBy(PAIR_LO, PAIR_HI).agg(F.min("rank").alias("rank"))
     new_pairs = first_rank.groupBy("rank").agg(F.count(F.lit(1)).alias("new_pairs"))
     curve = ranks.join(new_pairs, "rank", "left").fillna(0, subset=["new_pairs"])
-    running = Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return curve.select(F.col("rank").alias("n"),
-                        F.sum("rows").over(running).cast("long").alias("rows"),
-                        F.sum("new_pairs").over(running).cast("long").alias("pairs"))
+    return running_sums(curve, "rank", ["rows", "new_pairs"]).select(
+        F.col("rank").alias("n"), F.col("rows_sum").cast("long").alias("rows"),
+        F.col("new_pairs_sum").cast("long").alias("pairs"))
+
+
+def running_sums(df: DataFrame, rank: str, values: list[str], block: int = 1_000_000) -> DataFrame:
+    """Adds ``<value>_sum``: the sum of ``value`` over all rows with rank <= this row's.
+
+    Ranks are 1..n. Rows are cut into blocks of ``block`` consecutive ranks; the
+    block totals (one row per block) give each block's starting sums, and a
+    window partitioned by block adds the rest.
+    """
+    blocked = df.withColumn("__block", F.floor((F.col(rank) - 1) / block))
+    totals = blocked.groupBy("__block").agg(*[F.sum(v).alias(v) for v in values]).collect()
+    starts, acc = [], [0] * len(values)
+    for row in sorted(totals, key=lambda r: r["__block"]):
+        starts.append((row["__block"], *acc))
+        acc = [a + (row[v] or 0) for a, v in zip(acc, values)]
+    table = df.sparkSession.createDataFrame(
+        starts, "__block long, " + ", ".join(f"__start_{i} long" for i in range(len(values))))
+    within = Window.partitionBy("__block").orderBy(rank).rowsBetween(Window.unboundedPreceding,
+                                                                     Window.currentRow)
+    out = blocked.join(F.broadcast(table), "__block")
+    for i, v in enumerate(values):
+        out = out.withColumn(f"{v}_sum", F.col(f"__start_{i}") + F.sum(v).over(within))
+    return out.drop("__block", *[f"__start_{i}" for i in range(len(values))])
 
 
 def unknown_entity_report(combinations: DataFrame, drug_features: DataFrame,

@@ -128,3 +128,23 @@ def test_clean_combinations_uses_exact_text(spark):
     status = sorted(r["status"] for r in clean.with_status(combos, drugs, cells, R).collect())
     assert status == sorted(["ok", "unknown_drug", "unknown_cell_line", "unknown_cell_line",
                              "unknown_drug", "monotherapy", "unknown_drug"])
+
+
+def test_global_rank_by_ranges_equals_one_window(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from combofold.operators import reports
+
+    df = spark.range(1000).select((F.col("id") % 97).alias("rows"), F.col("id").cast("string").alias("cell"))
+    order = [F.col("rows").desc(), F.col("cell").asc()]
+    want = [r["cell"] for r in sorted(df.collect(), key=lambda r: (-r["rows"], r["cell"]))]
+    monkeypatch.setattr(ranking, "MAX_SINGLE_TASK_RANK", 10)
+    monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 37)
+    ranked = ranking.global_rank(df, order).collect()
+    assert [r["cell"] for r in sorted(ranked, key=lambda r: r["rank"])] == want
+    sums = reports.running_sums(ranking.global_rank(df, order), "rank", ["rows"], block=50).collect()
+    by_rank = sorted(sums, key=lambda r: r["rank"])
+    running = 0
+    for r in by_rank:
+        running += r["rows"]
+        assert r["rows_sum"] == running
