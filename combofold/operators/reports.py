@@ -182,3 +182,21 @@ def dropped_row_counts(combinations: DataFrame, drug_features: DataFrame,
     """Rows per status: kept (``ok``) or the first reason they are dropped."""
     status = with_status(combinations, drug_features, cell_line_features, roles)
     return status.groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def fold_unseen_entities(folded: DataFrame, roles: Roles = Roles()) -> DataFrame:
+    """Per fold and entity kind: distinct entities in the fold, and those found in no
+    other fold, which a model trained on the other folds has never seen.
+
+    ``folded`` carries ``fold``. Two small aggregates over (entity, fold) pairs.
+    """
+    uses = folded.select("fold", F.inline(F.array(
+        F.struct(F.lit("drug").alias("kind"), _c(roles.drug_a).cast("string").alias("id")),
+        F.struct(F.lit("drug").alias("kind"), _c(roles.drug_b).cast("string").alias("id")),
+        F.struct(F.lit("cell_line").alias("kind"), _c(roles.cell_line).cast("string").alias("id")),
+    ))).where(F.col("id").isNotNull()).distinct()
+    spread = uses.groupBy("kind", "id").agg(F.count(F.lit(1)).alias("__folds"))
+    joined = uses.join(spread, ["kind", "id"])
+    return joined.groupBy("fold", "kind").agg(
+        F.count(F.lit(1)).alias("entities"),
+        F.count(F.when(F.col("__folds") == 1, 1)).alias("unseen"))

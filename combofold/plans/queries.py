@@ -477,3 +477,9 @@ def cv_synergy_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     matrix = feature_ops.assemble_feature_matrix(folded, tables, ROLES, carry=[FOLD])
     features = [c for c in matrix.columns if c not in (FOLD, ROLES.response)]
     return baselines.cv_regression(matrix, 5, features, ROLES)
+
+
+def fold_unseen_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drug-pair fold (k = 10): drugs and cell lines that occur in no other fold."""
+    folded = folds.group_kfold(usable_rows(spark, data_dir), EXAMPLE_FOLDS, _pair())
+    return reports.fold_unseen_entities(folded, ROLES)

@@ -184,3 +184,23 @@ def test_random_fold_queries_are_exact(spark, folder):
     assert any(f > 1 for _, f in spread.values())
     positions = sorted(r["position"] for r in q.seeded_shuffle(spark, d).select("position").collect())
     assert positions == list(range(1, n + 1))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_fold_unseen_entities_match_the_folds(spark, folder):
+    d = os.path.join(data_root(), folder)
+    folded = q.drug_pair_kfold(spark, d).select("drug_a_id", "drug_b_id", "cell_line_id", "fold").collect()
+    where = {}
+    for r in folded:
+        for kind, i in (("drug", r["drug_a_id"]), ("drug", r["drug_b_id"]), ("cell_line", r["cell_line_id"])):
+            where.setdefault((kind, i), set()).add(r["fold"])
+    want = Counter()
+    for (kind, _), fs in where.items():
+        for f in fs:
+            want[(f, kind, "entities")] += 1
+            if len(fs) == 1:
+                want[(f, kind, "unseen")] += 1
+    got = q.fold_unseen_entities(spark, d).collect()
+    assert {(r["fold"], r["kind"], "entities"): r["entities"] for r in got} == \
+        {k: v for k, v in want.items() if k[2] == "entities"}
+    assert all(r["unseen"] == want[(r["fold"], r["kind"], "unseen")] for r in got)
