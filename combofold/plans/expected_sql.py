@@ -1,4 +1,4 @@
-"""Reference SQL for the queries whose result SQL can state exactly.
+"""SQL that states the expected result of the queries whose result SQL can state exactly.
 
 Each constant is a complete DuckDB query over views named ``combinations``,
 ``drug_features`` and ``cell_line_features``. The test suite runs them next to

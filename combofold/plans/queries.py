@@ -33,7 +33,7 @@ from combofold.sources.tables import (
 
 ROLES = Roles()
 
-# Settings of the published example runs.
+# Settings of the example builds: 10 folds, seed 3, the three best-covered cell lines.
 EXAMPLE_FOLDS = 10
 EXAMPLE_SEED = 3
 EXAMPLE_TOP_CELL_LINES = 3
@@ -302,12 +302,12 @@ EXAMPLE_DRUG_PAIRS = BuildOptions(n_splits=EXAMPLE_FOLDS, seed=EXAMPLE_SEED,
 
 
 def example_random_top3_mirrored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published example with random folds: 10 folds, top 3 cell lines, mirrored, seed 3."""
+    """The example build with random folds: 10 folds, top 3 cell lines, mirrored, seed 3."""
     return _build_meta(spark, data_dir, "example_random_top3_mirrored", EXAMPLE_RANDOM)
 
 
 def example_drug_pairs_top3_mirrored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published example with drug-pair folds: 10 folds, top 3 cell lines, mirrored, seed 3."""
+    """The example build with drug-pair folds: 10 folds, top 3 cell lines, mirrored, seed 3."""
     return _build_meta(spark, data_dir, "example_drug_pairs_top3_mirrored", EXAMPLE_DRUG_PAIRS)
 
 

@@ -1,4 +1,4 @@
-"""The dataset build on literal inputs shaped like the original pipeline tests."""
+"""The dataset build on small literal inputs with monotherapies, repeats and unknown ids."""
 
 from __future__ import annotations
 
