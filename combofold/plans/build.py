@@ -83,9 +83,13 @@ class BuildResult:
 
 
 def usable_experiments(inputs: Inputs, roles: Roles) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(usable experiments, usable drug rows, usable cell-line rows)."""
-    drugs = clean_ops.usable_feature_rows(inputs.drug_features, roles.drug_key)
-    cells = clean_ops.usable_feature_rows(inputs.cell_line_features, roles.cell_line_key)
+    """(usable experiments, usable drug rows, usable cell-line rows).
+
+    The usable feature rows are cached: key checks, feature pruning and the
+    lookups all read them, and they are dimension-sized.
+    """
+    drugs = clean_ops.usable_feature_rows(inputs.drug_features, roles.drug_key).persist()
+    cells = clean_ops.usable_feature_rows(inputs.cell_line_features, roles.cell_line_key).persist()
     rows = clean_ops.filter_known_entities(
         clean_ops.drop_monotherapies(inputs.combinations, roles),
         drugs.select(_c(roles.drug_key)), cells.select(_c(roles.cell_line_key)), roles)
