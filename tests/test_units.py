@@ -148,3 +148,28 @@ def test_global_rank_by_ranges_equals_one_window(spark, monkeypatch):
     for r in by_rank:
         running += r["rows"]
         assert r["rows_sum"] == running
+
+
+def test_cv_regression_beats_the_mean_on_a_linear_signal(spark):
+    import random as _random
+
+    from combofold.operators import baselines
+
+    rng = _random.Random(5)
+    rows = []
+    for i in range(600):
+        x1, x2 = rng.uniform(-1, 1), rng.uniform(-1, 1)
+        flag = rng.random() < 0.5
+        y = 3 * x1 - 2 * x2 + (1.0 if flag else 0.0) + rng.gauss(0, 0.1)
+        # Missing feature values and a missing response, made up for the test.
+        rows.append((1 + i % 3, None if i % 50 == 0 else x1, x2, flag, "t", None if i % 97 == 0 else y))
+    matrix = spark.createDataFrame(rows, "fold int, x1 double, x2 double, flag boolean, txt string, synergy double")
+    out = {r["fold"]: r for r in baselines.cv_regression(matrix, 3, ["x1", "x2", "flag", "txt"], R_Y,
+                                                          reg_param=0.001).collect()}
+    assert sorted(out) == [1, 2, 3]
+    for r in out.values():
+        assert r["n_test"] + r["n_train"] == 600 - len([i for i in range(600) if i % 97 == 0])
+        assert r["r2"] > 0.9 and r["rmse"] < r["baseline_rmse"]
+
+
+R_Y = Roles(response="synergy")
