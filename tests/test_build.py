@@ -158,3 +158,34 @@ def test_build_refuses_an_output_folder_with_results(random_build, spark):
     with pytest.raises(FileExistsError):
         build_datasets(spark, Inputs(combos, drugs, cells), out,
                        BuildOptions(n_splits=10, seed=3, layout="flat"), ROLES)
+
+
+def test_job_builds_folds_from_csv_inputs(spark):
+    from combofold.plans import job
+    from combofold.sources.csv import write_csv
+    from combofold.sources.tables import read_inputs
+
+    from conftest import data_root
+
+    t = read_inputs(spark, os.path.join(data_root(), "sf0.001"))
+    base = tempfile.mkdtemp(prefix="job-")
+    for name, df in (("combos", t.combinations), ("drugs", t.drug_features), ("cells", t.cell_line_features)):
+        write_csv(df, f"{base}/{name}")
+    args = job.parser().parse_args([
+        "--n_splits", "5", "--combinations_path", f"{base}/combos", "--drug_features_path", f"{base}/drugs",
+        "--cell_line_features_path", f"{base}/cells", "--output_dir", f"{base}/out",
+        "--drug_a_id_label", "drug_a_id", "--drug_b_id_label", "drug_b_id",
+        "--cell_line_id_label", "cell_line_id", "--response_label", "synergy",
+        "--max_cell_lines", "3", "--reverse_drug_pairs", "--group", "drug_pairs", "--seed", "3"])
+    result = job.run(spark, args)
+    names = sorted(os.path.basename(p) for p in glob.glob(f"{base}/out/*.csv"))
+    assert names == sorted([f"features_p{i}.csv" for i in range(1, 6)] + [f"meta_p{i}.csv" for i in range(1, 6)])
+    metas = [_read(f"{base}/out", "meta", p) for p in range(1, 6)]
+    assert sum(len(m) for m in metas) == sum(result.fold_rows.values())
+    assert all(len(m) % 2 == 0 for m in metas)
+    assert all(m["cell_line_id"].nunique() <= 3 for m in metas)
+    pairs = {}
+    for p, m in enumerate(metas, start=1):
+        for a, b in zip(m["drug_a_id"], m["drug_b_id"]):
+            pairs.setdefault(frozenset((a, b)), set()).add(p)
+    assert all(len(v) == 1 for v in pairs.values())
