@@ -73,3 +73,14 @@ def assemble_feature_matrix(rows: DataFrame, tables: RoleTables, roles: Roles =
               .join(b, F.col("__b") == F.col("__kb"))
               .join(c, F.col("__c") == F.col("__kc")))
     return joined.selectExpr(*[quote(x) for x in carry + features + [roles.response]])
+
+
+def used_feature_rows(features: DataFrame, key: str, rows: DataFrame, id_columns: list[str]) -> DataFrame:
+    """Feature rows whose key is used by ``rows`` in any of ``id_columns``.
+
+    Cutting a feature table to the entities in use before the lookup keeps
+    broadcasts small when a top-N filter or a fold selects few entities.
+    """
+    ids = rows.select(F.explode(F.array(*[_c(c) for c in id_columns])).alias("__id")).distinct()
+    ids = maybe_broadcast(ids)
+    return features.join(ids, _c(key) == F.col("__id"), "left_semi")

@@ -280,3 +280,16 @@ UNION ALL
 SELECT experiment_id, drug_b_id, drug_a_id, cell_line_id, synergy, dose_a_um, dose_b_um, study,
        plate_id, replicate, measured_at, loaded_at, CAST(1 + experiment_id % 5 AS INTEGER), true
 FROM clean"""
+
+KNOWN_ENTITY_ROWS_SQL = """
+WITH usable_drugs AS (
+    SELECT smiles AS k FROM (SELECT DISTINCT * FROM drug_features)
+    WHERE smiles IS NOT NULL GROUP BY smiles HAVING count(*) = 1
+),
+usable_cells AS (
+    SELECT name AS k FROM (SELECT DISTINCT * FROM cell_line_features)
+    WHERE name IS NOT NULL GROUP BY name HAVING count(*) = 1
+)
+SELECT * FROM combinations
+WHERE drug_a_id IN (SELECT k FROM usable_drugs) AND drug_b_id IN (SELECT k FROM usable_drugs)
+  AND cell_line_id IN (SELECT k FROM usable_cells)"""

@@ -19,6 +19,7 @@ from combofold.operators import ids as id_ops
 from combofold.operators import baselines, ranking, reports, sketches, variation
 from combofold.plans import build
 from combofold.plans.build import BuildResult
+from combofold.operators.joins import maybe_broadcast
 from combofold.session import new_run_dir
 from combofold.sources.csv import READ_OPTIONS
 from combofold.plans import ingest as ingest_ops
@@ -483,3 +484,77 @@ def fold_unseen_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per drug-pair fold (k = 10): drugs and cell lines that occur in no other fold."""
     folded = folds.group_kfold(usable_rows(spark, data_dir), EXAMPLE_FOLDS, _pair())
     return reports.fold_unseen_entities(folded, ROLES)
+
+
+# Single steps of the build -------------------------------------------------------
+
+def read_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The experiment table read with its declared schema (checked file by file)."""
+    return inputs(spark, data_dir).combinations
+
+
+def read_drug_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drug feature table as stored, keyed by ``smiles``."""
+    return inputs(spark, data_dir).drug_features
+
+
+def read_cell_line_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cell-line feature table as stored, keyed by ``name``."""
+    return inputs(spark, data_dir).cell_line_features
+
+
+def filter_known_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Experiments whose two drugs and cell line all have a usable feature row
+    (monotherapies are not removed by this step)."""
+    t = inputs(spark, data_dir)
+    return clean_ops.filter_known_entities(
+        t.combinations, clean_ops.usable_keys(t.drug_features, ROLES.drug_key),
+        clean_ops.usable_keys(t.cell_line_features, ROLES.cell_line_key), ROLES)
+
+
+def used_drug_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable drug feature rows of the drugs that usable experiments use in either role."""
+    rows, drugs, _ = build.usable_experiments(inputs(spark, data_dir), ROLES)
+    return feature_ops.used_feature_rows(drugs, ROLES.drug_key, rows, [ROLES.drug_a, ROLES.drug_b])
+
+
+def used_cell_line_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable cell-line feature rows of the cell lines that usable experiments use."""
+    rows, _, cells = build.usable_experiments(inputs(spark, data_dir), ROLES)
+    return feature_ops.used_feature_rows(cells, ROLES.cell_line_key, rows, [ROLES.cell_line])
+
+
+def role_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drug feature rows per drug role (``__role`` drug_a or drug_b) among usable experiments."""
+    rows, drugs, cells = build.usable_experiments(inputs(spark, data_dir), ROLES)
+    drug_rows, _ = variation.role_feature_rows(rows, drugs, cells, ROLES)
+    return drug_rows.withColumnRenamed("__role", "role")
+
+
+def _varying_tables(spark: SparkSession, data_dir: str):
+    rows, drugs, cells = build.usable_experiments(inputs(spark, data_dir), ROLES)
+    names = variation.non_constant_feature_names(rows, drugs, cells, ROLES)
+    return rows, feature_ops.role_tables(drugs, cells, names, ROLES)
+
+
+def attach_drug_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable experiments with the varying drug a and drug b features looked up."""
+    rows, tables = _varying_tables(spark, data_dir)
+    a = maybe_broadcast(tables.drug_a.withColumnRenamed("__k", "__ka"))
+    b = maybe_broadcast(tables.drug_b.withColumnRenamed("__k", "__kb"))
+    out = (rows.join(a, F.col(quote(ROLES.drug_a)) == F.col("__ka"))
+           .join(b, F.col(quote(ROLES.drug_b)) == F.col("__kb")))
+    return out.drop("__ka", "__kb")
+
+
+def attach_cell_line_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable experiments with the varying cell-line (gene) features looked up."""
+    rows, tables = _varying_tables(spark, data_dir)
+    c = maybe_broadcast(tables.cell_line.withColumnRenamed("__k", "__kc"))
+    return rows.join(c, F.col(quote(ROLES.cell_line)) == F.col("__kc")).drop("__kc")
+
+
+def select_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out rows of fold 1 of the random folds (k = 10, seed 3)."""
+    folded = folds.random_kfold(usable_rows(spark, data_dir), EXAMPLE_FOLDS, EXAMPLE_SEED)
+    return folded.where(F.col(FOLD) == 1)

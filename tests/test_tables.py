@@ -204,3 +204,23 @@ def test_fold_unseen_entities_match_the_folds(spark, folder):
     assert {(r["fold"], r["kind"], "entities"): r["entities"] for r in got} == \
         {k: v for k, v in want.items() if k[2] == "entities"}
     assert all(r["unseen"] == want[(r["fold"], r["kind"], "unseen")] for r in got)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_single_step_queries_match_pandas(spark, folder):
+    d = os.path.join(data_root(), folder)
+    usable = _usable(folder)
+    drugs_used = set(usable["drug_a_id"]) | set(usable["drug_b_id"])
+    got = sorted(r["smiles"] for r in q.used_drug_features(spark, d).select("smiles").collect())
+    assert got == sorted(drugs_used)
+    cells = sorted(r["name"] for r in q.used_cell_line_features(spark, d).select("name").collect())
+    assert cells == sorted(set(usable["cell_line_id"]))
+    roles = Counter(r["role"] for r in q.role_feature_rows(spark, d).select("role").collect())
+    assert roles == Counter({"drug_a": usable["drug_a_id"].nunique(), "drug_b": usable["drug_b_id"].nunique()})
+    n = len(usable)
+    assert q.select_fold(spark, d).count() == -(-n // 10)
+    attached = q.attach_drug_features(spark, d)
+    assert attached.count() == n
+    assert any(c.startswith("drug_a_") for c in attached.columns) and any(c.startswith("drug_b_") for c in attached.columns)
+    genes = q.attach_cell_line_features(spark, d)
+    assert genes.count() == n and any(c.startswith("gene_") for c in genes.columns)
