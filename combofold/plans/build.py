@@ -16,9 +16,9 @@ Steps, in order:
    give every row a seeded order key, which shuffles each fold.
 7. Checkpoint the narrow fold table, so both outputs see the same rows, and
    number the rows (``row_id``).
-8. Cut the feature tables to the entities in use, look up the varying
-   features (wide joins happen last) and write, per fold, the feature matrix
-   and the metadata table.
+8. Cut a feature table too large to broadcast to the entities in use, look up
+   the varying features (wide joins happen last) and write, per fold, the
+   feature matrix and the metadata table.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ from combofold.operators import clean as clean_ops
 from combofold.operators import features as feature_ops
 from combofold.operators import folds as fold_ops
 from combofold.operators import ranking, variation
+from combofold.operators.joins import fits_broadcast
 from combofold.session import reliable_checkpoint
 from combofold.sources import sinks
 from combofold.sources.tables import Inputs
@@ -173,11 +174,13 @@ def build_datasets(spark: SparkSession, inputs: Inputs, output_dir: str,
     if narrow.rdd.getNumPartitions() < parts:
         narrow = narrow.repartition(parts)
 
-    # Cut the feature tables to the entities still in use, so the lookups broadcast
-    # only what the (possibly top-N filtered) rows need.
-    used_drugs = feature_ops.used_feature_rows(drugs, roles.drug_key, rows, [roles.drug_a, roles.drug_b])
-    used_cells = feature_ops.used_feature_rows(cells, roles.cell_line_key, rows, [roles.cell_line])
-    tables = feature_ops.role_tables(used_drugs, used_cells, names, roles)
+    # A feature table too large to broadcast is first cut to the entities still in
+    # use, so the lookups broadcast only what the (possibly top-N filtered) rows need.
+    if not fits_broadcast(drugs):
+        drugs = feature_ops.used_feature_rows(drugs, roles.drug_key, rows, [roles.drug_a, roles.drug_b])
+    if not fits_broadcast(cells):
+        cells = feature_ops.used_feature_rows(cells, roles.cell_line_key, rows, [roles.cell_line])
+    tables = feature_ops.role_tables(drugs, cells, names, roles)
     features = feature_ops.assemble_feature_matrix(narrow, tables, roles, carry=[ROW_ID, FOLD, ORDER])
     feature_cols = [c for c in features.columns if c not in (ROW_ID, FOLD, ORDER)]
     meta_cols = list(combo_cols)
