@@ -189,3 +189,20 @@ def test_job_builds_folds_from_csv_inputs(spark):
         for a, b in zip(m["drug_a_id"], m["drug_b_id"]):
             pairs.setdefault(frozenset((a, b)), set()).add(p)
     assert all(len(v) == 1 for v in pairs.values())
+
+
+def test_build_without_broadcasts_gives_the_same_folds(spark, random_build):
+    """With a tiny broadcast threshold every lookup is a shuffle join; the folds and
+    the feature values must not change."""
+    _, out, _ = random_build
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        _, other, _ = _build(spark, 50, [1, 2, 3, 5, 10, 14, 16, 18, 21])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    for p in range(1, 11):
+        for kind in ("meta", "features"):
+            a = _read(out, kind, p).sort_values(list(_read(out, kind, p).columns)).reset_index(drop=True)
+            b = _read(other, kind, p).sort_values(list(a.columns)).reset_index(drop=True)
+            pd.testing.assert_frame_equal(a, b)
