@@ -168,6 +168,9 @@ def build_datasets(spark: SparkSession, inputs: Inputs, output_dir: str,
     narrow = narrow.withColumn(ROW_ID, F.monotonically_increasing_id())
     fold_rows = {r[FOLD]: r["n"] for r in
                  narrow.groupBy(FOLD).agg(F.count(F.lit(1)).alias("n")).collect()}
+    outside = [f for f in fold_rows if f is None or not 1 <= f <= options.n_splits]
+    if outside:
+        raise ValueError(f"folds must lie in 1..{options.n_splits}, found {sorted(map(str, outside))}")
     # The narrow table is small and may sit in few partitions; the feature rows
     # are wide. Spread the rows so each task writes about WRITE_BYTES of features.
     parts = write_partitions(spark, sum(fold_rows.values()), len(names))

@@ -206,3 +206,14 @@ def test_build_without_broadcasts_gives_the_same_folds(spark, random_build):
             a = _read(out, kind, p).sort_values(list(_read(out, kind, p).columns)).reset_index(drop=True)
             b = _read(other, kind, p).sort_values(list(a.columns)).reset_index(drop=True)
             pd.testing.assert_frame_equal(a, b)
+
+
+def test_custom_split_must_stay_within_the_folds(spark):
+    from pyspark.sql import functions as F
+
+    combos, drugs, cells = fx.frames(spark, 43, fx.DRUG_VARYING)
+    out = tempfile.mkdtemp(prefix="build-") + "/out"
+    options = BuildOptions(n_splits=3, seed=3, custom_split=lambda df: df.withColumn("fold", F.lit(7)))
+    with pytest.raises(ValueError):
+        build_datasets(spark, Inputs(combos, drugs, cells), out, options, ROLES)
+    assert not os.path.exists(out)
