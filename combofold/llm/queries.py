@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from combofold.llm import decontaminate, languages, lines, mixing, simhash
+from combofold.llm import decontaminate, embeddings, languages, licenses, lines, mixing, secrets, simhash, urls
+from combofold.session import new_run_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +41,25 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the lines that recur across documents."""
     return lines.line_removal_report(_table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by the rules and its aliases."""
+    pages = _table(spark, folder, "pages")
+    return urls.judge_urls(pages, urls.page_links(pages), urls.rule_table(spark, urls.RULES)).select(
+        "page_id", "host", "path", "rule", "verdict")
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, scanned with a ledger of its own."""
+    return secrets.secret_report(_table(spark, folder, "documents"), new_run_dir(spark, "secret-ledger"))
+
+
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The license texts that each document contains."""
+    return licenses.find_licenses(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of near-duplicate vectors."""
+    return embeddings.near_duplicate_vectors(_table(spark, folder, "embeddings"))
