@@ -28,7 +28,7 @@ from combofold.session import reliable_checkpoint
 MAX_EPOCHS = 3
 BLOCKS = 4096
 MAX_BROADCAST_SOURCES = 20_000
-SHARD_PARTS = 8  # tasks that write one shard
+PART_WORDS = 5_000_000  # written by one task, about
 TREE_LEVELS = 4  # 2 ** 4 output shards
 WHOLE = (1 << 63) - 1
 
@@ -163,14 +163,15 @@ def mix_report(docs: DataFrame, **options) -> DataFrame:
 def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", **options) -> DataFrame:
     """The mixed corpus: one row per copy, all columns of ``docs`` and the output ``shard``.
 
-    A shard is written by ``SHARD_PARTS`` tasks, its rows dealt to them at
-    random and shuffled in each. A column named ``shard`` is replaced.
+    A shard is written by as many tasks as its size asks for, its rows dealt
+    to them at random and shuffled in each. A column named ``shard`` is replaced.
     """
     plan = MixPlan(docs, id_col, source_col, text_col, **options)
     names = [c for c in docs.columns if c.lower() != "shard"]
     rows = docs.select(F.struct(*names).alias("doc"), F.col(source_col).alias("source"), plan.order.alias("order"))
+    parts = plan.total // (PART_WORDS << options.get("levels", TREE_LEVELS)) + 1
     copies = plan.drawn(plan.blocked(rows)).select("doc", "order", F.explode("draws").alias("draw"))
     return (copies.withColumn("shard", F.col("draw.shard"))
             .withColumn("place", F.xxhash64("order", "draw.copy"))
-            .repartition("shard", F.pmod("place", F.lit(SHARD_PARTS))).sortWithinPartitions("shard", "place")
+            .repartition("shard", F.pmod("place", F.lit(parts))).sortWithinPartitions("shard", "place")
             .select(*(F.col("doc")[n].alias(n) for n in names), "shard"))
