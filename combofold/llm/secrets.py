@@ -72,8 +72,8 @@ def scan_versions(versions: DataFrame, ledger: str, text_col: str = "text") -> D
               .join(_read_ledger(spark, ledger).select("blob"), "blob", "left_anti").dropDuplicates(["blob"]))
     scanned = map_texts(unseen, "text", {"spans": "array<string>"}, lambda: lambda texts: {"spans": [secret_spans(t) for t in texts]})
     scanned.select("blob", F.lit(RULES_VERSION).alias("rules"), "spans").write.mode("append").parquet(ledger)
-    # Two scans at a time may both have added a blob.
-    findings = _read_ledger(spark, ledger).select("blob", "spans").dropDuplicates(["blob"])
+    # Two scans at a time may both have added a blob. Written out first, so that the join can split the paths of a hot one.
+    findings = reliable_checkpoint(_read_ledger(spark, ledger).select("blob", "spans").dropDuplicates(["blob"]))
     return paths.join(findings, "blob")
 
 
