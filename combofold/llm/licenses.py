@@ -92,15 +92,15 @@ def find_template(template: list[bytes], text: list[bytes], min_coverage: float)
     needed, length = int(np.ceil(min_coverage * len(template))), _STRETCH * len(template)
     if not needed or len(places) < needed:
         return None
-    best = None
+    best = (0.0, 0, 0)
     for start in places[np.flatnonzero(places[needed - 1:] - places[:len(places) - needed + 1] < length)].tolist():
-        pairs = align(template, text[start:start + length])
-        found = (len(pairs) / len(template), start + pairs[0][1], start + pairs[-1][1] + 1) if pairs else (0, 0, 0)
-        if found[0] >= min_coverage and (best is None or found[0] > best[0]):
-            best = found
-            if found[0] == 1:
-                break
-    return best
+        for end in (start + len(template), start + length):  # the shorter one may leave out a second copy
+            pairs = align(template, text[start:end])
+            if len(pairs) / len(template) > best[0]:
+                best = (len(pairs) / len(template), start + pairs[0][1], start + pairs[-1][1] + 1)
+        if best[0] == 1:
+            break
+    return best if best[0] >= min_coverage else None
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, text_col: str = "text",

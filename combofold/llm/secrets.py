@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from combofold.llm.common import map_texts
@@ -77,9 +77,12 @@ def scan_versions(versions: DataFrame, ledger: str, text_col: str = "text") -> D
     return paths.join(findings, "blob")
 
 
+def _count(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda span: span.startswith(f"{kind}:"))).cast("long")
+
+
 def secret_report(docs: DataFrame, ledger: str) -> DataFrame:
     """Per document: findings of each kind, a digest of their positions, and the positions."""
     spans = F.array_join("spans", ",")
-    of_kind = {f"n_{kind}": F.size(F.filter("spans", lambda s, k=kind: s.startswith(f"{k}:"))).cast("long") for kind, *_ in RULES}
     return scan_versions(docs.select("doc_id", "text"), ledger).select(
-        "doc_id", *(count.alias(name) for name, count in of_kind.items()), F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
+        "doc_id", *(_count(kind).alias(f"n_{kind}") for kind, *_ in RULES), F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))

@@ -64,7 +64,7 @@ def fingerprints(docs: DataFrame, text_col: str = "text", shingle: int = 4) -> D
 
 def _near(one: np.ndarray, others: np.ndarray, max_bits: int) -> np.ndarray:
     """Count shared positional bytes, then verify the bit distance of those with enough."""
-    differing = one ^ others
+    differing = (one ^ others).view(np.uint64)  # bits of a negative number would be counted without its sign
     shared = (differing.view(np.uint8).reshape(-1, BYTES) == 0).sum(axis=1)
     near = shared >= BYTES - max_bits
     near[near] = np.bitwise_count(differing[near]) <= max_bits
