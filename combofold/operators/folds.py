@@ -35,6 +35,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -295,15 +296,14 @@ def assign_group_folds(df: DataFrame, k: int, group: Sequence[Column],
                     keyed.groupBy(SIZE, SUB).agg(F.count(F.lit(1)).alias("n")).collect())
     # Offsets restart at 0 for each size.
     rows = []
-    for size in sorted({s for s, _, _ in counts}):
+    for size, buckets in groupby(counts, key=lambda row: row[0]):
         total = 0
         segs = plan.segments[size]
         starts = [seg.start for seg in segs]
         cycles = [[f + 1 for f in seg.cycle] for seg in segs]
-        for s, b, c in counts:
-            if s == size:
-                rows.append((s, b, total, starts, cycles))
-                total += c
+        for _, bucket, n in buckets:
+            rows.append((size, bucket, total, starts, cycles))
+            total += n
     schema = StructType([
         StructField(SIZE, LongType(), False), StructField(SUB, LongType(), False),
         StructField("__offset", LongType(), False),

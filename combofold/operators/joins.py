@@ -17,21 +17,14 @@ from combofold.functions.expressions import quote
 # Bytes assumed per row besides its text columns (row header and fixed-width values).
 ROW_OVERHEAD = 32
 FIXED_WIDTH = 8
-# Threshold when the session has no positive autoBroadcastJoinThreshold.
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+UNITS = {unit: 1 << 10 * power for power, unit in enumerate("bkmgtp")}
 
 
 def broadcast_limit(df: DataFrame) -> int:
-    raw = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB")
-    try:
-        value = int(raw)
-    except ValueError:
-        units = {"b": 1, "kb": 1 << 10, "mb": 1 << 20, "gb": 1 << 30}
-        text = raw.strip().lower()
-        number = "".join(ch for ch in text if ch.isdigit())
-        unit = text[len(number):] or "b"
-        value = int(number) * units.get(unit, 1)
-    return value if value > 0 else DEFAULT_BROADCAST_BYTES
+    """The session's broadcast threshold in bytes; below 0 if broadcasts are off."""
+    text = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10m").strip().lower()
+    number = text.rstrip("bkmgtp")
+    return int(number) * UNITS[text[len(number):][:1] or "b"]
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -75,13 +68,3 @@ def semi_join(df: DataFrame, column: str, keys: DataFrame, key: str,
         right = F.broadcast(right)
     return df.join(right, F.col(quote(column)) == F.col("__key"), "left_semi")
 
-
-def anti_join(df: DataFrame, column: str, keys: DataFrame, key: str,
-              small: bool | None = None) -> DataFrame:
-    """Rows of ``df`` whose ``column`` matches no ``keys.key`` (NULL rows stay)."""
-    right = keys.select(F.col(quote(key)).alias("__key"))
-    if small is None:
-        small = fits_broadcast(right)
-    if small:
-        right = F.broadcast(right)
-    return df.join(right, F.col(quote(column)) == F.col("__key"), "left_anti")

@@ -117,16 +117,15 @@ def assign_folds(rows: DataFrame, options: BuildOptions, seed: int, roles: Roles
 
 
 def report_conflicts(inputs: Inputs, roles: Roles) -> DataFrame:
-    conflicts = clean_ops.feature_key_conflicts(
+    """Every repeated or conflicting feature key, after logging how many there are."""
+    keys = clean_ops.feature_key_conflicts(
         inputs.drug_features, roles.drug_key, "drug_features").unionByName(
         clean_ops.feature_key_conflicts(inputs.cell_line_features, roles.cell_line_key,
                                         "cell_line_features"))
-    bad = conflicts.where(F.col("status") == "conflicting")
-    examples = bad.limit(20).collect()
-    if examples:
-        log.warning("feature keys with conflicting rows are treated as absent, e.g. %s",
-                    [(r["table_name"], r["key_value"]) for r in examples])
-    return bad
+    for row in keys.groupBy("table_name", "status").count().collect():
+        log.warning("%s: %d %s keys%s", row["table_name"], row["count"], row["status"],
+                    ", treated as absent" if row["status"] == "conflicting" else "")
+    return keys
 
 
 def build_datasets(spark: SparkSession, inputs: Inputs, output_dir: str,
@@ -138,8 +137,8 @@ def build_datasets(spark: SparkSession, inputs: Inputs, output_dir: str,
         raise ValueError("max_cell_lines must not be negative")
     if options.n_splits < 2:
         raise ValueError(f"the number of folds must be at least 2, got {options.n_splits}")
-    if options.layout == "flat" and sinks.flat_outputs(spark, output_dir):
-        raise FileExistsError(f"{output_dir} already holds fold files")
+    if options.mode != "overwrite" and sinks.is_finished(spark, output_dir):
+        raise FileExistsError(f"{output_dir} already holds a finished build")
     seed = options.seed
     if seed is None:
         seed = random.randrange(2**31)
@@ -188,11 +187,16 @@ def build_datasets(spark: SparkSession, inputs: Inputs, output_dir: str,
     feature_cols = [c for c in features.columns if c not in (ROW_ID, FOLD, ORDER)]
     meta_cols = list(combo_cols)
     files: list[str] = []
+    # Whatever an earlier run left unfinished, or may be overwritten, is replaced from here on.
+    sinks.mark(spark, output_dir, finished=False)
+    sinks.write_table(conflicts, f"{output_dir}/feature_key_report", options.output_format, "overwrite")
     if options.layout == "partitioned":
-        meta_out = narrow.select(*[_c(c) for c in meta_cols], F.col(MIRRORED), F.col(ROW_ID), F.col(FOLD))
-        sinks.write_table(meta_out, f"{output_dir}/meta", options.output_format, options.mode, [FOLD])
-        feat_out = features.selectExpr(*[quote(c) for c in [ROW_ID] + feature_cols + [FOLD]])
-        sinks.write_table(feat_out, f"{output_dir}/features", options.output_format, options.mode, [FOLD])
+        meta_out = narrow.sortWithinPartitions(FOLD, ORDER).select(
+            *[_c(c) for c in meta_cols], F.col(MIRRORED), F.col(ROW_ID), F.col(FOLD))
+        sinks.write_table(meta_out, f"{output_dir}/meta", options.output_format, "overwrite", [FOLD])
+        feat_out = features.sortWithinPartitions(FOLD, ORDER).selectExpr(
+            *[quote(c) for c in [ROW_ID] + feature_cols + [FOLD]])
+        sinks.write_table(feat_out, f"{output_dir}/features", options.output_format, "overwrite", [FOLD])
     else:
         folds = sorted(fold_rows)
         by = [F.col(ORDER), F.col(ROW_ID)]
@@ -201,6 +205,8 @@ def build_datasets(spark: SparkSession, inputs: Inputs, output_dir: str,
         feat_out = features.selectExpr(*[quote(c) for c in feature_cols + [FOLD, ORDER, ROW_ID]])
         files += sinks.write_flat(feat_out, output_dir, "features", by, folds, drop=[ORDER, ROW_ID])
 
+    sinks.mark(spark, output_dir, finished=True)
+
     combo_schema = inputs.combinations.schema
     meta_schema = StructType(list(combo_schema.fields) + [
         StructField(MIRRORED, BooleanType(), False), StructField(ROW_ID, LongType(), False)])

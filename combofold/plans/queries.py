@@ -419,7 +419,7 @@ def select_varying_features(spark: SparkSession, data_dir: str) -> DataFrame:
         cols = [c for c in table.columns if c != "__k"]
         cut = table.join(ids, F.col("__k").cast("string") == F.col("__id"), "left_semi")
         parts.append(cut.select(F.lit(role).alias("role"), F.col("__k").cast("string").alias("id"),
-                                F.expr(f"to_json(struct({', '.join(quote(c) for c in cols)}))")
+                                F.expr(f"to_json(struct({', '.join(quote(c) for c in cols)}), map('ignoreNullFields', 'false'))")
                                 .alias("features")))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -525,10 +525,11 @@ def used_cell_line_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def role_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drug feature rows per drug role (``__role`` drug_a or drug_b) among usable experiments."""
+    """Feature rows per role (drug_a, drug_b or cell_line) among usable experiments; columns of the other table are NULL."""
     rows, drugs, cells = build.usable_experiments(inputs(spark, data_dir), ROLES)
-    drug_rows, _ = variation.role_feature_rows(rows, drugs, cells, ROLES)
-    return drug_rows.withColumnRenamed("__role", "role")
+    drug_rows, cell_rows = variation.role_feature_rows(rows, drugs, cells, ROLES)
+    return drug_rows.withColumnRenamed("__role", "role").unionByName(
+        cell_rows.drop("__role").withColumn("role", F.lit("cell_line")), allowMissingColumns=True)
 
 
 def _varying_tables(spark: SparkSession, data_dir: str):

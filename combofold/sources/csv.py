@@ -22,6 +22,9 @@ from combofold.functions.expressions import quote
 # Field texts read as missing values.
 MISSING_TOKENS = ("", "NA", "NaN", "null")
 
+# Types tried for a feature column, narrowest first; text otherwise.
+FEATURE_TYPES = ("bigint", "double", "boolean")
+
 # Timestamp text format on write and read: ISO-8601, microseconds, UTC offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -68,12 +71,45 @@ def _parse(text: Column, field: StructField) -> Column:
     return value.cast(field.dataType)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Header CSV files with every column as text, named by the header."""
+    return spark.read.options(**READ_OPTIONS | {"multiLine": str(multi_line).lower()}).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
     """Read header CSV files with a declared schema.
 
     The header must name the declared columns in order. NaN in a DOUBLE
-    column reads as NULL, like the other missing-value tokens.
+    column reads as NULL, like the other missing-value tokens. Without
+    ``multi_line`` Spark can split large files, but fields must not hold line
+    breaks.
     """
     as_text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-    raw = spark.read.options(**READ_OPTIONS).schema(as_text).csv(path)
+    options = READ_OPTIONS | {"multiLine": str(multi_line).lower()}
+    raw = spark.read.options(**options).schema(as_text).csv(path)
     return raw.select(*[_parse(F.col(quote(f.name)), f).alias(f.name) for f in schema.fields])
+
+
+def _without_tokens(raw: DataFrame) -> DataFrame:
+    tokens = ", ".join(f"'{t}'" for t in MISSING_TOKENS)
+    return raw.selectExpr(*[f"CASE WHEN {quote(c)} NOT IN ({tokens}) THEN {quote(c)} END AS {quote(c)}" for c in raw.columns])
+
+
+def read_plain_csv(spark: SparkSession, path: str, types: dict[str, str], multi_line: bool = True) -> DataFrame:
+    """Read whatever columns the files have: those in ``types`` as declared, all others as text."""
+    rows = _without_tokens(read_text(spark, path, multi_line))
+    return rows.selectExpr(*[f"CAST({quote(c)} AS {types[c]}) AS {quote(c)}" if c in types else quote(c) for c in rows.columns])
+
+
+def read_typed_csv(spark: SparkSession, path: str, key: str, multi_line: bool = True) -> DataFrame:
+    """Read a feature table: the key as text, every other column as the narrowest type its values fit.
+
+    Missing-value tokens are NULL before types are chosen, so a number column
+    stays one, and a column without any value is a number column too.
+    """
+    rows = _without_tokens(read_text(spark, path, multi_line))
+    columns = [c for c in rows.columns if c != key]
+    fits = rows.selectExpr(*[f"every({quote(c)} IS NULL OR try_cast({quote(c)} AS {t}) IS NOT NULL) AS `{i}_{t}`"
+                             for i, c in enumerate(columns) for t in FEATURE_TYPES]).first()
+    types = {c: next((t for t in FEATURE_TYPES if fits[f"{i}_{t}"] is not False), "string") for i, c in enumerate(columns)}
+    return rows.selectExpr(*[quote(c) if c == key else f"CAST({quote(c)} AS {types[c]}) AS {quote(c)}" for c in rows.columns])

@@ -7,6 +7,7 @@ silently producing NULL columns.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,9 @@ class Inputs:
     cell_line_features: DataFrame
 
 
+FOOTERS_AT_ONCE = 16
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -67,17 +71,15 @@ def _same_fields(found: StructType, declared: StructType) -> bool:
 def check_schema(spark: SparkSession, path: str, declared: StructType) -> None:
     """Fail unless every file under ``path`` has exactly the declared columns.
 
-    Schema merging reads each file footer (in parallel on the cluster when
-    there are many files); a missing, extra or retyped column in any file
-    makes the merged schema differ or the merge fail.
+    Each file is held against the schema on its own, since merged schemas hide
+    a column that only some files lack. Only footers are read, many at a time.
     """
-    try:
-        found = spark.read.option("mergeSchema", "true").parquet(path).schema
-    except Exception as exc:  # conflicting types across files
-        raise SchemaMismatch(f"{path}: files disagree on their schema: {exc}") from exc
-    if not _same_fields(found, declared):
-        raise SchemaMismatch(f"{path}: schema {found.simpleString()} differs from "
-                             f"the declared {declared.simpleString()}")
+    files = spark.read.schema(declared).parquet(path).inputFiles()
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        schemas = pool.map(lambda file: spark.read.parquet(file).schema, files)
+        wrong = [file for file, found in zip(files, schemas) if not _same_fields(found, declared)]
+    if wrong:
+        raise SchemaMismatch(f"{len(wrong)} files differ from the declared {declared.simpleString()}: {', '.join(wrong)}")
 
 
 def read_combinations(spark: SparkSession, path: str, validate: bool = True) -> DataFrame:
@@ -92,8 +94,11 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_inputs(spark: SparkSession, data_dir: str, validate: bool = True) -> Inputs:
-    """Read ``combinations``, ``drug_features`` and ``cell_line_features`` from a folder."""
+def read_inputs(spark: SparkSession, data_dir: str, validate: bool = False) -> Inputs:
+    """Read ``combinations``, ``drug_features`` and ``cell_line_features`` from a folder.
+
+    The ingest checks every file, so reading does so only when asked to.
+    """
     return Inputs(
         combinations=read_combinations(spark, table_path(data_dir, COMBINATIONS), validate),
         drug_features=read_features(spark, table_path(data_dir, DRUG_FEATURES)),

@@ -13,8 +13,8 @@ progress in a checkpoint folder, so a stopped query restarts where it stopped.
   the batch id, to an update log; the current value of a group is its row with
   the highest batch id. A replayed batch writes the same values again under the
   same id, so replays never double count.
-- ``start_dedupe``: one row per experiment id, with state bounded by a
-  watermark on ``loaded_at`` (copies share ``loaded_at``).
+- ``start_dedupe``: one row per experiment id. Copies share ``loaded_at``, so a
+  micro-batch is held against the stored rows of its own months only.
 
 No row is dropped for arriving late: the aggregates carry no watermark, and
 event-time lateness (``measured_at``) plays no part.
@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,9 +33,10 @@ from combofold.config import Roles
 from combofold.functions.expressions import quote
 from combofold.operators import clean as clean_ops
 from combofold.operators.ids import PAIR_HI, PAIR_LO, with_pair
-from combofold.sources.tables import COMBINATIONS_SCHEMA
+from combofold.sources.tables import COMBINATIONS_SCHEMA, check_schema
 
 BATCH_ID = "batch_id"
+LOADED_MONTH = "loaded_month"
 TABLE = "table"
 
 
@@ -55,10 +57,12 @@ class StreamOptions:
 def read_landing(spark: SparkSession, landing_dir: str, options: StreamOptions = StreamOptions()) -> DataFrame:
     """The landing folder as a stream with the declared schema, oldest files first.
 
-    A file whose columns cannot be read as the declared types fails the
-    stream; a file lacking a required column fails it too, through the
-    never-null checks below.
+    Files that have landed by now are checked one by one, so one with a
+    missing, extra or retyped column fails the start. Of files that land while
+    a continuous query runs, those with unreadable types or without a required
+    column fail it, through the never-null checks below.
     """
+    check_schema(spark, landing_dir, COMBINATIONS_SCHEMA)
     reader = spark.readStream.schema(COMBINATIONS_SCHEMA).option("latestFirst", "false")
     if options.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(options.max_files_per_trigger))
@@ -149,19 +153,29 @@ def latest_values(spark: SparkSession, log_dir: str, keys: list[str]) -> DataFra
 
 def start_dedupe(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
                  options: StreamOptions = StreamOptions(), id_column: str = "experiment_id",
-                 loaded: str = "loaded_at", delay: str = "1 day") -> StreamingQuery:
+                 loaded: str = "loaded_at") -> StreamingQuery:
     """Each experiment id once, as it first arrives; copies arriving later are dropped.
 
-    Copies share ``loaded_at``; ids are remembered until the watermark (newest
-    ``loaded_at`` minus ``delay``) passes them, which bounds the state. Files
-    must land in ``loaded_at`` order, give or take ``delay``.
+    Rows may land in any order and at any delay. The output is partitioned by
+    the month of ``loaded_at``, which copies share, and a micro-batch leaves out
+    the ids already stored for its months. That also makes a replayed batch add
+    nothing twice.
     """
-    stream = read_landing(spark, landing_dir, options)
-    unique = stream.withWatermark(loaded, delay).dropDuplicatesWithinWatermark([id_column])
-    writer = unique.writeStream.format("parquet").outputMode("append")
-    return _start(writer, options, checkpoint_dir, output_dir)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates([id_column]).withColumn(LOADED_MONTH, F.trunc(loaded, "month")).persist()
+        months = [r[0] for r in rows.select(LOADED_MONTH).distinct().collect()]
+        try:
+            stored = batch.sparkSession.read.parquet(output_dir).where(F.col(LOADED_MONTH).isin(months)).select(id_column)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            stored = rows.select(id_column).limit(0)
+        rows.join(stored, id_column, "left_anti").write.mode("append").partitionBy(LOADED_MONTH).parquet(output_dir)
+        rows.unpersist()
+
+    return _start(read_landing(spark, landing_dir, options).writeStream.foreachBatch(write), options, checkpoint_dir)
 
 
 def read_stream_output(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Committed rows of a file sink (its metadata log hides uncommitted files)."""
-    return spark.read.parquet(output_dir)
+    """The rows that ``start_dedupe`` has stored."""
+    return spark.read.schema(COMBINATIONS_SCHEMA).parquet(output_dir).drop(LOADED_MONTH)

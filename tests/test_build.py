@@ -1,163 +1,160 @@
-"""The dataset build on small literal inputs with monotherapies, repeats and unknown ids."""
+"""The dataset build on a small made-up screen with unusable rows."""
 
 from __future__ import annotations
 
 import glob
 import os
 import tempfile
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+import screens
 from combofold.config import BuildOptions
+from combofold.plans import build
 from combofold.plans.build import build_datasets
+from combofold.sources import sinks
 from combofold.sources.tables import Inputs
+from screens import ROLES
 
-import fixtures as fx
-from fixtures import ROLES
+K = 4
 
 
-def _build(spark, n, varying, **opts):
-    combos, drugs, cells = fx.frames(spark, n, varying)
-    out = tempfile.mkdtemp(prefix="build-") + "/out"
-    options = BuildOptions(n_splits=10, seed=3, layout="flat", **opts)
-    result = build_datasets(spark, Inputs(combos, drugs, cells), out, options, ROLES)
-    return result, out, combos
-
-
-def _filtered(combos) -> pd.DataFrame:
-    df = combos.toPandas()
-    a, b, c = df[ROLES.drug_a], df[ROLES.drug_b], df[ROLES.cell_line]
-    drug_max = int(max(a.max(), b.max())) - 2
-    cell_max = int(c.max()) - 2
-    keep = (a != b) & a.between(1, drug_max) & b.between(1, drug_max) & c.notna() & c.between(1, cell_max)
-    return df[keep]
+def _build(spark, out=None, **options):
+    out = out or tempfile.mkdtemp(prefix="build-") + "/out"
+    options = BuildOptions(**{"n_splits": K, "seed": 11, "layout": "flat"} | options)
+    return build_datasets(spark, Inputs(*screens.frames(spark)), out, options, ROLES), out
 
 
 def _read(out, kind, p):
     return pd.read_csv(os.path.join(out, f"{kind}_p{p}.csv"), float_precision="round_trip")
 
 
-def _expected_columns():
-    drug = [str(c) for c in range(1, 22) if c in fx.DRUG_VARYING]
-    cell = [str(c) for c in range(1, 15) if c in fx.CELL_VARYING]
-    return ([f"drug_a_{c}" for c in drug] + [f"drug_b_{c}" for c in drug]
-            + [f"gene_{c}" for c in cell] + ["synergy"])
+def _folds(out, kind="meta", k=K):
+    return [_read(out, kind, p) for p in range(1, k + 1)]
+
+
+def _rows(tables):
+    return Counter(tuple(r) for t in tables for r in t.itertuples(index=False))
+
+
+def _pair_folds(metas):
+    found = defaultdict(set)
+    for p, meta in enumerate(metas):
+        for a, b in zip(meta[ROLES.drug_a], meta[ROLES.drug_b]):
+            found[frozenset((a, b))].add(p)
+    return found
 
 
 @pytest.fixture(scope="module")
 def random_build(spark):
-    return _build(spark, 50, [1, 2, 3, 5, 10, 14, 16, 18, 21])
+    return _build(spark)
+
+
+def test_random_folds_hold_the_usable_rows_in_equal_parts(random_build):
+    _, out = random_build
+    usable = screens.usable(screens.experiments())
+    metas = _folds(out)
+    assert _rows(metas) == _rows([usable])
+    assert [len(m) for m in metas] == [len(usable) // K + (p < len(usable) % K) for p in range(K)]
+    assert any(len(p) > 1 for p in _pair_folds(metas).values())
+    assert sorted(os.path.basename(p) for p in glob.glob(f"{out}/*.csv")) == sorted(
+        f"{kind}_p{p}.csv" for kind in ("features", "meta") for p in range(1, K + 1))
+
+
+def test_feature_rows_describe_their_metadata_rows(random_build):
+    _, out = random_build
+    compounds, lines = screens.compounds().set_index(ROLES.drug_key), screens.lines().set_index(ROLES.cell_line_key)
+    for features, meta in zip(_folds(out, "features"), _folds(out)):
+        assert list(features.columns) == screens.FEATURES
+        expected = pd.DataFrame({
+            **{f"drug_{role}_{c}": compounds.loc[meta[drug], c].values for role, drug in (("a", ROLES.drug_a), ("b", ROLES.drug_b))
+               for c in ("mass", "rings")},
+            "gene_tp": lines.loc[meta[ROLES.cell_line], "tp"].values, ROLES.response: meta[ROLES.response]})
+        pd.testing.assert_frame_equal(features, expected[screens.FEATURES], check_dtype=False)
+
+
+def test_pair_folds_keep_pairs_whole_and_add_mirrored_rows(spark):
+    _, out = _build(spark, split="drug_pairs", reverse_drug_pairs=True)
+    metas = _folds(out)
+    assert all(len(p) == 1 for p in _pair_folds(metas).values())
+    usable = screens.usable(screens.experiments())
+    assert sum(map(len, metas)) == 2 * len(usable)
+    assert max(map(len, metas)) - min(map(len, metas)) <= 2 * Counter(map(frozenset, zip(usable[ROLES.drug_a], usable[ROLES.drug_b]))).most_common(1)[0][1]
+    for meta in metas:
+        pairs = Counter(zip(meta[ROLES.drug_a], meta[ROLES.drug_b]))
+        assert all(pairs[b, a] == n for (a, b), n in pairs.items())
+
+
+def test_cell_line_limit_keeps_the_most_frequent(spark):
+    _, out = _build(spark, max_cell_lines=2)
+    counts = screens.usable(screens.experiments())[ROLES.cell_line].value_counts()
+    assert set(pd.concat(_folds(out))[ROLES.cell_line]) == set(counts.index[:2])
+
+
+@pytest.mark.parametrize("options", [{"n_splits": 1}, {"n_splits": 500}, {"n_splits": 40, "split": "drug_pairs"}, {"max_cell_lines": -1},
+                                     {"custom_split": lambda df: df.withColumn("fold", F.lit(7))}])
+def test_impossible_builds_write_nothing(spark, options):
+    out = tempfile.mkdtemp(prefix="build-") + "/out"
+    with pytest.raises(ValueError):
+        _build(spark, out, **options)
+    assert not os.path.exists(out)
 
 
-@pytest.fixture(scope="module")
-def pair_build(spark):
-    return _build(spark, 43, fx.DRUG_VARYING, split="drug_pairs")
-
-
-def test_random_build_writes_two_files_per_fold(random_build):
-    _, out, _ = random_build
-    names = sorted(os.path.basename(p) for p in glob.glob(os.path.join(out, "*.csv")))
-    assert names == sorted([f"features_p{i}.csv" for i in range(1, 11)] + [f"meta_p{i}.csv" for i in range(1, 11)])
-    assert not [p for p in os.listdir(out) if p.startswith("_") and "parts" in p]
-
-
-def test_random_build_folds_are_exact_and_cover_the_usable_rows(random_build):
-    _, out, combos = random_build
-    usable = _filtered(combos)
-    assert len(usable) == 40
-    metas = [_read(out, "meta", p) for p in range(1, 11)]
-    assert [len(m) for m in metas] == [4] * 10
-    got = Counter(tuple(r) for m in metas for r in m.itertuples(index=False))
-    want = Counter(tuple(r) for r in usable.itertuples(index=False))
-    assert got == want
-
-
-def test_random_build_columns_and_alignment(random_build, spark):
-    result, out, _ = random_build
-    drugs = fx.drug_features(49, [1, 2, 3, 5, 10, 14, 16, 18, 21]).set_index("drug")
-    varying = [1, 2, 3, 5, 10, 14, 16, 18, 21]
-    for p in range(1, 11):
-        feats, meta = _read(out, "features", p), _read(out, "meta", p)
-        assert list(meta.columns) == [ROLES.drug_a, ROLES.drug_b, ROLES.cell_line, ROLES.response]
-        drug = [str(c) for c in varying]
-        cell = [str(c) for c in fx.CELL_VARYING]
-        assert list(feats.columns) == ([f"drug_a_{c}" for c in drug] + [f"drug_b_{c}" for c in drug]
-                                       + [f"gene_{c}" for c in cell] + ["synergy"])
-        assert len(feats) == len(meta)
-        for (_, f), (_, m) in zip(feats.iterrows(), meta.iterrows()):
-            assert f["synergy"] == pytest.approx(m[ROLES.response])
-            assert f["drug_a_1"] == pytest.approx(drugs.loc[m[ROLES.drug_a], "1"])
-            assert f["drug_b_21"] == pytest.approx(drugs.loc[m[ROLES.drug_b], "21"])
-
-
-def test_random_build_splits_some_pair_across_folds(random_build):
-    _, out, _ = random_build
-    folds_of = {}
-    for p in range(1, 11):
-        for r in _read(out, "meta", p).itertuples(index=False):
-            folds_of.setdefault(frozenset((r[0], r[1])), set()).add(p)
-    assert any(len(v) > 1 for v in folds_of.values())
-
-
-def test_pair_build_keeps_pairs_whole_and_balances_rows(pair_build):
-    _, out, combos = pair_build
-    usable = _filtered(combos)
-    assert len(usable) == 35
-    metas = [_read(out, "meta", p) for p in range(1, 11)]
-    assert sorted(len(m) for m in metas) == [3] * 5 + [4] * 5
-    folds_of = {}
-    for p, m in enumerate(metas, start=1):
-        for r in m.itertuples(index=False):
-            folds_of.setdefault(frozenset((r[0], r[1])), set()).add(p)
-    assert len(folds_of) == 10
-    assert all(len(v) == 1 for v in folds_of.values())
-    assert list(_read(out, "features", 1).columns) == _expected_columns()
-
-
-def test_mirrored_build_doubles_each_fold(spark):
-    result, out, combos = _build(spark, 43, fx.DRUG_VARYING, split="drug_pairs", reverse_drug_pairs=True)
-    metas = [_read(out, "meta", p) for p in range(1, 11)]
-    assert sorted(len(m) for m in metas) == [6] * 5 + [8] * 5
-    for m in metas:
-        pairs = Counter((r[0], r[1]) for r in m.itertuples(index=False))
-        for (a, b), c in pairs.items():
-            assert pairs[(b, a)] >= 1
-
-
-@pytest.mark.parametrize("n,split,top", [
-    (40, "random", {3, 13, 5, 7, 9, 11, 21, 23, 25, 27}),
-    (47, "drug_pairs", {3, 13, 5, 7, 9, 11, 15, 17, 19, 29}),
-])
-def test_top_cell_line_limit_keeps_the_best_covered(spark, n, split, top):
-    combos, drugs, cells = fx.frames(spark, n, fx.DRUG_VARYING, skewed=True)
+@pytest.mark.parametrize("layout", ["flat", "partitioned"])
+def test_a_stopped_build_is_replaced_and_a_finished_one_protected(spark, monkeypatch, layout):
     out = tempfile.mkdtemp(prefix="build-") + "/out"
-    options = BuildOptions(n_splits=10, seed=3, layout="flat", split=split, max_cell_lines=10)
-    build_datasets(spark, Inputs(combos, drugs, cells), out, options, ROLES)
-    rows = pd.concat([_read(out, "meta", p) for p in range(1, 11)])
-    assert set(rows[ROLES.cell_line].astype(int)) == top
-    assert (rows[ROLES.drug_a] != rows[ROLES.drug_b]).all()
-
-
-def test_build_errors(spark):
-    combos, drugs, cells = fx.frames(spark, 43, fx.DRUG_VARYING)
-    inputs = Inputs(combos, drugs, cells)
-    for opts in (BuildOptions(n_splits=1, seed=3), BuildOptions(n_splits=36, seed=3),
-                 BuildOptions(n_splits=11, seed=3, split="drug_pairs"),
-                 BuildOptions(n_splits=5, seed=3, max_cell_lines=-1)):
-        out = tempfile.mkdtemp(prefix="build-") + "/out"
-        with pytest.raises(ValueError):
-            build_datasets(spark, inputs, out, opts, ROLES)
-        assert not os.path.exists(out)
-
-
-def test_build_refuses_an_output_folder_with_results(random_build, spark):
-    _, out, _ = random_build
-    combos, drugs, cells = fx.frames(spark, 50, [1, 2, 3, 5, 10, 14, 16, 18, 21])
+    writer = "write_flat" if layout == "flat" else "write_table"
+    write = getattr(sinks, writer)
+
+    def stops_before_features(df, path, *args, **kwargs):
+        if "features" in (path.rpartition("/")[2], *args[:1]):
+            raise RuntimeError("stopped")
+        return write(df, path, *args, **kwargs)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(build.sinks, writer, stops_before_features)
+        with pytest.raises(RuntimeError):
+            _build(spark, out, layout=layout)
+    result, _ = _build(spark, out, layout=layout)
+    n = len(screens.usable(screens.experiments()))
+    assert (sum(map(len, _folds(out))) if layout == "flat" else result.features(spark).count()) == n
     with pytest.raises(FileExistsError):
-        build_datasets(spark, Inputs(combos, drugs, cells), out,
-                       BuildOptions(n_splits=10, seed=3, layout="flat"), ROLES)
+        _build(spark, out, layout=layout)
+    _build(spark, out, layout=layout, mode="overwrite")
+
+
+def test_all_repeated_and_conflicting_keys_are_written(spark):
+    experiments, drugs, lines = screens.frames(spark)
+    more = spark.createDataFrame([(f"x{i}", float(j), 1, 1) for i in range(30) for j in range(2)], drugs.schema)
+    out = tempfile.mkdtemp(prefix="build-") + "/out"
+    build_datasets(spark, Inputs(experiments, drugs.union(more).union(drugs.limit(1)), lines), out, BuildOptions(n_splits=K, seed=1), ROLES)
+    report = spark.read.option("header", "true").csv(f"{out}/feature_key_report")
+    assert {r["status"]: r["count"] for r in report.groupBy("status").count().collect()} == {"conflicting": 30, "repeated": 1}
+
+
+def test_job_reads_whatever_columns_a_csv_has(spark):
+    from combofold.plans import job
+
+    base = tempfile.mkdtemp(prefix="job-")
+    screens.experiments().to_csv(f"{base}/experiments.csv", index=False)
+    compounds = screens.compounds().assign(blank=None)
+    compounds["mass"] = compounds["mass"].astype(object)
+    compounds.loc[0, "mass"] = "NA"
+    compounds.to_csv(f"{base}/drugs.csv", index=False)
+    screens.lines().to_csv(f"{base}/lines.csv", index=False)
+    result = job.run(spark, job.parser().parse_args([
+        "--n_splits", "3", "--combinations_path", f"{base}/experiments.csv", "--drug_features_path", f"{base}/drugs.csv",
+        "--cell_line_features_path", f"{base}/lines.csv", "--output_dir", f"{base}/out", "--drug_a_id_label", ROLES.drug_a,
+        "--drug_b_id_label", ROLES.drug_b, "--cell_line_id_label", ROLES.cell_line, "--response_label", ROLES.response,
+        "--drug_key", ROLES.drug_key, "--cell_line_key", ROLES.cell_line_key, "--seed", "2"]))
+    features = result.features(spark)
+    assert features.count() == len(screens.usable(screens.experiments()))
+    types = dict(features.dtypes)
+    assert types["drug_a_mass"] == "double" and types["drug_b_rings"] == "bigint" and types[ROLES.response] == "double"
+    assert features.where("drug_a_mass is null").count() > 0
 
 
 def test_job_builds_folds_from_csv_inputs(spark):
@@ -176,7 +173,7 @@ def test_job_builds_folds_from_csv_inputs(spark):
         "--cell_line_features_path", f"{base}/cells", "--output_dir", f"{base}/out",
         "--drug_a_id_label", "drug_a_id", "--drug_b_id_label", "drug_b_id",
         "--cell_line_id_label", "cell_line_id", "--response_label", "synergy",
-        "--max_cell_lines", "3", "--reverse_drug_pairs", "--group", "drug_pairs", "--seed", "3"])
+        "--layout", "flat", "--max_cell_lines", "3", "--reverse_drug_pairs", "--group", "drug_pairs", "--seed", "3"])
     result = job.run(spark, args)
     names = sorted(os.path.basename(p) for p in glob.glob(f"{base}/out/*.csv"))
     assert names == sorted([f"features_p{i}.csv" for i in range(1, 6)] + [f"meta_p{i}.csv" for i in range(1, 6)])
@@ -192,28 +189,11 @@ def test_job_builds_folds_from_csv_inputs(spark):
 
 
 def test_build_without_broadcasts_gives_the_same_folds(spark, random_build):
-    """With a tiny broadcast threshold every lookup is a shuffle join; the folds and
-    the feature values must not change."""
-    _, out, _ = random_build
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        _, other, _ = _build(spark, 50, [1, 2, 3, 5, 10, 14, 16, 18, 21])
+        _, other = _build(spark)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    for p in range(1, 11):
-        for kind in ("meta", "features"):
-            a = _read(out, kind, p).sort_values(list(_read(out, kind, p).columns)).reset_index(drop=True)
-            b = _read(other, kind, p).sort_values(list(a.columns)).reset_index(drop=True)
-            pd.testing.assert_frame_equal(a, b)
-
-
-def test_custom_split_must_stay_within_the_folds(spark):
-    from pyspark.sql import functions as F
-
-    combos, drugs, cells = fx.frames(spark, 43, fx.DRUG_VARYING)
-    out = tempfile.mkdtemp(prefix="build-") + "/out"
-    options = BuildOptions(n_splits=3, seed=3, custom_split=lambda df: df.withColumn("fold", F.lit(7)))
-    with pytest.raises(ValueError):
-        build_datasets(spark, Inputs(combos, drugs, cells), out, options, ROLES)
-    assert not os.path.exists(out)
+    for kind in ("meta", "features"):
+        assert [_rows([t]) for t in _folds(other, kind)] == [_rows([t]) for t in _folds(random_build[1], kind)]

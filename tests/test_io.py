@@ -102,9 +102,29 @@ def test_streaming_ingest_survives_restarts_and_stops_on_a_bad_file(spark):
     assert clean == [1, 4, 4]
     quarantine = sorted((r["experiment_id"], r["status"]) for r in ingest.read_ingested(spark, out, "quarantine").collect())
     assert quarantine == [(2, "monotherapy"), (3, "unknown_drug")]
-    # A landed file whose columns cannot be read as the declared types stops the stream.
+    # A landed file with another column type stops the stream before it reads anything.
     combos(spark, [experiment(5, loaded_day=3)]).withColumn("plate_id", F.lit("p")) \
         .coalesce(1).write.mode("append").parquet(landing)
-    query = ingest.start_ingest(spark, landing, drugs, cells, out, ckpt, opts)
-    with pytest.raises(Exception):
-        query.awaitTermination()
+    with pytest.raises(SchemaMismatch):
+        ingest.start_ingest(spark, landing, drugs, cells, out, ckpt, opts)
+
+
+def test_a_file_that_lacks_a_column_fails_the_check_and_the_stream(spark):
+    landing = tempfile.mkdtemp(prefix="pq-") + "/t"
+    combos(spark, [experiment(1)]).write.parquet(landing)
+    combos(spark, [experiment(2)]).drop("synergy", "study").write.mode("append").parquet(landing)
+    with pytest.raises(SchemaMismatch):
+        check_schema(spark, landing, COMBINATIONS_SCHEMA)
+    with pytest.raises(SchemaMismatch):
+        ingest.read_landing(spark, landing)
+
+
+def test_deduplication_keeps_rows_that_land_late(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    for rows in ([experiment(1, loaded_day=20), experiment(1, loaded_day=20)], [experiment(2, loaded_day=2), experiment(1, loaded_day=20)],
+                 [experiment(3, loaded_day=20), experiment(2, loaded_day=2)]):
+        combos(spark, rows).coalesce(1).write.mode("append").parquet(f"{base}/landing")
+        ingest.start_dedupe(spark, f"{base}/landing", f"{base}/out", f"{base}/ckpt").awaitTermination()
+    stored = ingest.read_stream_output(spark, f"{base}/out")
+    assert stored.columns == COMBINATIONS_SCHEMA.names
+    assert sorted(r["experiment_id"] for r in stored.collect()) == [1, 2, 3]

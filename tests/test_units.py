@@ -17,9 +17,9 @@ def pairs(df):
 
 
 def test_drop_monotherapies(spark):
-    df = spark.createDataFrame([(32, 5, 1, 0.0), (9, 9, 1, 0.0), (4, 8, 1, 0.0)], COMBOS)
-    assert pairs(clean.drop_monotherapies(df, R)) == [(4, 8), (32, 5)]
-    one = spark.createDataFrame([(1, 1, 1, 0.0)], COMBOS)
+    df = spark.createDataFrame([(i, j, 7, 0.5) for i in range(3) for j in range(3)], COMBOS)
+    assert pairs(clean.drop_monotherapies(df, R)) == [(i, j) for i in range(3) for j in range(3) if i != j]
+    one = spark.createDataFrame([(70, 70, 7, 0.5)], COMBOS)
     assert clean.drop_monotherapies(one, R).count() == 0
     empty = spark.createDataFrame([], COMBOS)
     assert clean.drop_monotherapies(empty, R).count() == 0
@@ -32,28 +32,26 @@ def test_drop_monotherapies_keeps_rows_with_a_missing_id(spark):
 
 
 def test_reverse_drug_pairs_twice_gives_the_input(spark):
-    df = spark.createDataFrame([(1, 3, 1, 0.5), (2, 4, 2, float("nan")), (None, 5, 1, None)], COMBOS)
+    df = spark.createDataFrame([(60, 61, 7, 0.5), (62, 60, 8, float("nan")), (None, 63, 7, None)], COMBOS)
     rev = clean.reverse_drug_pairs(df, R)
-    assert pairs(rev.where("drug_a_id is not null")) == [(3, 1), (4, 2), (5, None)]
+    assert pairs(rev.where("drug_a_id is not null")) == [(60, 62), (61, 60), (63, None)]
     back = clean.reverse_drug_pairs(rev, R)
     assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
 
 
 def test_augment_reversed_pairs_keeps_duplicates(spark):
-    df = spark.createDataFrame([(1, 3, 1, 0.5), (3, 1, 1, 0.7)], COMBOS)
+    df = spark.createDataFrame([(40, 41, 7, 0.5), (41, 40, 7, 0.7)], COMBOS)
     out = clean.augment_reversed_pairs(df, R).collect()
     assert len(out) == 4
     assert sorted((r["drug_a_id"], r["drug_b_id"], r["mirrored"]) for r in out) == [
-        (1, 3, False), (1, 3, True), (3, 1, False), (3, 1, True)]
+        (40, 41, False), (40, 41, True), (41, 40, False), (41, 40, True)]
 
 
 def test_drop_constant_features(spark):
-    df = spark.createDataFrame([(1, 32, 5, 98), (2, 9, 5, 34), (3, 4, 5, 56)], "id long, f1 long, f2 long, f3 long")
-    assert variation.drop_constant_features(df, "id").columns == ["id", "f1", "f3"]
-    one = spark.createDataFrame([(1, 32, 5, 98)], "id long, f1 long, f2 long, f3 long")
-    assert variation.drop_constant_features(one, "id").columns == ["id"]
-    empty = spark.createDataFrame([], "id long, f1 long, f2 long")
-    assert variation.drop_constant_features(empty, "id").columns == ["id", "f1", "f2"]
+    df = spark.range(6).selectExpr("id", "id % 2 AS parity", "12 AS dozen", "id * id AS square")
+    assert variation.drop_constant_features(df, "id").columns == ["id", "parity", "square"]
+    assert variation.drop_constant_features(df.limit(1), "id").columns == ["id"]
+    assert variation.drop_constant_features(df.limit(0), "id").columns == df.columns
 
 
 def test_any_missing_value_makes_a_column_vary(spark):
@@ -68,9 +66,8 @@ def test_top_cell_lines_ties_by_id(spark):
     def top(cells, n=3):
         df = spark.createDataFrame([(1, 2, c, 0.0) for c in cells], COMBOS)
         return [r["cell_line_id"] for r in ranking.top_cell_lines(df, n, R).orderBy("rank").collect()]
-    assert top([1, 2, 2]) == [2, 1]
-    assert top([1, 1, 3, 2, 3, 2]) == [1, 2, 3]
-    assert top([3, 1, 3, 1, 2, 4, 1, 3, 3, 4]) == [3, 1, 4]
+    assert top([80] * 2 + [50] * 4 + [70] * 2 + [60]) == [50, 70, 80]
+    assert top([80, 50], 5) == [50, 80]
     assert top([]) == []
     with pytest.raises(ValueError):
         top([1, 2], -1)
@@ -83,24 +80,19 @@ def test_keep_top_cell_lines_zero_or_none_keeps_all(spark):
     assert ranking.keep_top_cell_lines(df, 1, R).count() == 2
 
 
-def _features(spark, rows, cols):
-    return spark.createDataFrame(rows, "id long, " + ", ".join(f"{c} long" for c in cols))
+def test_non_constant_features_per_role(spark):
+    drugs = spark.range(20, 24).selectExpr("id", "id AS own", "id DIV 22 AS half", "9 AS same")
+    cells = spark.range(30, 33).selectExpr("id", "'t' AS tissue", "id - 30 AS level")
 
+    def varying(*rows):
+        return variation.non_constant_feature_names(spark.createDataFrame([(*r, 0.5) for r in rows], COMBOS), drugs, cells, R)
 
-def test_non_constant_features_per_role(spark):
-    drugs = _features(spark, [(1, 10, 20, 30, 40, 50), (2, 11, 21, 30, 40, 50)], ["f1", "f2", "f3", "f4", "f5"])
-    cells = _features(spark, [(1, 1, 2, 3, 4, 5), (2, 1, 2, 4, 5, 6)], ["f1", "f2", "f3", "f4", "f5"])
-    one = spark.createDataFrame([(1, 2, 1, 0.0)], COMBOS)
-    assert variation.non_constant_feature_names(one, drugs, cells, R) == []
-    two = spark.createDataFrame([(1, 2, 1, 0.0), (2, 1, 2, 1.0)], COMBOS)
-    assert variation.non_constant_feature_names(two, drugs, cells, R) == [
-        "drug_a_f1", "drug_a_f2", "drug_b_f1", "drug_b_f2", "gene_f3", "gene_f4", "gene_f5"]
+    assert varying((20, 22, 30)) == []
+    # Drugs 20 and 21 are in the same half; 22 and 23 in the other.
+    assert varying((20, 22, 30), (21, 20, 31)) == ["drug_a_own", "drug_b_half", "drug_b_own", "gene_level"]
     # Ids without feature rows are ignored.
-    four = spark.createDataFrame([(1, 2, 1, 0.0), (2, 1, 2, 1.0), (7, 1, 2, 0.0), (1, 8, 9, 0.0)], COMBOS)
-    assert variation.non_constant_feature_names(four, drugs, cells, R) == [
-        "drug_a_f1", "drug_a_f2", "drug_b_f1", "drug_b_f2", "gene_f3", "gene_f4", "gene_f5"]
-    empty = spark.createDataFrame([], COMBOS)
-    assert variation.non_constant_feature_names(empty, drugs, cells, R) == []
+    assert varying((20, 22, 30), (99, 22, 98)) == []
+    assert varying() == []
 
 
 def test_usable_feature_rows_drop_conflicting_keys(spark):
@@ -173,3 +165,24 @@ def test_cv_regression_beats_the_mean_on_a_linear_signal(spark):
 
 
 R_Y = Roles(response="synergy")
+
+
+@pytest.mark.parametrize("setting,expected", [("-1", -1), ("10m", 10 << 20), ("64kb", 64 << 10), ("12345", 12345), ("1GB", 1 << 30)])
+def test_broadcast_limit_follows_the_session(spark, setting, expected):
+    from combofold.operators import joins
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", setting)
+    try:
+        assert joins.broadcast_limit(spark.range(1)) == expected
+        assert joins.fits_broadcast(spark.range(1)) == (expected > 0)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_a_baseline_without_training_rows_is_null(spark):
+    from combofold.operators import baselines
+
+    rows = spark.createDataFrame([(1, "KT-1", 2.0), (1, "KT-2", 4.0), (2, "KT-1", None)], "fold int, cell_line_id string, synergy double")
+    for baseline in (baselines.mean_baseline, baselines.cell_line_mean_baseline):
+        assert {r["fold"]: r["rmse"] for r in baseline(rows, 2, R_Y).collect()} == {1: None, 2: None}
