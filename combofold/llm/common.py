@@ -39,8 +39,9 @@ def map_texts(df: DataFrame, text_col: str, added: dict[str, str],
 
     ``make`` runs once per task and returns the function from a list of UTF-8
     texts (None for null), followed by the values of the columns ``inputs``, to
-    the values of the columns ``added`` (name to Spark type). A column of the same name is replaced, ``text_col`` included;
-    every other column passes through untouched.
+    the values of the columns ``added`` (name to Spark type). A column of the
+    same name is replaced, ``text_col`` included; every other column passes
+    through untouched.
     """
     new = {name.lower() for name in added}
     kept = [f for f in df.schema.fields if f.name.lower() not in new]

@@ -62,12 +62,13 @@ class LanguageModel:
             totals: dict[str, np.ndarray] = {}
             for batch in batches:
                 for part, texts in text_slices(batch, 1):
-                    langs = np.array(part.column(0).to_pylist())
-                    counts = trigram_counts(texts)
-                    for lang in set(langs):
-                        totals[lang] = totals.get(lang, 0) + counts[langs == lang].sum(axis=0)
+                    of_lang: dict[str, list[bytes]] = {}
+                    for lang, text in zip(part.column(0).to_pylist(), texts):
+                        of_lang.setdefault(lang, []).append(text)
+                    for lang, some in of_lang.items():
+                        totals[lang] = totals.get(lang, 0) + trigram_counts([b"  ".join(some)])[0]
             if totals:
-                yield pa.RecordBatch.from_arrays([pa.array([str(x) for x in totals]), pa.array([x.tolist() for x in totals.values()])],
+                yield pa.RecordBatch.from_arrays([pa.array(list(totals)), pa.array([x.tolist() for x in totals.values()])],
                                                  names=["lang", "counts"])
 
         labelled = docs.select(lang_col, text_col).where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())

@@ -11,14 +11,14 @@ Three tables make up the state, a ``LineIndex``:
 
 To clean documents, their lines are first held against the filters, which turns
 away nearly all lines that are not repeated before anything is shuffled; the
-exact counts decide on the rest.
+exact counts decide on the rest. Filters too large to send to every executor are
+left out of that step, and the exact counts decide on all lines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +30,9 @@ from combofold.llm.common import map_texts
 from combofold.llm.cuckoo import CuckooFilter
 from combofold.session import reliable_checkpoint
 
-# Repeated keys per shard when an index is made.
+# Repeated keys per shard when an index is made; at twice as many it is sharded anew.
 SHARD_KEYS = 50_000
-# Filters sent to the executors at once; more shards are handled in turns.
+# Size up to which the filters are sent to the executors.
 FILTER_BYTES = 32 << 20
 
 MIN_CHARS = 20
@@ -75,8 +75,11 @@ class LineIndex:
         """An index of ``docs``. Rows with a null id hold no reference; rows that share an id count as one document."""
         references = reliable_checkpoint(_references(docs, id_col, text_col, min_chars))
         counts = reliable_checkpoint(_counts(references))
-        shards = counts.where(F.col("docs") >= min_docs).count() // SHARD_KEYS + 1
-        empty = docs.sparkSession.createDataFrame([], "shard int, tags binary")
+        return cls._sharded(references, counts, _shards(counts, min_docs), min_chars, min_docs)
+
+    @classmethod
+    def _sharded(cls, references: DataFrame, counts: DataFrame, shards: int, min_chars: int, min_docs: int) -> LineIndex:
+        empty = counts.sparkSession.createDataFrame([], "shard int, tags binary")
         filters = _moved(counts.where(F.lit(False)), counts, empty, shards, min_docs)
         return cls(references, counts, reliable_checkpoint(filters), shards, min_chars, min_docs)
 
@@ -98,6 +101,8 @@ class LineIndex:
         before = self.counts.join(keys, ["high", "low"], "left_semi")
         after = _counts(references.join(keys, ["high", "low"], "left_semi"))
         counts = reliable_checkpoint(self.counts.join(keys, ["high", "low"], "left_anti").unionByName(after))
+        if (shards := _shards(counts, self.min_docs)) > 2 * self.shards:
+            return self._sharded(references, counts, shards, self.min_chars, self.min_docs)
         filters = _moved(before, counts, self.filters, self.shards, self.min_docs, keys)
         return replace(self, references=references, counts=counts, filters=reliable_checkpoint(filters))
 
@@ -117,6 +122,10 @@ def _references(docs: DataFrame, id_col: str, text_col: str, min_chars: int) ->
             .select(F.col("key.highs").alias("high"), F.col("key.lows").alias("low"), "doc"))
 
 
+def _shards(counts: DataFrame, min_docs: int) -> int:
+    return counts.where(F.col("docs") >= min_docs).count() // SHARD_KEYS + 1
+
+
 def _counts(references: DataFrame) -> DataFrame:
     return (references.distinct().groupBy("high", "low")
             .agg(F.count("*").alias("docs"), F.max("doc").alias("largest")))
@@ -148,22 +157,12 @@ def _new_filter(keys: pa.Table, old: pa.Table) -> pa.Table:
 
 def _maybe_repeated(index: LineIndex) -> DataFrame:
     """References whose key passes the filter of its shard."""
-    sizes = index.filters.select("shard", F.length("tags").alias("size")).orderBy("shard").collect()
-    turns, room = [[]], FILTER_BYTES
-    for row in sizes:
-        if row.size > room and turns[-1]:
-            turns.append([])
-            room = FILTER_BYTES
-        turns[-1].append(row.shard)
-        room -= row.size
-    passed = []
-    for turn in turns:
-        tags = {r.shard: bytes(r.tags) for r in index.filters.where(F.col("shard").isin(turn)).collect()}
-        shared = index.references.sparkSession.sparkContext.broadcast(tags)
-        shard = F.pmod("low", F.lit(index.shards))
-        rows = index.references.where(shard.isin(turn)) if len(turns) > 1 else index.references
-        passed.append(rows.mapInArrow(_probe(shared, index.shards), rows.schema))
-    return reduce(DataFrame.unionByName, passed)
+    size = index.filters.agg(F.sum(F.length("tags"))).first()[0] or 0
+    if size > FILTER_BYTES:
+        return index.references
+    tags = {r.shard: bytes(r.tags) for r in index.filters.collect()}
+    shared = index.references.sparkSession.sparkContext.broadcast(tags)
+    return index.references.mapInArrow(_probe(shared, index.shards), index.references.schema)
 
 
 def _probe(shared, shards: int):
