@@ -3,8 +3,7 @@
 Random folds (``seeded_positions``, ``random_kfold``)
 -----------------------------------------------------
 Rows get a seeded random order that depends only on the seed and the row
-contents, never on partitioning or input order; folds are consecutive blocks of
-that order, the first ``n mod k`` one row larger.
+contents, never on partitioning or input order.
 
 1. Identical rows (copies) must still get distinct positions. They are counted
    per distinct row with a hash aggregate (a heavily copied row collapses in
@@ -18,6 +17,11 @@ that order, the first ``n mod k`` one row larger.
    into start offsets, and a window partitioned by bucket numbers rows inside
    each bucket. No window ever runs over all rows in one task.
 
+Folds need no order of all rows. Rows are counted per range of their hash, and
+ranges that fit into a fold go there whole, without a shuffle (see
+``whole_ranges``). Only the few rows of the other ranges are ranked as above and
+fill the folds up to their exact sizes.
+
 Group folds (``group_kfold``)
 -----------------------------
 Each group (e.g. an unordered drug pair, or a cell line) stays in one fold.
@@ -35,7 +39,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,6 +48,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 from combofold.config import FOLD
 from combofold.functions.expressions import quote, row_hash, top_bits
 from combofold.operators.joins import maybe_broadcast
+from combofold.session import hold
 
 COPY = "__copy"
 KEY = "__key"
@@ -56,6 +61,8 @@ ROWS_PER_BUCKET = 1_000_000
 # and at most 2**MAX_BUCKET_BITS, which bounds the offset table.
 MIN_BUCKET_BITS = 6
 MAX_BUCKET_BITS = 20
+# Random folds are put together from 2**FOLD_BITS hash ranges.
+FOLD_BITS = 12
 # Rows with more copies than this are regenerated in chunks of this size.
 COPY_CHUNK = 100_000
 
@@ -120,22 +127,17 @@ class Ranked:
     n: int
 
 
-def seeded_rank(df: DataFrame, seed: int, columns: Sequence[str] | None = None,
-                cached: list[DataFrame] | None = None) -> Ranked:
+def seeded_rank(df: DataFrame, seed: int, columns: Sequence[str] | None = None) -> Ranked:
     """A seeded random order of all rows as a 0-based rank ``__rank`` (exactly 0..n-1).
 
     The rank depends only on the seed and the row values: the same rows give
     the same ranks however they are partitioned or ordered. The keyed rows are
-    cached between counting and ranking; pass ``cached`` to collect the frames
-    to release once the result has been materialised.
+    cached between counting and ranking.
     """
     spark = df.sparkSession
     columns = list(columns or df.columns)
     numbered = number_copies(df.select(*[_c(c) for c in columns]), columns)
-    keyed = numbered.withColumn(KEY, row_hash(seed, [_c(c) for c in columns] + [F.col(COPY)]))
-    keyed = keyed.persist()
-    if cached is not None:
-        cached.append(keyed)
+    keyed = hold(numbered.withColumn(KEY, row_hash(seed, [_c(c) for c in columns] + [F.col(COPY)])))
     n = keyed.count()
     bits = _bucket_bits(n)
     bucketed = keyed.withColumn(BUCKET, top_bits(F.col(KEY), bits))
@@ -149,30 +151,53 @@ def seeded_rank(df: DataFrame, seed: int, columns: Sequence[str] | None = None,
     return Ranked(ranked.drop("__offset", BUCKET), n)
 
 
-def fold_of_rank(rank: Column, n: int, k: int) -> Column:
-    """Fold 1..k of a 0-based rank: k consecutive blocks, the first n mod k one larger."""
-    q, m = divmod(n, k)
-    big = m * (q + 1)
-    return F.when(rank < big, F.floor(rank / (q + 1)) + 1).otherwise(
-        F.floor((rank - big) / q) + 1 + m).cast("int")
-
-
 def seeded_positions(df: DataFrame, seed: int) -> DataFrame:
     """Every row once per copy with ``position`` 1..n in a seeded random order."""
     ranked = seeded_rank(df, seed)
     return ranked.df.select(*[_c(c) for c in df.columns], (F.col(RANK) + 1).alias("position"))
 
 
-def random_kfold(df: DataFrame, k: int, seed: int, cached: list[DataFrame] | None = None) -> DataFrame:
+def random_kfold(df: DataFrame, k: int, seed: int) -> DataFrame:
     """Every row with ``fold`` in 1..k: exact, balanced, seeded folds.
 
     Folds 1..(n mod k) hold ceil(n/k) rows and the rest floor(n/k). The folds
     depend only on the seed and the rows. ``k < 2`` or ``k > n`` is an error.
     """
-    ranked = seeded_rank(df, seed, cached=cached)
-    check_folds(k, ranked.n, "rows")
-    return ranked.df.select(*[_c(c) for c in df.columns],
-                            fold_of_rank(F.col(RANK), ranked.n, k).alias(FOLD))
+    bucket = top_bits(row_hash(seed, [_c(c) for c in df.columns]), FOLD_BITS)
+    rows = df.withColumn(BUCKET, bucket + (1 << FOLD_BITS - 1))
+    counts = {r[BUCKET]: r["n"] for r in rows.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("n")).collect()}
+    n = sum(counts.values())
+    check_folds(k, n, "rows")
+    whole, left = whole_ranges(counts, k)
+    placed = rows.withColumn(FOLD, F.expr(f"array({','.join(map(str, whole))})[int({BUCKET})]")).drop(BUCKET)
+    rest = seeded_rank(placed.where(F.col(FOLD) == 0).drop(FOLD), seed)
+    ends = F.array(*[F.lit(end).cast("long") for end in accumulate(left)])
+    fold = F.size(F.filter(ends, lambda end: end <= F.col(RANK))) + 1
+    return placed.where(F.col(FOLD) > 0).unionByName(
+        rest.df.select(*[_c(c) for c in df.columns], fold.alias(FOLD)))
+
+
+def whole_ranges(counts: dict[int, int], k: int) -> tuple[list[int], list[int]]:
+    """Deal whole hash ranges to folds, from the rows per range.
+
+    Returns the fold of each range, 0 if its rows must be dealt one by one, and
+    how many of those rows each fold still takes. Such ranges are the ones at
+    the edge of a fold and those with more than a tenth of a fold's rows, so
+    that the copies of a hot row are spread over all folds.
+    """
+    q, m = divmod(sum(counts.values()), k)
+    left = [q + (fold < m) for fold in range(k)]
+    small = {bucket: rows for bucket, rows in sorted(counts.items()) if rows * 10 <= q}
+    share = sum(small.values()) // k
+    whole, fold, room = [0] * (1 << FOLD_BITS), 0, share
+    for bucket, rows in small.items():
+        if rows > room:
+            fold, room = fold + 1, share
+        elif fold < k:
+            whole[bucket] = fold + 1
+            left[fold] -= rows
+            room -= rows
+    return whole, left
 
 
 # Greedy group folds ---------------------------------------------------------
@@ -269,14 +294,11 @@ def group_sizes(df: DataFrame, group: Sequence[Column]) -> tuple[DataFrame, list
     return sizes, names
 
 
-def assign_group_folds(df: DataFrame, k: int, group: Sequence[Column],
-                       cached: list[DataFrame] | None = None) -> GroupFolds:
+def assign_group_folds(df: DataFrame, k: int, group: Sequence[Column]) -> GroupFolds:
     """The fold of every group under greedy balancing of rows (see module notes)."""
     spark = df.sparkSession
     sizes, names = group_sizes(df, group)
-    sizes = sizes.persist()
-    if cached is not None:
-        cached.append(sizes)
+    sizes = hold(sizes)
     histogram = [(r[SIZE], r["n"]) for r in
                  sizes.groupBy(SIZE).agg(F.count(F.lit(1)).alias("n")).collect()]
     n_groups = sum(c for _, c in histogram)
@@ -329,8 +351,7 @@ def _bucket_bits_groups(count: int) -> int:
     return min(MAX_BUCKET_BITS, math.ceil(math.log2(count / GROUPS_PER_BUCKET)))
 
 
-def group_kfold(df: DataFrame, k: int, group: Sequence[Column],
-                cached: list[DataFrame] | None = None) -> DataFrame:
+def group_kfold(df: DataFrame, k: int, group: Sequence[Column]) -> DataFrame:
     """Every row with ``fold`` in 1..k; each group lies in one fold, rows balanced.
 
     ``group`` are column expressions; NULL is a group value of its own. The
@@ -338,7 +359,7 @@ def group_kfold(df: DataFrame, k: int, group: Sequence[Column],
     broadcast when its measured size fits, otherwise shuffle-joined, where
     adaptive execution splits a hot group.
     """
-    assigned = assign_group_folds(df, k, group, cached)
+    assigned = assign_group_folds(df, k, group)
     names = assigned.group_columns
     tagged = df.select("*", *[g.alias(n) for g, n in zip(group, names)])
     folds = maybe_broadcast(assigned.folds.select(*[F.col(n).alias(n + "_r") for n in names], FOLD))

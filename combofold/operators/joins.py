@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from combofold.functions.expressions import quote
+from combofold.session import hold
 
 # Bytes assumed per row besides its text columns (row header and fixed-width values).
 ROW_OVERHEAD = 32
@@ -46,7 +47,7 @@ def fits_broadcast(df: DataFrame) -> bool:
     instead of computing the table a second time. A table that does not fit is
     released again and left to a shuffle join.
     """
-    df.persist()
+    hold(df)
     fits = estimated_bytes(df) <= broadcast_limit(df)
     if not fits:
         df.unpersist()

@@ -34,6 +34,7 @@ from combofold.config import CELL_LINE_PREFIX, DRUG_A_PREFIX, DRUG_B_PREFIX, Rol
 from combofold.functions.expressions import quote
 from combofold.operators.ids import distinct_role_ids
 from combofold.operators.joins import fits_broadcast
+from combofold.session import hold
 
 IDX = "__i"
 VAL = "__v"
@@ -162,7 +163,7 @@ def role_feature_rows(rows: DataFrame, drug_features: DataFrame, cell_line_featu
         cell_ids, F.col(quote(roles.cell_line_key)).cast("string") == F.col("__id")).drop("__id")
     # Each data type of a table is scanned by its own exploded aggregate; keep
     # the (entity-sized) joined rows cached for those scans.
-    return drugs.persist(), cells.persist()
+    return hold(drugs), hold(cells)
 
 
 def non_constant_features(rows: DataFrame, drug_features: DataFrame, cell_line_features: DataFrame,

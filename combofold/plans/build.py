@@ -38,7 +38,7 @@ from combofold.operators import features as feature_ops
 from combofold.operators import folds as fold_ops
 from combofold.operators import ranking, variation
 from combofold.operators.joins import fits_broadcast
-from combofold.session import reliable_checkpoint
+from combofold.session import hold, releasing_caches, reliable_checkpoint
 from combofold.sources import sinks
 from combofold.sources.tables import Inputs
 
@@ -90,32 +90,39 @@ def usable_experiments(inputs: Inputs, roles: Roles) -> tuple[DataFrame, DataFra
     The usable feature rows are cached: key checks, feature pruning and the
     lookups all read them, and they are dimension-sized.
     """
-    drugs = clean_ops.usable_feature_rows(inputs.drug_features, roles.drug_key).persist()
-    cells = clean_ops.usable_feature_rows(inputs.cell_line_features, roles.cell_line_key).persist()
+    drugs = hold(clean_ops.usable_feature_rows(inputs.drug_features, roles.drug_key))
+    cells = hold(clean_ops.usable_feature_rows(inputs.cell_line_features, roles.cell_line_key))
     rows = clean_ops.filter_known_entities(
         clean_ops.drop_monotherapies(inputs.combinations, roles),
         drugs.select(_c(roles.drug_key)), cells.select(_c(roles.cell_line_key)), roles)
     return rows, drugs, cells
 
 
-def assign_folds(rows: DataFrame, options: BuildOptions, seed: int, roles: Roles,
-                 cached: list[DataFrame] | None = None) -> DataFrame:
+def assign_folds(rows: DataFrame, options: BuildOptions, seed: int, roles: Roles) -> DataFrame:
     """Rows with ``fold`` in 1..k, by the split the options name."""
     k = options.n_splits
     if options.custom_split is not None:
         return fold_ops.custom_kfold(rows, options.custom_split)
     if options.split == "random":
-        return fold_ops.random_kfold(rows, k, seed, cached)
+        return fold_ops.random_kfold(rows, k, seed)
     if options.split == "drug_pairs":
         a, b = _c(roles.drug_a), _c(roles.drug_b)
-        return fold_ops.group_kfold(rows, k, [pair_lo(a, b), pair_hi(a, b)], cached)
+        return fold_ops.group_kfold(rows, k, [pair_lo(a, b), pair_hi(a, b)])
     if options.split == "groups":
         if not options.group_by:
             raise ValueError("a group split needs group_by columns")
-        return fold_ops.group_kfold(rows, k, [_c(g) for g in options.group_by], cached)
+        return fold_ops.group_kfold(rows, k, [_c(g) for g in options.group_by])
     raise ValueError(f"unknown split {options.split!r}")
 
 
+def fold_rows(rows: DataFrame, options: BuildOptions, seed: int, roles: Roles) -> DataFrame:
+    """Rows with ``fold`` and ``mirrored``: those given and, if wanted, their mirror images."""
+    folded = assign_folds(rows, options, seed, roles)
+    if options.reverse_drug_pairs:
+        return clean_ops.augment_reversed_pairs(folded, roles)
+    return folded.withColumn(MIRRORED, F.lit(False))
+
+
 def report_conflicts(inputs: Inputs, roles: Roles) -> DataFrame:
     """Every repeated or conflicting feature key, after logging how many there are."""
     keys = clean_ops.feature_key_conflicts(
@@ -130,7 +137,12 @@ def report_conflicts(inputs: Inputs, roles: Roles) -> DataFrame:
 
 def build_datasets(spark: SparkSession, inputs: Inputs, output_dir: str,
                    options: BuildOptions = BuildOptions(), roles: Roles = Roles()) -> BuildResult:
-    """Run the whole build and write the folds below ``output_dir``."""
+    """Run the whole build and write the folds below ``output_dir``. No table stays cached."""
+    with releasing_caches():
+        return _build(spark, inputs, output_dir, options, roles)
+
+
+def _build(spark: SparkSession, inputs: Inputs, output_dir: str, options: BuildOptions, roles: Roles) -> BuildResult:
     if options.layout not in ("partitioned", "flat"):
         raise ValueError(f"unknown layout {options.layout!r}")
     if options.max_cell_lines is not None and options.max_cell_lines < 0:
@@ -154,25 +166,18 @@ def build_datasets(spark: SparkSession, inputs: Inputs, output_dir: str,
     for helper in (FOLD, MIRRORED, ROW_ID, ORDER):
         if helper in combo_cols:
             raise ValueError(f"the experiment table must not have a column named {helper!r}")
-    cached: list[DataFrame] = []
-    folded = assign_folds(rows, options, seed, roles, cached)
-    if options.reverse_drug_pairs:
-        folded = clean_ops.augment_reversed_pairs(folded, roles)
-    else:
-        folded = folded.withColumn(MIRRORED, F.lit(False))
+    folded = fold_rows(rows, options, seed, roles)
     order = row_hash(seed + 1, [_c(c) for c in combo_cols] + [F.col(MIRRORED)])
     narrow = reliable_checkpoint(folded.withColumn(ORDER, order))
-    for frame in cached:
-        frame.unpersist()
     narrow = narrow.withColumn(ROW_ID, F.monotonically_increasing_id())
-    fold_rows = {r[FOLD]: r["n"] for r in
-                 narrow.groupBy(FOLD).agg(F.count(F.lit(1)).alias("n")).collect()}
-    outside = [f for f in fold_rows if f is None or not 1 <= f <= options.n_splits]
+    sizes = {r[FOLD]: r["n"] for r in
+             narrow.groupBy(FOLD).agg(F.count(F.lit(1)).alias("n")).collect()}
+    outside = [f for f in sizes if f is None or not 1 <= f <= options.n_splits]
     if outside:
         raise ValueError(f"folds must lie in 1..{options.n_splits}, found {sorted(map(str, outside))}")
     # The narrow table is small and may sit in few partitions; the feature rows
     # are wide. Spread the rows so each task writes about WRITE_BYTES of features.
-    parts = write_partitions(spark, sum(fold_rows.values()), len(names))
+    parts = write_partitions(spark, sum(sizes.values()), len(names))
     if narrow.rdd.getNumPartitions() < parts:
         narrow = narrow.repartition(parts)
 
@@ -198,7 +203,7 @@ def build_datasets(spark: SparkSession, inputs: Inputs, output_dir: str,
             *[quote(c) for c in [ROW_ID] + feature_cols + [FOLD]])
         sinks.write_table(feat_out, f"{output_dir}/features", options.output_format, "overwrite", [FOLD])
     else:
-        folds = sorted(fold_rows)
+        folds = sorted(sizes)
         by = [F.col(ORDER), F.col(ROW_ID)]
         meta_out = narrow.select(*[_c(c) for c in meta_cols], F.col(FOLD), F.col(ORDER), F.col(ROW_ID))
         files += sinks.write_flat(meta_out, output_dir, "meta", by, folds, drop=[ORDER, ROW_ID])
@@ -213,5 +218,5 @@ def build_datasets(spark: SparkSession, inputs: Inputs, output_dir: str,
     feature_fields = {f.name: f for f in features.schema.fields}
     feature_schema = StructType([StructField(ROW_ID, LongType(), False)]
                                 + [feature_fields[c] for c in feature_cols])
-    return BuildResult(output_dir, options, names, fold_rows, conflicts, meta_schema,
+    return BuildResult(output_dir, options, names, sizes, conflicts, meta_schema,
                        feature_schema, files)

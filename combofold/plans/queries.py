@@ -331,11 +331,15 @@ def custom_split_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
                                     custom_split=experiment_id_split))
 
 
+def _example_drug_pair_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the drug-pair example run with their folds, without writing any."""
+    rows = ranking.keep_top_cell_lines(usable_rows(spark, data_dir), EXAMPLE_TOP_CELL_LINES, ROLES)
+    return id_ops.with_pair(build.fold_rows(rows, EXAMPLE_DRUG_PAIRS, EXAMPLE_SEED, ROLES), ROLES)
+
+
 def fold_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fold of the drug-pair example run: rows before and after mirroring, and pairs."""
-    meta = example_drug_pairs_top3_mirrored(spark, data_dir)
-    keyed = id_ops.with_pair(meta, ROLES)
-    per_pair = keyed.groupBy(FOLD, id_ops.PAIR_LO, id_ops.PAIR_HI).agg(
+    per_pair = _example_drug_pair_rows(spark, data_dir).groupBy(FOLD, id_ops.PAIR_LO, id_ops.PAIR_HI).agg(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(~F.col(MIRRORED), 1)).alias("original"))
     return per_pair.groupBy(FOLD).agg(F.sum("original").alias("original_rows"),
                                       F.sum("rows").alias("rows"),
@@ -344,8 +348,7 @@ def fold_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drug_pair_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unordered pairs found in two or more folds of the drug-pair example run (none expected)."""
-    meta = example_drug_pairs_top3_mirrored(spark, data_dir)
-    per_fold = id_ops.with_pair(meta, ROLES).select(id_ops.PAIR_LO, id_ops.PAIR_HI, FOLD).distinct()
+    per_fold = _example_drug_pair_rows(spark, data_dir).select(id_ops.PAIR_LO, id_ops.PAIR_HI, FOLD).distinct()
     spread = per_fold.groupBy(id_ops.PAIR_LO, id_ops.PAIR_HI).agg(
         F.count(F.lit(1)).cast("int").alias("folds"))
     return spread.where(F.col("folds") >= 2)

@@ -10,18 +10,23 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
 # Settings the library relies on: adaptive execution (coalescing, skew-join
-# splitting, runtime broadcast), UTC timestamps and no console progress bars.
+# splitting, runtime broadcast), UTC timestamps, removal of checkpoints that no
+# table uses any more, and no console progress bars.
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -75,6 +80,30 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark)}/combofold/{name}/{uuid.uuid4().hex}"
 
 
+_held: ContextVar[list[DataFrame] | None] = ContextVar("held", default=None)
+
+
+def hold(df: DataFrame) -> DataFrame:
+    """Cache ``df``, until the end of the surrounding ``releasing_caches`` if there is one."""
+    held = _held.get()
+    if held is not None:
+        held.append(df)
+    return df.persist()
+
+
+@contextmanager
+def releasing_caches() -> Iterator[None]:
+    """Release at the end whatever was held inside. Results must be written by then."""
+    held: list[DataFrame] = []
+    token = _held.set(held)
+    try:
+        yield
+    finally:
+        _held.reset(token)
+        for df in held:
+            df.unpersist()
+
+
 def reliable_checkpoint(df):
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 

@@ -50,12 +50,24 @@ def test_greedy_plan_segments_replay_the_loop():
         assert got == expected
 
 
-def test_fold_of_rank_gives_exact_block_sizes(spark):
-    for n, k in [(10, 10), (47, 10), (40, 10), (35, 5), (7, 3)]:
-        df = spark.range(n).select(folds.fold_of_rank(F.col("id"), n, k).alias("fold"))
-        sizes = Counter(r["fold"] for r in df.collect())
-        q, m = divmod(n, k)
-        assert sizes == Counter({f: q + 1 if f <= m else q for f in range(1, k + 1)})
+@pytest.mark.parametrize("n, k", [(10, 10), (47, 10), (40, 10), (35, 5), (7, 3), (5000, 4)])
+def test_random_folds_have_exact_sizes(spark, n, k):
+    sizes = Counter(r["fold"] for r in folds.random_kfold(spark.range(n), k, 3).collect())
+    q, m = divmod(n, k)
+    assert sizes == Counter({f: q + 1 if f <= m else q for f in range(1, k + 1)})
+
+
+def test_random_folds_rank_few_rows_and_spread_hot_copies(spark, monkeypatch):
+    ranked = []
+    rank = folds.seeded_rank
+    monkeypatch.setattr(folds, "seeded_rank", lambda *args: ranked.append(rank(*args)) or ranked[-1])
+    folds.random_kfold(spark.range(100_000), 10, 3)
+    assert ranked[0].n < 1_000
+    hot = spark.range(100_000).select(F.when(F.col("id") < 30_000, -1).otherwise(F.col("id")).alias("id"))
+    sizes = folds.random_kfold(hot, 10, 3).groupBy("fold").agg(
+        F.count("*").alias("n"), F.count(F.when(F.col("id") == -1, 1)).alias("hot")).collect()
+    assert [r["n"] for r in sizes] == [10_000] * 10
+    assert all(2_800 < r["hot"] < 3_100 for r in sizes)
 
 
 def _rows(spark):
