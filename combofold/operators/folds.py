@@ -170,7 +170,7 @@ def random_kfold(df: DataFrame, k: int, seed: int) -> DataFrame:
     check_folds(k, n, "rows")
     whole, left = whole_ranges(counts, k)
     placed = rows.withColumn(FOLD, F.expr(f"array({','.join(map(str, whole))})[int({BUCKET})]")).drop(BUCKET)
-    rest = seeded_rank(placed.where(F.col(FOLD) == 0).drop(FOLD), seed)
+    rest = seeded_rank(hold(placed.where(F.col(FOLD) == 0).drop(FOLD)), seed)
     ends = F.array(*[F.lit(end).cast("long") for end in accumulate(left)])
     fold = F.size(F.filter(ends, lambda end: end <= F.col(RANK))) + 1
     return placed.where(F.col(FOLD) > 0).unionByName(
