@@ -1,9 +1,7 @@
 """Column expressions shared by the operators."""
 
 from combofold.functions.expressions import (
-    is_missing,
     is_monotherapy,
-    nan_to_null,
     pair_hi,
     pair_lo,
     quote,
@@ -12,9 +10,7 @@ from combofold.functions.expressions import (
 )
 
 __all__ = [
-    "is_missing",
     "is_monotherapy",
-    "nan_to_null",
     "pair_hi",
     "pair_lo",
     "quote",

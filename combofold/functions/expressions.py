@@ -1,4 +1,4 @@
-"""Column expressions: id comparisons, missing values, pair keys and hashes.
+"""Column expressions: id comparisons, pair keys and hashes.
 
 All of them are built-in Spark expressions, so they stay inside whole-stage
 code generation.
@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType
 
 
 def quote(name: str) -> str:
@@ -39,24 +38,6 @@ def pair_hi(a: Column, b: Column) -> Column:
     return F.greatest(a, b)
 
 
-def is_floating(dtype: DataType) -> bool:
-    return isinstance(dtype, (DoubleType, FloatType))
-
-
-def is_missing(c: Column, dtype: DataType) -> Column:
-    """NULL, or NaN for floating-point columns."""
-    if is_floating(dtype):
-        return c.isNull() | F.isnan(c)
-    return c.isNull()
-
-
-def nan_to_null(c: Column, dtype: DataType) -> Column:
-    """Map NaN to NULL in floating-point columns; other types pass through."""
-    if is_floating(dtype):
-        return F.when(~F.isnan(c), c)
-    return c
-
-
 def row_hash(seed: int, cols: list[Column]) -> Column:
     """A 64-bit hash of the seed and the given columns.
 

@@ -259,17 +259,6 @@ def greedy_plan(histogram: Sequence[tuple[int, int]], k: int) -> GreedyPlan:
     return GreedyPlan(segments, loads, groups)
 
 
-def greedy_loop(sizes: Sequence[int], k: int) -> list[int]:
-    """Plain greedy balancing, one group at a time (for testing ``greedy_plan``)."""
-    loads = [0] * k
-    out = []
-    for s in sorted(sizes, reverse=True):
-        f = min(range(k), key=lambda i: (loads[i], i))
-        loads[f] += s
-        out.append(f)
-    return out
-
-
 GROUP = "__g"
 SIZE = "__size"
 SUB = "__sub"

@@ -7,36 +7,26 @@ shuffle. Top-N is a bounded sort of the (small) count table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from combofold.config import Roles
 from combofold.functions.expressions import quote
+from combofold.operators.joins import maybe_broadcast
+from combofold.session import reliable_checkpoint
 
-# Largest N whose key list is broadcast as is; a larger list is shuffle-joined.
-MAX_BROADCAST_TOP_N = 100_000
-# Tables up to this many rows are ranked by one window in one task; larger ones
-# are range-partitioned and ranked per range.
-MAX_SINGLE_TASK_RANK = 1_000_000
+# Rows that one task numbers when a table is ranked.
 ROWS_PER_RANGE = 1_000_000
 
 
 def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
     """``df`` with ``name`` = 1..n in ``order`` (which must be a total order).
 
-    A small table (measured with one count) is ranked by a single window. A
-    large one is range-partitioned on ``order`` and checkpointed, so the
-    ranges are fixed; the per-range counts become offsets on the driver, and
-    each range is numbered by a window partitioned by range.
+    The table is range-partitioned on ``order`` and checkpointed, so the ranges
+    are fixed; the per-range counts become offsets on the driver, and each
+    range is numbered by a window partitioned by range.
     """
-    from pyspark.sql import Window
-
-    from combofold.session import reliable_checkpoint
-
-    n = df.count()
-    if n <= MAX_SINGLE_TASK_RANK:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
-    parts = -(-n // ROWS_PER_RANGE)
+    parts = df.count() // ROWS_PER_RANGE + 1
     ranged = reliable_checkpoint(df.repartitionByRange(parts, *order)
                                  .withColumn("__range", F.spark_partition_id()))
     counts = sorted((r["__range"], r["n"]) for r in
@@ -46,7 +36,7 @@ def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
         offsets.append((p, total))
         total += c
     table = df.sparkSession.createDataFrame(offsets, "__range int, __offset long")
-    numbered = ranged.join(F.broadcast(table), "__range").withColumn(
+    numbered = ranged.join(maybe_broadcast(table), "__range").withColumn(
         name, F.col("__offset") + F.row_number().over(Window.partitionBy("__range").orderBy(*order)))
     return numbered.drop("__range", "__offset")
 
@@ -77,8 +67,6 @@ def top_cell_lines(df: DataFrame, n: int, roles: Roles = Roles()) -> DataFrame:
 
 
 def _rank_window(roles: Roles):
-    from pyspark.sql import Window
-
     # The input is at most n rows (after the limit), so one window partition is fine.
     return Window.orderBy(F.col("rows").desc(), F.col(quote(roles.cell_line)).asc())
 
@@ -88,6 +76,4 @@ def keep_top_cell_lines(df: DataFrame, n: int | None, roles: Roles = Roles()) ->
     if not n:
         return df
     top = top_cell_lines(df, n, roles).select(F.col(quote(roles.cell_line)).alias("__top"))
-    if n <= MAX_BROADCAST_TOP_N:
-        top = F.broadcast(top)
-    return df.join(top, F.col(quote(roles.cell_line)) == F.col("__top"), "left_semi")
+    return df.join(maybe_broadcast(top), F.col(quote(roles.cell_line)) == F.col("__top"), "left_semi")

@@ -2,11 +2,11 @@
 
 Heavy hitters (``heavy_hitters``)
 ---------------------------------
-Each task summarises its rows with a Misra-Gries summary of ``k`` counters:
-exact counts of its rows (vectorised with pandas), reduced to the ``k``
-largest after subtracting the (k+1)-th largest count from every count. A
-task's summary undercounts any key by at most ``n_task / (k + 1)`` and never
-overcounts. Summaries merge by summing, so the merged estimate ``est`` of a key
+Each task summarises its rows with a Misra-Gries summary of ``k`` counters. It
+adds up counts batch by batch and, whenever it holds more than twice ``k``, takes
+the (k+1)-th largest count off all of them, which leaves ``k`` at most. What is
+taken off comes from k + 1 counters at a time, so a summary undercounts any key
+by at most ``n_task / (k + 1)`` and never overcounts. Summaries merge by summing, so the merged estimate ``est`` of a key
 satisfies ``f - n / (k + 1) <= est <= f``. The shuffle carries at most ``k``
 rows per task, however many distinct keys there are, and a key holding a large
 share of the rows is one row per task.
@@ -30,6 +30,14 @@ from combofold.operators.ids import PAIR_HI, PAIR_LO, with_pair
 EST = "est_rows"
 
 
+def _trim(counts: pd.Series, k: int) -> pd.Series:
+    """At most ``k`` counters: the (k+1)-th largest count is taken off all of them."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    return counts[counts > cut] - cut
+
+
 def _summarise(keys: list[str], k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: pd.Series | None = None
@@ -38,16 +46,13 @@ def _summarise(keys: list[str], k: int):
             rows += len(batch)
             part = batch.groupby(keys, dropna=False, sort=False).size()
             counts = part if counts is None else counts.add(part, fill_value=0)
+            if len(counts) > 2 * k:
+                counts = _trim(counts, k)
         total = pd.DataFrame({**{c: [None] for c in keys}, EST: [rows], "__total": [True]})
         if counts is None or counts.empty:
             yield total.astype({EST: "int64"})
             return
-        counts = counts.astype("int64").sort_values(ascending=False)
-        if len(counts) > k:
-            cut = int(counts.iloc[k])
-            counts = counts.iloc[:k] - cut
-            counts = counts[counts > 0]
-        out = counts.rename(EST).reset_index()
+        out = _trim(counts, k).astype("int64").rename(EST).reset_index()
         out["__total"] = False
         yield pd.concat([out, total], ignore_index=True).astype({EST: "int64"})
     return run

@@ -237,10 +237,3 @@ def feature_table_profile(features: DataFrame, key: str, table_name: str) -> Dat
         F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
         F.coalesce(F.col("missing"), F.lit(0)).cast("long").alias("missing"),
         F.coalesce(F.col("distinct_values"), F.lit(0)).cast("long").alias("distinct_values"))
-
-
-def select_varying_features(features: DataFrame, key: str, prefix: str,
-                            varying: list[str]) -> DataFrame:
-    """The key plus the prefixed feature columns named in ``varying``, in table order."""
-    keep = [c for c in features.columns if c != key and prefix + c in set(varying)]
-    return features.selectExpr(quote(key), *[f"{quote(c)} AS {quote(prefix + c)}" for c in keep])

@@ -20,9 +20,20 @@ def plan_folds(sizes: list[int], k: int) -> tuple[list[int], list[int]]:
     return plan.loads, plan.groups
 
 
+def greedy_loop(sizes: list[int], k: int) -> list[int]:
+    """Plain greedy balancing, one group at a time."""
+    loads = [0] * k
+    out = []
+    for s in sorted(sizes, reverse=True):
+        f = min(range(k), key=lambda i: (loads[i], i))
+        loads[f] += s
+        out.append(f)
+    return out
+
+
 def loop_folds(sizes: list[int], k: int) -> tuple[list[int], list[int]]:
     loads, groups = [0] * k, [0] * k
-    for s, f in zip(sorted(sizes, reverse=True), folds.greedy_loop(sizes, k)):
+    for s, f in zip(sorted(sizes, reverse=True), greedy_loop(sizes, k)):
         loads[f] += s
         groups[f] += 1
     return loads, groups
@@ -41,7 +52,7 @@ def test_greedy_plan_segments_replay_the_loop():
         sizes = [rng.choice([1, 1, 2, 3, 5, 8, 13]) for _ in range(rng.randint(1, 120))]
         k = rng.randint(2, 9)
         plan = folds.greedy_plan(sorted(Counter(sizes).items()), k)
-        expected = folds.greedy_loop(sizes, k)
+        expected = greedy_loop(sizes, k)
         got = []
         for s in sorted(Counter(sizes), reverse=True):
             for seg in plan.segments[s]:

@@ -216,7 +216,8 @@ def test_single_step_queries_match_pandas(spark, folder):
     cells = sorted(r["name"] for r in q.used_cell_line_features(spark, d).select("name").collect())
     assert cells == sorted(set(usable["cell_line_id"]))
     roles = Counter(r["role"] for r in q.role_feature_rows(spark, d).select("role").collect())
-    assert roles == Counter({"drug_a": usable["drug_a_id"].nunique(), "drug_b": usable["drug_b_id"].nunique()})
+    assert roles == Counter({"drug_a": usable["drug_a_id"].nunique(), "drug_b": usable["drug_b_id"].nunique(),
+                             "cell_line": usable["cell_line_id"].nunique()})
     n = len(usable)
     assert q.select_fold(spark, d).count() == -(-n // 10)
     attached = q.attach_drug_features(spark, d)

@@ -130,7 +130,6 @@ def test_global_rank_by_ranges_equals_one_window(spark, monkeypatch):
     df = spark.range(1000).select((F.col("id") % 97).alias("rows"), F.col("id").cast("string").alias("cell"))
     order = [F.col("rows").desc(), F.col("cell").asc()]
     want = [r["cell"] for r in sorted(df.collect(), key=lambda r: (-r["rows"], r["cell"]))]
-    monkeypatch.setattr(ranking, "MAX_SINGLE_TASK_RANK", 10)
     monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 37)
     ranked = ranking.global_rank(df, order).collect()
     assert [r["cell"] for r in sorted(ranked, key=lambda r: r["rank"])] == want
@@ -142,6 +141,26 @@ def test_global_rank_by_ranges_equals_one_window(spark, monkeypatch):
         assert r["rows_sum"] == running
 
 
+def test_heavy_hitters_stay_within_their_bound_over_many_batches(spark):
+    from collections import Counter
+
+    from combofold.operators import sketches
+
+    n, error = 20_000, 0.05
+    keys = ["hot" if i % 3 == 0 else "warm" if i % 10 == 1 else None if i % 50 == 2 else f"k{i}" for i in range(n)]
+    true = Counter(keys)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        merged, total = sketches.heavy_hitters(spark.createDataFrame([(k,) for k in keys], "key string"), ["key"], error)
+        found = {r["key"]: r["est_rows"] for r in merged.collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert total == n and None not in found
+    assert all(true[k] - error * n <= found.get(k, 0) <= true[k] for k in true if k)
+    assert {"hot", "warm"} <= set(found) and len(found) < n / 10
+
+
 def test_cv_regression_beats_the_mean_on_a_linear_signal(spark):
     import random as _random
 
