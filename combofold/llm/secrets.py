@@ -68,8 +68,9 @@ def scan_versions(versions: DataFrame, ledger: str, text_col: str = "text") -> D
     spark = versions.sparkSession
     named = versions.withColumn("blob", F.sha2(F.coalesce(text_col, F.lit("")), 256)).drop("spans")
     paths = reliable_checkpoint(named.drop(text_col))
-    unseen = (named.select("blob", F.col(text_col).alias("text"))
-              .join(_read_ledger(spark, ledger).select("blob"), "blob", "left_anti").dropDuplicates(["blob"]))
+    # Copies go first, where they are read, so that those of a hot content don't meet in the join.
+    unseen = (named.select("blob", F.col(text_col).alias("text")).dropDuplicates(["blob"])
+              .join(_read_ledger(spark, ledger).select("blob"), "blob", "left_anti"))
     scanned = map_texts(unseen, "text", {"spans": "array<string>"}, lambda: lambda texts: {"spans": [secret_spans(t) for t in texts]})
     scanned.select("blob", F.lit(RULES_VERSION).alias("rules"), "spans").write.mode("append").parquet(ledger)
     # Two scans at a time may both have added a blob. Written out first, so that the join can split the paths of a hot one.
