@@ -2,10 +2,13 @@
 
 Coarse centroids cut the vectors into inverted lists. In its list a vector is
 stored as the code of its residual, one byte for each group of dimensions. A
-query visits the lists of its nearest centroids and estimates its cosine with
-every member from lookup tables. The length of what a code leaves out bounds
-the error of the estimate, so no pair that could reach the threshold is lost
-there; all that remain are checked by exact cosine.
+query visits every list that can hold a vector close enough to it, and estimates
+its cosine with each member from lookup tables. The length of what a code leaves
+out bounds the error of the estimate; all pairs that remain are checked by exact
+cosine. So no link is lost, however many lists a group of near copies spans.
+
+Vectors that form groups visit few lists. Those spread evenly in all directions
+visit most, and the work then grows with the square of their number.
 
 The model is fitted on a bounded sample; all vectors are indexed and searched.
 """
@@ -14,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +30,9 @@ from combofold.session import reliable_checkpoint
 MIN_COSINE = 0.9
 SAMPLE = 20_000  # vectors that the centroids and codes are fitted on
 MAX_LISTS = 1024
-PROBES = 12
 CODES = 64
 CODE_DIMS = 4
-BLOCK = 4096  # longer lists are compared block by block, in separate tasks
+BLOCK = 4096  # vectors meant for a list; longer ones are compared block by block, in separate tasks
 _QUERIES = 256  # compared with a block at once
 
 
@@ -55,14 +58,31 @@ class Quantiser:
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, seed: int = 5) -> Quantiser:
         centres = _k_means(sample, min(lists, len(sample)), seed)
-        residuals = sample - centres[cls(centres, []).nearest(sample, 1)[:, 0]]
+        residuals = sample - centres[cls(centres, []).scores(sample).argmax(axis=1)]
         groups = [residuals[:, i:i + CODE_DIMS] for i in range(0, sample.shape[1], CODE_DIMS)]
         return cls(centres, [_k_means(g, min(CODES, len(g)), seed) for g in groups])
 
-    def nearest(self, rows: np.ndarray, n: int) -> np.ndarray:
-        """The ``n`` nearest lists of each row, nearest first."""
-        near = rows @ self.centres.T - (self.centres ** 2).sum(axis=1) / 2
-        return np.argsort(-near, axis=1, kind="stable")[:, :n]
+    @cached_property
+    def apart(self) -> np.ndarray:
+        """Distances between the centroids."""
+        return np.stack([np.linalg.norm(self.centres - c, axis=1) for c in self.centres])
+
+    def scores(self, rows: np.ndarray) -> np.ndarray:
+        """Highest for the nearest list; half the difference of squared distances between any two."""
+        return rows @ self.centres.T - (self.centres ** 2).sum(axis=1) / 2
+
+    def visits(self, rows: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The own list of each row, and (row, list) for it and all earlier lists that may hold a partner.
+
+        A partner in another list lies beyond the plane halfway between both
+        centroids, so a row further from that plane than partners are apart has
+        none there. Of two lists with linked vectors the earlier one is visited.
+        """
+        scores = self.scores(rows)
+        home = scores.argmax(axis=1)
+        reach = np.sqrt(max(0.0, 2 - 2 * min_cosine)) * self.apart[home] + 1e-4  # for rounding
+        near = (scores.max(axis=1, keepdims=True) - scores <= reach) & (np.arange(len(self.centres)) <= home[:, None])
+        return home, *np.nonzero(near)
 
     def encode(self, rows: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Residual codes, and the length of what they leave out."""
@@ -77,10 +97,10 @@ class Quantiser:
 
     def estimate(self, queries: np.ndarray, list_: int, codes: np.ndarray) -> np.ndarray:
         """Inner products of queries with coded members of a list, from one lookup table per group of dimensions."""
-        total = np.repeat((queries @ self.centres[list_])[:, None], len(codes), axis=1)
+        total = np.repeat((queries @ self.centres[list_])[None], len(codes), axis=0)
         for i, book in enumerate(self.codebooks):
-            total += (queries[:, i * CODE_DIMS:(i + 1) * CODE_DIMS] @ book.T)[:, codes[:, i]]
-        return total
+            total += (book @ queries[:, i * CODE_DIMS:(i + 1) * CODE_DIMS].T)[codes[:, i]]
+        return total.T
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, dtype) -> np.ndarray:
@@ -93,44 +113,36 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _visit(shared):
-    """One row for each list that a vector visits, its own first."""
+def _visit(shared, min_cosine: float):
+    """One row for each list that a vector visits, its own included."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            lists = shared.value.nearest(_unit(_matrix(batch.column("vector"), np.float64)).astype(np.float32), PROBES)
-            rows = pa.array(np.repeat(np.arange(len(batch)), lists.shape[1]))
-            visits = pa.array(list(np.repeat(lists, lists.shape[1], axis=0)), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(lists.ravel()), visits, *(c.take(rows) for c in batch.columns)],
-                                             names=["list", "visits", *batch.schema.names])
+            for start in range(0, len(batch), _QUERIES):
+                part = batch.slice(start, _QUERIES)
+                home, rows, lists = shared.value.visits(_unit(_matrix(part.column("vector"), np.float64)).astype(np.float32), min_cosine)
+                yield pa.RecordBatch.from_arrays([pa.array(lists), pa.array(lists == home[rows]), *(c.take(pa.array(rows)) for c in part.columns)],
+                                                 names=["list", "member", *batch.schema.names])
     return run
 
 
 def _compare(shared, min_cosine: float):
-    """Links among the vectors of a list, or between two blocks of it.
+    """Links among a block of a list's members, or between it and another block of members or visitors.
 
     Returns for each vector how many others it is linked with, and links that connect all that are.
     """
     def run(key: tuple, table: pa.Table) -> pa.Table:
         quantiser, list_, one, two = shared.value, key[0].as_py(), key[1].as_py(), key[2].as_py()
         exact = _unit(_matrix(table["vector"], np.float64))
-        rows, visits = exact.astype(np.float32), _matrix(table["visits"], np.int64)
+        rows = exact.astype(np.float32)
         node, copies, block = (table[c].to_numpy() for c in ("node", "copies", "block"))
-        member = visits[:, 0] == list_
         linked, component, edges = np.zeros(len(node), np.int64), np.arange(len(node)), []
-        for members, others in {(one, two), (two, one)}:
-            m = np.flatnonzero(member & (block == members))
+        m, others = np.flatnonzero(block == one), np.flatnonzero(block == two)
+        if len(m) and len(others):
             codes, missed = quantiser.encode(rows[m], np.full(len(m), list_))
-            everyone = np.flatnonzero(block == others)
-            for q in np.split(everyone, range(_QUERIES, len(everyone), _QUERIES)) if len(m) else ():
+            for q in np.split(others, range(_QUERIES, len(others), _QUERIES)):
                 close = quantiser.estimate(rows[q], list_, codes) + missed >= min_cosine - 1e-4
-                # Count a pair once: of two members the later one asks, and of two lists that both
-                # vectors visit the first one compares them.
-                home = visits[q, 0]
-                met = (visits[m][:, None, :] == home[None, :, None]).any(axis=2).T if len(visits) else close
-                once = np.where(member[q][:, None], q[:, None] > m if one == two else members == one, (home[:, None] > list_) | ~met)
-                close &= once
+                if one == two:  # count a pair once
+                    close &= q[:, None] > m
                 qs, ms = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
                 if not len(qs):
                     continue
@@ -176,14 +188,17 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
 
     n = distinct.count()
     sample = distinct.select("node", "vector").orderBy("node").limit(SAMPLE).toArrow()
-    model = Quantiser.fit(_unit(_matrix(sample["vector"], np.float64)).astype(np.float32), min(MAX_LISTS, int(n ** 0.5)))
+    model = Quantiser.fit(_unit(_matrix(sample["vector"], np.float64)).astype(np.float32), min(MAX_LISTS, n // BLOCK + 1))
     shared = vectors.sparkSession.sparkContext.broadcast(model)
 
-    visits = distinct.mapInArrow(_visit(shared), "list bigint, visits array<bigint>, node bigint, copies bigint, vector array<double>")
-    blocks = visits.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pairs = (visits.join(F.broadcast(blocks), "list").withColumn("block", F.pmod("node", "blocks")).withColumn("other", other)
-             .withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")}).drop("blocks", "other"))
+    visits = distinct.mapInArrow(_visit(shared, min_cosine), "list bigint, member boolean, node bigint, copies bigint, vector array<double>")
+    # Blocks of members come first, then those of visitors, which are not compared with each other.
+    blocks = visits.groupBy("list").agg(F.ceil(F.count_if("member") / BLOCK).alias("own"), F.ceil(F.count_if(~F.col("member")) / BLOCK).alias("visiting"))
+    block = F.when(F.col("member"), F.pmod("node", "own")).otherwise(F.col("own") + F.pmod("node", "visiting"))
+    partners = F.col("own") + F.when(F.col("member"), F.col("visiting")).otherwise(0)
+    pairs = (visits.join(F.broadcast(blocks), "list").where("own > 0").withColumn("block", block)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+             .withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")}).drop("own", "visiting", "member", "other"))
     found = reliable_checkpoint(pairs.groupBy("list", "one", "two").applyInArrow(
         _compare(shared, min_cosine), "node bigint, links bigint, other bigint"))
 

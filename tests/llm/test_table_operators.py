@@ -108,3 +108,13 @@ def test_vector_links_equal_those_of_all_pairs(spark, monkeypatch, block):
     assert all(got[i].n_links <= linked[i].sum() - 1 for i in range(len(rows)))
     assert np.mean([got[i].component_id == least[i] for i in range(len(rows))]) > 0.98
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(len(rows), len(rows) + len(odd)))
+
+
+def test_no_link_of_a_large_group_of_near_copies_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK", 100)  # cuts the group into many lists
+    rng = np.random.default_rng(4)
+    rows = np.r_[rng.normal(size=(2000, 64)), rng.normal(size=64) + 0.27 * rng.normal(size=(4000, 64))]
+    unit = rows / np.linalg.norm(rows, axis=1)[:, None]
+    vectors = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in embeddings.near_duplicate_vectors(vectors).collect()}
+    assert [got[i] for i in range(len(rows))] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
