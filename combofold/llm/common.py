@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Texts handed to one vectorised call: enough to spread its fixed cost, small
@@ -62,3 +64,23 @@ def map_texts(df: DataFrame, text_col: str, added: dict[str, str],
                     names=[f.name for f in schema.fields])
 
     return df.mapInArrow(run, schema)
+
+
+# Rows with a vector of 64-bit integers: what it belongs to, and the task it comes from.
+VECTORS = "key bigint, part bigint, vector binary"
+_BRANCH = 32  # vectors added up by one task
+
+
+def _add(table: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(v.as_buffer(), np.int64) for v in table["vector"])
+    return pa.table({"key": table["key"][:1], "part": table["part"][:1], "vector": pa.array([total.tobytes()], pa.binary())})
+
+
+def sum_vectors(vectors: DataFrame, parts: int) -> DataFrame:
+    """Add up the vectors of each key in a tree; ``part`` is below ``parts``. Returns ``key`` and ``vector``."""
+    while True:
+        vectors = (vectors.withColumn("part", F.expr(f"part div {_BRANCH}")).groupBy("key", "part")
+                   .applyInArrow(_add, VECTORS))
+        parts = -(-parts // _BRANCH)
+        if parts <= 1:
+            return vectors.drop("part")

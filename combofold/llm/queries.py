@@ -6,10 +6,12 @@ Every function takes the session and the folder that holds ``documents``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from combofold.llm import decontaminate, embeddings, languages, licenses, lines, mixing, secrets, simhash, urls
+from combofold.llm import alignment, decontaminate, embeddings, languages, licenses, lines, mixing, secrets, simhash, urls, vector_codes
 from combofold.session import new_run_dir
 
 
@@ -63,3 +65,18 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of near-duplicate vectors."""
     return embeddings.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer align in every document.
+
+    ``tokenizers`` is the folder with their files, ``TOKENIZER_DIR`` by default.
+    """
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = alignment.token_files(f"{tokenizers}/byte_bpe_50k.json", f"{tokenizers}/piece_bpe_32k.model")
+    return alignment.alignment_report(_table(spark, folder, "documents"), files)
+
+
+def vector_codes_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Short codes for all vectors, and what they lose per vector and label."""
+    return vector_codes.vector_code_report(_table(spark, folder, "embeddings"))
