@@ -20,10 +20,11 @@ and its alignment is kept.
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,33 +39,43 @@ from combofold.session import reliable_checkpoint
 SHARD_PAIRS = 1 << 16  # pairs hashed together by one task
 BLOCK_SHARDS = 64  # shards sent to the executors at once: about 4 million pairs, 70 MB
 PIECE_CHARS = 1 << 20  # a longer text is read in pieces of about this size
-KEPT_UNITS = 1 << 16
-KEPT_CHARS = 200  # longer units are aligned each time
+KEPT_UNITS, KEPT_CHARS = 1 << 17, 1 << 22  # alignments kept by a task
 HELD_PAIRS = 1 << 20
 
 _CUT = re.compile(r"(?<=\S)(?=\x20+\S)")
-_NO_PAIRS = np.zeros(0, np.int64)
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_NONE = np.zeros(0, np.int64)
 
 
 class ByteLevelTokenizer:
-    """Byte-level BPE from a ``tokenizers`` file. Strings of special tokens are plain text."""
+    """Byte-level BPE from the JSON file of a tokenizer. Strings of special tokens are plain text."""
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
-        from tokenizers import Tokenizer, pre_tokenizers
+        import tiktoken
 
-        self.model = Tokenizer.from_file(path)
-        self.model.encode_special_tokens = True
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
         # Printable bytes stand for themselves, the others for the characters from U+0100 on.
-        own = [b for b in range(256) if chr(b) in pre_tokenizers.ByteLevel.alphabet() and b < 256]
-        byte_of = {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in own)}
-        vocabulary = self.model.get_vocab(with_added_tokens=False)
-        self.tokens = [b""] * self.model.get_vocab_size()
-        for token, i in vocabulary.items():
-            self.tokens[i] = bytes(byte_of[c] for c in token)
-
-    def encode(self, units: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.model.encode_batch(units, add_special_tokens=False)]
+        own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        byte_of = {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(own)))}
+        special = max(model["vocab"].values()) + 1
+        ranks = {}
+        self.tokens = [b""] * special
+        for token, i in model["vocab"].items():
+            if all(c in byte_of for c in token):
+                self.tokens[i] = bytes(byte_of[c] for c in token)
+                ranks[self.tokens[i]] = i
+        merges = [m if isinstance(m, str) else " ".join(m) for m in model["merges"]]
+        merged = [model["vocab"][m.replace(" ", "")] for m in merges]
+        if merged != sorted(merged):
+            raise ValueError(f"{path} does not number its tokens in the order of its merges")
+        reachable = set(merged) | {i for token, i in ranks.items() if len(token) == 1}
+        self.model = tiktoken.Encoding(path, pat_str=_SPLIT, special_tokens={},
+                                       mergeable_ranks={t: i for t, i in ranks.items() if i in reachable})
+
+    def encode(self, units: list[str]) -> np.ndarray:
+        """The tokens of the joined units."""
+        return self.model.encode_to_numpy("".join(units), disallowed_special=()).astype(np.int64)
 
 
 class PieceTokenizer:
@@ -80,8 +91,9 @@ class PieceTokenizer:
         self.tokens = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode()
                        for i, p in enumerate(pieces)]
 
-    def encode(self, units: list[str]) -> list[list[int]]:
-        return self.model.encode([u[1:] for u in units], num_threads=1)
+    def encode(self, units: list[str]) -> np.ndarray:
+        """The tokens of the joined units; each starts with a space."""
+        return np.fromiter(chain.from_iterable(self.model.encode([u[1:] for u in units], num_threads=1)), np.int64)
 
 
 Tokenizers = Callable[[], tuple[ByteLevelTokenizer, PieceTokenizer]]
@@ -92,78 +104,126 @@ def token_files(byte_level: str, pieces: str) -> Tokenizers:
     return lambda: (ByteLevelTokenizer(byte_level), PieceTokenizer(pieces))
 
 
-def unit_runs(text: str) -> Iterator[list[str]]:
-    """The text after a space, cut before its spaces into units, in runs of bounded size."""
-    text = " " + text
-    start = 0
-    while start < len(text):
-        cut = _CUT.search(text, start + PIECE_CHARS)
-        end = cut.start() if cut else len(text)
-        yield _CUT.split(text[start:end])
-        start = end
+def unit_runs(texts: list[bytes | None]) -> Iterator[list[tuple[int, list[str]]]]:
+    """Each text after a space, cut before its spaces into units.
 
+    Yields runs of bounded size, each a list of (number of the text, units);
+    a long text goes on in the next run.
+    """
+    run, size = [], 0
+    for i, text in enumerate(texts):
+        text = " " + text.decode(errors="replace") if text else ""
+        start = 0
+        while start < len(text):
+            cut = _CUT.search(text, start + PIECE_CHARS)
+            end = cut.start() if cut else len(text)
+            run.append((i, _CUT.split(text[start:end])))
+            size += end - start
+            start = end
+            if size >= PIECE_CHARS:
+                yield run
+                run, size = [], 0
+    yield run
 
-@dataclass(frozen=True, slots=True)
-class Unit:
-    """The alignment of a stretch of text; ``text`` is None where the tokens do not spell it."""
 
-    text: str | None
-    sizes: tuple[int, int, int, int]  # tokens of each tokenizer, groups, links
-    pairs: np.ndarray  # distinct linked ids as one number each
-    times: np.ndarray  # links of each
+def _counted(groups: np.ndarray, ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct (group, id) in order, and how often each occurs."""
+    keys, times = np.unique(groups * size + ids, return_counts=True)
+    return keys // size, keys % size, times
 
 
 class Aligner:
-    """Aligns units, and keeps the alignments of short ones."""
+    """Aligns units and keeps their alignments, as rows of arrays.
+
+    ``sums``: per unit its tokens of each kind, groups, links, and whatever
+    ``measure`` adds from its links; the last column is 1 if its tokens do not
+    spell it. ``pairs`` from ``starts[u]`` to ``starts[u + 1]`` are the linked ids
+    of unit ``u``, each two as one number. ``texts`` are its groups as text, if wanted.
+    """
 
-    def __init__(self, tokenizers: Tokenizers):
+    def __init__(self, tokenizers: Tokenizers, measure: Callable[[np.ndarray], np.ndarray] | None = None):
         self.first, self.second = tokenizers()
-        self.first_size, self.second_size = (np.array([len(t) for t in x.tokens]) for x in (self.first, self.second))
-        self.kept: dict[str, Unit] = {}
-
-    def align(self, units: list[str]) -> dict[str, Unit]:
-        """The alignment of every distinct unit."""
-        wanted = dict.fromkeys(units)
-        new = [u for u in wanted if u not in self.kept]
-        found = {u: self._unit(u, a, b) for u, a, b in zip(new, self.first.encode(new), self.second.encode(new))} if new else {}
-        aligned = {u: found.get(u) or self.kept[u] for u in wanted}
-        if len(self.kept) > KEPT_UNITS:
-            self.kept = {}
-        self.kept |= {u: x for u, x in found.items() if len(u) <= KEPT_CHARS}
-        return aligned
-
-    def _unit(self, unit: str, a: list[int], b: list[int]) -> Unit:
-        raw = unit.encode(errors="replace")
-        if b"".join(map(self.first.tokens.__getitem__, a)) != raw or b"".join(map(self.second.tokens.__getitem__, b)) != raw:
-            return Unit(None, (0, 0, 0, 0), _NO_PAIRS, _NO_PAIRS)
-        a_ends, b_ends = self.first_size[a].cumsum(), self.second_size[b].cumsum()
-        shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
-        a_cuts, b_cuts = (np.r_[0, np.searchsorted(ends, shared, side="right")].tolist() for ends in (a_ends, b_ends))
-        groups = [(a[i:k], b[j:m]) for i, k, j, m in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])]
-        pairs = []
-        for xs, ys in groups:
-            (x, nx), (y, ny) = (np.unique(ids, return_counts=True) for ids in (xs, ys))
-            pairs.append(((x[:, None] * len(self.second_size) + y).ravel(), (nx[:, None] * ny).ravel()))
-        keys, at = np.unique(np.concatenate([p for p, _ in pairs]), return_inverse=True)
-        times = np.bincount(at, np.concatenate([n for _, n in pairs])).astype(np.int64)
-        text = ";".join(f"{','.join(map(str, xs))}|{','.join(map(str, ys))}" for xs, ys in groups)
-        return Unit(text, (len(a), len(b), len(groups), int(times.sum())), keys, times)
-
-    def pairs(self, text: bytes | None) -> np.ndarray:
-        """The distinct linked pairs of a text."""
-        found = _NO_PAIRS
-        for units in unit_runs(text.decode(errors="replace")) if text else ():
-            aligned = self.align(units).values()
-            if any(u.text is None for u in aligned):
-                return _NO_PAIRS
-            found = np.unique(np.concatenate([found, *(u.pairs for u in aligned)]))
-        return found
+        self.sizes = [np.array([len(t) for t in x.tokens]) for x in (self.first, self.second)]
+        self.measure = measure
+        self.labels = [f"{i}{end}" for x, ends in ((self.first, ",|"), (self.second, ",;"))
+                       for end in ends for i in range(len(x.tokens))] if measure else []
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.chars = 0
+        self.sums, self.pairs, self.starts, self.texts = np.zeros((0, 7), np.int64), _NONE, np.zeros(1, np.int64), []
+
+    def learn(self, run: list[tuple[int, list[str]]]) -> None:
+        """Align all units of a run that are not known yet."""
+        if len(self.known) > KEPT_UNITS or self.chars > KEPT_CHARS:
+            self._forget()
+        new = [u for u in set(chain.from_iterable(units for _, units in run)) if u not in self.known]
+        inner = [u for u in new if not u[-1].isspace()]  # others only end a text, and would merge with what follows
+        for units in [inner, *([u] for u in new if u[-1].isspace())]:
+            if units:
+                self._align(units)
+
+    def _align(self, units: list[str]) -> None:
+        a, b = self.first.encode(units), self.second.encode(units)
+        raw = "".join(units).encode(errors="replace")
+        if any(b"".join(map(x.tokens.__getitem__, ids.tolist())) != raw for x, ids in ((self.first, a), (self.second, b))):
+            if len(units) > 1:
+                self._align(units[:len(units) // 2])
+                self._align(units[len(units) // 2:])
+            else:
+                self._keep(units, np.array([[0] * 6 + [1]]), _NONE, np.zeros(2, np.int64), [""])
+            return
+        a_ends, b_ends = self.sizes[0][a].cumsum(), self.sizes[1][b].cumsum()
+        a_last, b_last = np.isin(a_ends, b_ends), np.isin(b_ends, a_ends)  # tokens that end a group
+        a_group, b_group = (last.cumsum() - last for last in (a_last, b_last))
+        unit_ends = np.cumsum([len(u.encode(errors="replace")) for u in units])
+        unit = np.searchsorted(unit_ends, a_ends[a_last])  # of each group
+
+        a_at, a_id, a_times = _counted(a_group, a, len(self.first.tokens))
+        b_at, b_id, b_times = _counted(b_group, b, len(self.second.tokens))
+        partners = np.bincount(b_at)
+        repeats = partners[a_at]
+        other = np.arange(repeats.sum()) - np.repeat(repeats.cumsum() - repeats - (partners.cumsum() - partners)[a_at], repeats)
+        pairs = np.repeat(a_id, repeats) * len(self.second.tokens) + b_id[other]
+        times = np.repeat(a_times, repeats) * b_times[other]
+        owner = unit[np.repeat(a_at, repeats)]
+
+        sums = np.zeros((len(units), 7), np.int64)
+        for column, (at, value) in enumerate([(unit[a_group], 1), (unit[b_group], 1), (unit, 1), (owner, times)]):
+            np.add.at(sums[:, column], at, value)
+        texts = []
+        if self.measure:
+            np.add.at(sums[:, 4:6], owner, self.measure(pairs) * times[:, None])
+            codes = np.r_[a + a_last * len(self.first.tokens), b + b_last * len(self.second.tokens) + 2 * len(self.first.tokens)]
+            order = np.argsort(np.r_[a_group * 2, b_group * 2 + 1], kind="stable")
+            labels = list(map(self.labels.__getitem__, codes[order].tolist()))
+            ends = np.cumsum(sums[:, 0] + sums[:, 1]).tolist()
+            texts = ["".join(labels[i:j]) for i, j in zip([0, *ends], ends)]
+        self._keep(units, sums, pairs, np.r_[0, np.bincount(owner, minlength=len(units)).cumsum()], texts)
+
+    def _keep(self, units: list[str], sums: np.ndarray, pairs: np.ndarray, starts: np.ndarray, texts: list[str]) -> None:
+        self.known.update(zip(units, range(len(self.known), len(self.known) + len(units))))
+        self.chars += sum(map(len, units))
+        self.sums = np.concatenate([self.sums, sums])
+        self.starts = np.r_[self.starts, starts[1:] + len(self.pairs)]
+        self.pairs = np.r_[self.pairs, pairs]
+        self.texts += texts
+
+    def numbers(self, units: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.known.__getitem__, units), np.int64, len(units))
+
+    def linked(self, numbers: np.ndarray) -> np.ndarray:
+        """The distinct linked pairs of some units."""
+        numbers = np.unique(numbers)
+        starts, sizes = self.starts[numbers], self.starts[numbers + 1] - self.starts[numbers]
+        return np.unique(self.pairs[np.arange(sizes.sum()) + np.repeat(starts - (sizes.cumsum() - sizes), sizes)])
 
 
 def _document_counts(column: int, tokenizers: Tokenizers):
     """Pairs and the number of documents that hold them, reduced over many documents at a time."""
     def rows(held: list[np.ndarray]) -> pa.RecordBatch:
-        pairs, docs = np.unique(np.concatenate([_NO_PAIRS, *held]), return_counts=True)
+        pairs, docs = np.unique(np.concatenate([_NONE, *held]), return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(docs.astype(np.int64))], names=["pair", "docs"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,12 +231,21 @@ def _document_counts(column: int, tokenizers: Tokenizers):
         held, size = [], 0
         for batch in batches:
             for _, texts in text_slices(batch, column):
-                for text in texts:
-                    held.append(aligner.pairs(text))
-                    size += len(held[-1])
-                    if size > HELD_PAIRS:
-                        yield rows(held)
-                        held, size = [], 0
+                found: dict[int, np.ndarray | None] = {}  # by text; None if its tokens do not spell it
+                for units_of in unit_runs(texts):
+                    aligner.learn(units_of)
+                    for i, units in units_of:
+                        numbers = aligner.numbers(units)
+                        if aligner.sums[numbers, -1].any() or found.get(i, _NONE) is None:
+                            found[i] = None
+                        else:
+                            pairs = aligner.linked(numbers)
+                            found[i] = np.union1d(found[i], pairs) if i in found else pairs
+                held += [pairs for pairs in found.values() if pairs is not None]
+                size += sum(len(pairs) for pairs in found.values() if pairs is not None)
+                if size > HELD_PAIRS:
+                    yield rows(held)
+                    held, size = [], 0
         yield rows(held)
     return run
 
@@ -198,9 +267,9 @@ class PairIndex:
         rows = sorted(rows, key=lambda r: r.shard)
         self.hash = PerfectHash(shards, {r.shard: (list(r.sizes), np.frombuffer(r.bits, np.uint64)) for r in rows})
         pairs = [np.frombuffer(r.pairs, np.int64) for r in rows]
-        self.pairs = np.concatenate([_NO_PAIRS, *pairs])
+        self.pairs = np.concatenate([_NONE, *pairs])
         self.ends = dict(zip((r.shard for r in rows), np.cumsum([len(p) for p in pairs]).tolist()))
-        self.counts = np.concatenate([_NO_PAIRS, *(np.frombuffer(r.counts, np.int64) for r in rows if "counts" in r)])
+        self.counts = np.concatenate([_NONE, *(np.frombuffer(r.counts, np.int64) for r in rows if "counts" in r)])
 
     def index(self, pairs: np.ndarray) -> np.ndarray:
         """Index of each pair, -1 for pairs of other shards: the stored key is compared."""
@@ -265,47 +334,38 @@ def count_pairs(docs: DataFrame, tokenizers: Tokenizers, text_col: str = "text")
         counts = {r.shard: np.frombuffer(r.counts, np.int64) for r in summed.collect()}
         ids = index.pairs // second_size
         best = np.pad(best, (0, max(0, int(ids.max(initial=0)) + 1 - len(best))))
-        np.maximum.at(best, ids, np.concatenate([_NO_PAIRS, *(counts[s] for s in index.ends)]))
+        np.maximum.at(best, ids, np.concatenate([_NONE, *(counts[s] for s in index.ends)]))
         counted = summed if counted is None else counted.unionByName(summed)
     return PairCounts(hashed.join(counted, "shard"), shards, best)
 
 
 def _measurer(tokenizers: Tokenizers, shared):
-    aligner = Aligner(tokenizers)
     index, best = shared.value
-    second_size = len(aligner.second_size)
-    known: dict[str, tuple[int, ...]] = {}
 
-    def measure(aligned: dict[str, Unit]) -> None:
-        """Add the sums of new units: their sizes, best links and counts."""
-        new = {u: x for u, x in aligned.items() if u not in known}
-        if not new:
-            return
-        pairs, times = (np.concatenate([getattr(x, name) for x in new.values()]) for name in ("pairs", "times"))
+    def measure(pairs: np.ndarray) -> np.ndarray:
+        """For each pair whether its count is the best of its first id, and the count; zeros if it is in another block."""
         at = index.index(pairs)
-        counts = np.where(at >= 0, index.counts[at], 0)
-        is_best = (at >= 0) & (counts == best[pairs // second_size])
-        ends = np.cumsum([len(x.pairs) for x in new.values()])
-        sums = [np.diff(np.r_[0, np.r_[0, np.cumsum(times * value)][ends]]).tolist() for value in (is_best, counts)]
-        known.update((u, (*x.sizes, *more)) for (u, x), more in zip(new.items(), zip(*sums)))
+        counts = np.where(at >= 0, index.counts[at], 0) if len(index.counts) else np.zeros_like(at)
+        return np.c_[(at >= 0) & (counts == best[pairs // second_size]), counts]
+
+    aligner = Aligner(tokenizers, measure)
+    second_size = len(aligner.second.tokens)
 
     def compute(texts: list[bytes | None]) -> dict:
-        totals, digests = [], []
-        for text in texts:
-            total, digest, spelled = np.zeros(6, np.int64), hashlib.sha256(), bool(text)
-            for i, units in enumerate(unit_runs(text.decode(errors="replace")) if text else ()):
-                aligned = aligner.align(units)
-                spelled = spelled and all(x.text is not None for x in aligned.values())
-                if not spelled:
-                    break
-                measure(aligned)
-                total += np.array([known[u] for u in units]).sum(axis=0)
-                digest.update((";" * (i > 0) + ";".join([aligned[u].text for u in units])).encode())
-                if len(known) > KEPT_UNITS:
-                    known.clear()
-            totals.append(total if spelled else total * 0)
-            digests.append(digest.hexdigest() if spelled else "")
-        return dict(zip(MEASURES, np.array(totals).T)) | {"groups_sha256": digests}
+        totals = np.zeros((len(texts), 7), np.int64)
+        digests = [hashlib.sha256() if text else None for text in texts]
+        begun = set()
+        for run in unit_runs(texts):
+            aligner.learn(run)
+            for i, units in run:
+                numbers = aligner.numbers(units)
+                totals[i] += aligner.sums[numbers].sum(axis=0)
+                groups = "".join(map(aligner.texts.__getitem__, numbers.tolist()))[:-1]  # without the last semicolon
+                digests[i].update((";" + groups if i in begun else groups).encode())
+                begun.add(i)
+        totals[totals[:, -1] > 0] = 0
+        digests = [d.hexdigest() if total[0] else "" for d, total in zip(digests, totals)]
+        return dict(zip(MEASURES, totals.T)) | {"groups_sha256": digests}
     return compute
 
 

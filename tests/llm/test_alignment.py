@@ -8,13 +8,15 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from combofold.llm import alignment
 from combofold.llm.perfect_hash import PerfectHash, build_shard
 
 if "TOKENIZER_DIR" not in os.environ:
     pytest.skip("TOKENIZER_DIR names no tokenizers", allow_module_level=True)
-FILES = alignment.token_files(*(os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")))
+BYTE_LEVEL, PIECES = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+FILES = alignment.token_files(BYTE_LEVEL, PIECES)
 
 TEXTS = [None, "", " ", "\n", "x", "Unbelievable   spaces \n\n and\ttabs ", "naïve café, übergroß — 東京 は 広い", "<|endoftext|> <s> </s> <unk>",
          "it's we'll 'tis 12345 6.7e8", "a▁b", "🙂🙂 👩‍👩‍👧 ok", "\x00 nul", "　wide  nbsp\x1c x\x85 y", "the same text", "the same text",
@@ -24,11 +26,13 @@ TEXTS = [None, "", " ", "\n", "x", "Unbelievable   spaces \n\n and\ttabs ", "na
 def _plain(texts):
     """Whole texts encoded at once, all links written out."""
     first, second = FILES()
+    model = Tokenizer.from_file(BYTE_LEVEL)
+    model.encode_special_tokens = True
     rows, holders = [], Counter()
     for text in texts:
         groups = []
         if text:
-            a, b = first.encode([" " + text])[0], second.encode([" " + text])[0]
+            a, b = model.encode(" " + text, add_special_tokens=False).ids, second.model.encode(text)
             want = (" " + text).encode()
             if b"".join(first.tokens[i] for i in a) == want == b"".join(second.tokens[i] for i in b):
                 at_a = at_b = 0
@@ -68,11 +72,12 @@ def test_alignment_equals_a_plain_version(spark):
 
 def test_many_blocks_and_cut_texts_give_the_same(spark, monkeypatch):
     monkeypatch.setattr(alignment, "SHARD_PAIRS", 40)
-    monkeypatch.setattr(alignment, "BLOCK_SHARDS", 3)
-    runs = list(alignment.unit_runs("one two  three \n four" * 9))
+    monkeypatch.setattr(alignment, "BLOCK_SHARDS", 8)
+    text = b"one two  three \n four" * 9
+    [[(_, units)], *_] = alignment.unit_runs([text])
     monkeypatch.setattr(alignment, "PIECE_CHARS", 20)
-    pieces = list(alignment.unit_runs("one two  three \n four" * 9))
-    assert len(pieces) > len(runs) and sum(pieces, []) == sum(runs, [])
+    runs = [r for run in alignment.unit_runs([text]) for r in run]
+    assert len(runs) > 5 and [u for _, part in runs for u in part] == units
     assert _measured(spark, TEXTS) == list(_plain(TEXTS))
 
 
