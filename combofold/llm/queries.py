@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from combofold.llm import alignment, decontaminate, embeddings, languages, licenses, lines, mixing, secrets, simhash, urls, vector_codes
+from combofold.llm import (alignment, decontaminate, embeddings, languages, licenses, lines, mixing, passages, secrets,
+                           simhash, urls, vector_codes)
 from combofold.session import new_run_dir
 
 
@@ -77,6 +78,11 @@ def tokenizer_alignment(spark: SparkSession, folder: str, tokenizers: str | None
     return alignment.alignment_report(_table(spark, folder, "documents"), files)
 
 
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that recur in the corpus."""
+    return passages.passage_removal_report(_table(spark, folder, "documents"))
+
+
 def vector_codes_by_label(spark: SparkSession, folder: str) -> DataFrame:
     """Short codes for all vectors, and what they lose per vector and label."""
     return vector_codes.vector_code_report(_table(spark, folder, "embeddings"))
