@@ -38,6 +38,7 @@ CELL_LINE_PREFIX = "gene_"
 FOLD = "fold"
 MIRRORED = "mirrored"
 ROW_ID = "row_id"
+POSITION = "position"
 
 
 @dataclass(frozen=True)
@@ -45,8 +46,9 @@ class BuildOptions:
     """Options of one dataset build.
 
     ``split`` is ``"random"`` (exact, seeded, balanced folds), ``"drug_pairs"``
-    (each unordered drug pair kept in one fold) or ``"groups"`` (each value of
-    ``group_by`` kept in one fold). ``custom_split`` replaces the split with a
+    (each unordered drug pair kept in one fold), ``"groups"`` (each value of
+    ``group_by`` kept in one fold) or ``"unseen_drugs"`` (each drug has a fold,
+    which holds out every row with the drug). ``custom_split`` replaces the split with a
     caller's function that adds an integer ``fold`` column in 1..k.
 
     ``max_cell_lines`` keeps only the rows of the N cell lines with the most

@@ -39,13 +39,14 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from combofold.config import FOLD
+from combofold.config import FOLD, POSITION, ROW_ID
 from combofold.functions.expressions import quote, row_hash, top_bits
 from combofold.operators.joins import maybe_broadcast
 from combofold.session import hold
@@ -157,6 +158,30 @@ def seeded_positions(df: DataFrame, seed: int) -> DataFrame:
     return ranked.df.select(*[_c(c) for c in df.columns], (F.col(RANK) + 1).alias("position"))
 
 
+def shuffled_folds(df: DataFrame, seed: int) -> DataFrame:
+    """Put the rows of every ``fold`` in a seeded random order.
+
+    ``position`` runs from 1 within each fold, ``row_id`` from 0 over all folds in
+    turn, in the same order. Both depend only on the seed and the rows. Rows are
+    ranked within ranges of their hash, so no task holds a whole fold.
+    """
+    keyed = hold(number_copies(df).withColumn(KEY, row_hash(seed, [*map(_c, df.columns), F.col(COPY)])))
+    bucketed = keyed.withColumn(BUCKET, top_bits(F.col(KEY), _bucket_bits(keyed.count())))
+    counts = sorted((r[FOLD], r[BUCKET], r["n"]) for r in
+                    bucketed.groupBy(FOLD, BUCKET).agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, total = [], 0
+    for fold, buckets in groupby(counts, key=lambda row: row[0]):
+        start = total
+        for _, bucket, n in buckets:
+            offsets.append((fold, bucket, total - start, total))
+            total += n
+    table = df.sparkSession.createDataFrame(offsets, f"{FOLD} int, {BUCKET} bigint, __before bigint, __offset bigint")
+    order = Window.partitionBy(FOLD, BUCKET).orderBy(F.col(KEY), *map(_c, df.columns), F.col(COPY))
+    ranked = bucketed.join(maybe_broadcast(table), [FOLD, BUCKET]).withColumn(RANK, F.row_number().over(order))
+    return ranked.select(*map(_c, df.columns), (F.col("__before") + F.col(RANK)).alias(POSITION),
+                         (F.col("__offset") + F.col(RANK) - 1).alias(ROW_ID))
+
+
 def random_kfold(df: DataFrame, k: int, seed: int) -> DataFrame:
     """Every row with ``fold`` in 1..k: exact, balanced, seeded folds.
 
@@ -218,9 +243,11 @@ class GreedyPlan:
     groups: list[int]
 
 
-def greedy_plan(histogram: Sequence[tuple[int, int]], k: int) -> GreedyPlan:
+def greedy_plan(histogram: Sequence[tuple[int, int]], k: int, loads: Sequence[int] = ()) -> GreedyPlan:
     """Fold assignment of greedy balancing, from (group size, number of groups) pairs.
 
+    ``loads`` are the rows that the folds hold already, none by default.
+
     Groups go largest first to the fold with the smallest load, lowest fold on
     ties. For groups of one size ``s``, write each fold's load as
     ``q*s + r``: its j-th new group lands at ``(q + j)*s + r``. The greedy order
@@ -230,7 +257,7 @@ def greedy_plan(histogram: Sequence[tuple[int, int]], k: int) -> GreedyPlan:
     k segments, each a repeating cycle over a fixed list of folds.
     Folds are numbered from 0 here.
     """
-    loads = [0] * k
+    loads = list(loads) or [0] * k
     groups = [0] * k
     segments: dict[int, list[Segment]] = {}
     for size, count in sorted(histogram, key=lambda t: -t[0]):
@@ -283,16 +310,21 @@ def group_sizes(df: DataFrame, group: Sequence[Column]) -> tuple[DataFrame, list
     return sizes, names
 
 
-def assign_group_folds(df: DataFrame, k: int, group: Sequence[Column]) -> GroupFolds:
-    """The fold of every group under greedy balancing of rows (see module notes)."""
+def assign_group_folds(df: DataFrame, k: int, group: Sequence[Column], loads: Sequence[int] = ()) -> GroupFolds:
+    """The fold of every group under greedy balancing of rows (see module notes).
+
+    ``loads`` are the rows that the folds hold already. Without them, there must
+    be at least ``k`` groups.
+    """
     spark = df.sparkSession
     sizes, names = group_sizes(df, group)
     sizes = hold(sizes)
     histogram = [(r[SIZE], r["n"]) for r in
                  sizes.groupBy(SIZE).agg(F.count(F.lit(1)).alias("n")).collect()]
     n_groups = sum(c for _, c in histogram)
-    check_folds(k, n_groups, "groups")
-    plan = greedy_plan(histogram, k)
+    if not loads:
+        check_folds(k, n_groups, "groups")
+    plan = greedy_plan(histogram, k, loads)
 
     # Rank groups inside each size by a hash of the group; sizes with many groups
     # are split into hash-range buckets so no window partition grows unbounded.
@@ -340,24 +372,64 @@ def _bucket_bits_groups(count: int) -> int:
     return min(MAX_BUCKET_BITS, math.ceil(math.log2(count / GROUPS_PER_BUCKET)))
 
 
+def join_group_folds(df: DataFrame, folds: DataFrame, group: Sequence[Column], fold: str = FOLD, how: str = "inner") -> DataFrame:
+    """Add to every row the fold of its group, as column ``fold``.
+
+    ``folds`` has one row per group: its values, then ``fold``. It is broadcast
+    when its measured size fits, otherwise shuffle-joined, where adaptive
+    execution splits a hot group. NULL is a group value of its own.
+    """
+    keys = [c for c in folds.columns if c != FOLD]
+    table = maybe_broadcast(folds.select(*[_c(k).alias(f"__k{i}") for i, k in enumerate(keys)], F.col(FOLD).alias("__fold")))
+    tagged = df.select("*", *[g.alias(f"{GROUP}{i}") for i, g in enumerate(group)])
+    same = [F.col(f"{GROUP}{i}").eqNullSafe(F.col(f"__k{i}")) for i in range(len(keys))]
+    return tagged.join(table, reduce(Column.__and__, same), how).select(*[_c(c) for c in df.columns], F.col("__fold").alias(fold))
+
+
 def group_kfold(df: DataFrame, k: int, group: Sequence[Column]) -> DataFrame:
     """Every row with ``fold`` in 1..k; each group lies in one fold, rows balanced.
 
-    ``group`` are column expressions; NULL is a group value of its own. The
-    group-to-fold table (one row per group) is joined back to the rows; it is
-    broadcast when its measured size fits, otherwise shuffle-joined, where
-    adaptive execution splits a hot group.
+    ``group`` are column expressions; NULL is a group value of its own.
     """
-    assigned = assign_group_folds(df, k, group)
-    names = assigned.group_columns
-    tagged = df.select("*", *[g.alias(n) for g, n in zip(group, names)])
-    folds = maybe_broadcast(assigned.folds.select(*[F.col(n).alias(n + "_r") for n in names], FOLD))
-    cond = None
-    for n in names:
-        c = F.col(n).eqNullSafe(F.col(n + "_r"))
-        cond = c if cond is None else cond & c
-    joined = tagged.join(folds, cond)
-    return joined.select(*[_c(c) for c in df.columns], F.col(FOLD))
+    return join_group_folds(df, assign_group_folds(df, k, group).folds, group)
+
+
+def extend_group_folds(df: DataFrame, placed: DataFrame, k: int, group: Sequence[Column]) -> DataFrame:
+    """Put further rows into existing group folds: every row of ``df`` with its ``fold``.
+
+    ``placed`` has one row per group placed before: its values, ``fold`` and
+    ``rows``. Rows of these groups join their fold. New groups are then taken by
+    size and each goes to the fold with the fewest rows, those placed before and
+    just now included, the lowest fold on ties.
+    """
+    known = hold(join_group_folds(df, placed.drop("rows"), group, how="left"))
+    loads = [0] * k
+    for counts in (placed.groupBy(FOLD).agg(F.sum("rows").alias("n")), known.where(F.col(FOLD).isNotNull()).groupBy(FOLD).agg(F.count("*").alias("n"))):
+        for row in counts.collect():
+            loads[row[FOLD] - 1] += row["n"]
+    new = known.where(F.col(FOLD).isNull()).drop(FOLD)
+    added = join_group_folds(new, assign_group_folds(new, k, group, loads).folds, group)
+    return known.where(F.col(FOLD).isNotNull()).unionByName(added)
+
+
+def unseen_member_folds(df: DataFrame, k: int, members: Sequence[str]) -> DataFrame:
+    """Fold the members that rows name, such as drugs, instead of the rows.
+
+    Every value of the columns ``members`` gets one fold; values are taken by the
+    number of rows that name them and balanced like groups. Adds one column
+    ``<member>_fold`` each. Holding out the rows with any member of fold p leaves
+    training rows that name none of them. Fewer than ``k`` values are an error.
+    """
+    named = df.select(F.explode(F.array_distinct(F.array(*map(_c, members)))).alias("__member"))
+    folds = hold(assign_group_folds(named, k, [F.col("__member")]).folds)
+    for member in members:
+        df = join_group_folds(df, folds, [_c(member)], member_fold(member))
+    return df
+
+
+def member_fold(member: str) -> str:
+    """Name of the column with the fold of a member: ``drug_a_fold`` for ``drug_a_id``."""
+    return f"{member.removesuffix('_id')}_fold"
 
 
 def fold_loads(df: DataFrame, k: int, group: Sequence[Column]) -> DataFrame:

@@ -13,12 +13,15 @@ Steps, in order:
    folds, greedy balanced group folds (drug pairs or caller-chosen columns),
    or a caller's split.
 6. Optionally add each row's mirror image (drug ids swapped) to its fold, then
-   give every row a seeded order key, which shuffles each fold.
-7. Checkpoint the narrow fold table, so both outputs see the same rows, and
-   number the rows (``row_id``).
+   shuffle each fold (``position``) and number all rows in that order (``row_id``).
+7. Checkpoint the narrow fold table, so both outputs see the same rows.
 8. Cut a feature table too large to broadcast to the entities in use, look up
    the varying features (wide joins happen last) and write, per fold, the
-   feature matrix and the metadata table.
+   feature matrix and the metadata table. Tasks take ranges of ``row_id``, so a
+   fold has as many files as its size needs.
+
+A build with drug-pair folds also stores the fold of each pair and the names of
+the features. ``extend_datasets`` reads them to add new experiments to the folds.
 """
 
 from __future__ import annotations
@@ -26,13 +29,14 @@ from __future__ import annotations
 import logging
 import random
 from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from combofold.config import FOLD, MIRRORED, ROW_ID, BuildOptions, Roles
-from combofold.functions.expressions import pair_hi, pair_lo, quote, row_hash
+from combofold.config import FOLD, MIRRORED, POSITION, ROW_ID, BuildOptions, Roles
+from combofold.functions.expressions import pair_hi, pair_lo, quote
 from combofold.operators import clean as clean_ops
 from combofold.operators import features as feature_ops
 from combofold.operators import folds as fold_ops
@@ -44,7 +48,7 @@ from combofold.sources.tables import Inputs
 
 log = logging.getLogger(__name__)
 
-ORDER = "__order"
+PAIR = ("pair_lo", "pair_hi")
 # Target bytes of feature values written by one task, and bytes assumed per value.
 WRITE_BYTES = 64 * 1024 * 1024
 VALUE_BYTES = 12
@@ -72,16 +76,22 @@ class BuildResult:
     meta_schema: StructType
     feature_schema: StructType
     files: list[str]
+    by: tuple[str, ...] = (FOLD,)
 
     def meta(self, spark: SparkSession) -> DataFrame:
-        """The written metadata rows (partitioned layout), with ``fold``."""
+        """The written metadata rows (partitioned layout), with their fold columns."""
         return sinks.read_fold_table(spark, f"{self.output_dir}/meta", self.meta_schema,
-                                     self.options.output_format)
+                                     self.options.output_format, self.by)
 
     def features(self, spark: SparkSession) -> DataFrame:
-        """The written feature rows (partitioned layout), with ``fold``."""
+        """The written feature rows (partitioned layout), with their fold columns."""
         return sinks.read_fold_table(spark, f"{self.output_dir}/features", self.feature_schema,
-                                     self.options.output_format)
+                                     self.options.output_format, self.by)
+
+    def train_test(self, rows: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
+        """Training and held-out rows of a fold, from ``meta`` or ``features``; only their folders are read."""
+        held_out = reduce(Column.__or__, [F.col(c) == fold for c in self.by])
+        return rows.where(~held_out), rows.where(held_out)
 
 
 def usable_experiments(inputs: Inputs, roles: Roles) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -115,12 +125,23 @@ def assign_folds(rows: DataFrame, options: BuildOptions, seed: int, roles: Roles
     raise ValueError(f"unknown split {options.split!r}")
 
 
-def fold_rows(rows: DataFrame, options: BuildOptions, seed: int, roles: Roles) -> DataFrame:
-    """Rows with ``fold`` and ``mirrored``: those given and, if wanted, their mirror images."""
-    folded = assign_folds(rows, options, seed, roles)
+def _with_mirrors(rows: DataFrame, options: BuildOptions, roles: Roles) -> DataFrame:
     if options.reverse_drug_pairs:
-        return clean_ops.augment_reversed_pairs(folded, roles)
-    return folded.withColumn(MIRRORED, F.lit(False))
+        return clean_ops.augment_reversed_pairs(rows, roles)
+    return rows.withColumn(MIRRORED, F.lit(False))
+
+
+def fold_rows(rows: DataFrame, options: BuildOptions, seed: int, roles: Roles) -> DataFrame:
+    """Rows with ``fold`` and ``mirrored``: those given and, if wanted, their mirror images.
+
+    With folds of unseen drugs, a row has a fold for each of its drugs, and
+    ``fold`` numbers the pairs of these.
+    """
+    if options.split == "unseen_drugs":
+        a, b = map(fold_ops.member_fold, (roles.drug_a, roles.drug_b))
+        rows = fold_ops.unseen_member_folds(_with_mirrors(rows, options, roles), options.n_splits, [roles.drug_a, roles.drug_b])
+        return rows.withColumn(FOLD, (_c(a) - 1) * options.n_splits + _c(b))
+    return _with_mirrors(assign_folds(rows, options, seed, roles), options, roles)
 
 
 def report_conflicts(inputs: Inputs, roles: Roles) -> DataFrame:
@@ -142,81 +163,120 @@ def build_datasets(spark: SparkSession, inputs: Inputs, output_dir: str,
         return _build(spark, inputs, output_dir, options, roles)
 
 
-def _build(spark: SparkSession, inputs: Inputs, output_dir: str, options: BuildOptions, roles: Roles) -> BuildResult:
+def _checked(spark: SparkSession, output_dir: str, options: BuildOptions) -> BuildOptions:
+    """The options with a seed, if they are sound and the folder may be written to."""
     if options.layout not in ("partitioned", "flat"):
         raise ValueError(f"unknown layout {options.layout!r}")
+    if options.layout == "flat" and options.split == "unseen_drugs":
+        raise ValueError("folds of unseen drugs share rows, so they need the partitioned layout")
     if options.max_cell_lines is not None and options.max_cell_lines < 0:
         raise ValueError("max_cell_lines must not be negative")
     if options.n_splits < 2:
         raise ValueError(f"the number of folds must be at least 2, got {options.n_splits}")
     if options.mode != "overwrite" and sinks.is_finished(spark, output_dir):
         raise FileExistsError(f"{output_dir} already holds a finished build")
-    seed = options.seed
-    if seed is None:
-        seed = random.randrange(2**31)
-        log.warning("no seed given; drew seed %d", seed)
-        options = replace(options, seed=seed)
+    if left := sinks.other_folds(spark, output_dir, options.layout, options.n_splits):
+        raise FileExistsError(f"{output_dir} holds folds that this build would not replace: {', '.join(left)}")
+    if options.seed is None:
+        options = replace(options, seed=random.randrange(2**31))
+        log.warning("no seed given; drew seed %d", options.seed)
+    return options
 
-    conflicts = report_conflicts(inputs, roles)
+
+def _build(spark: SparkSession, inputs: Inputs, output_dir: str, options: BuildOptions, roles: Roles) -> BuildResult:
+    options = _checked(spark, output_dir, options)
     rows, drugs, cells = usable_experiments(inputs, roles)
     rows = ranking.keep_top_cell_lines(rows, options.max_cell_lines, roles)
     names = variation.non_constant_feature_names(rows, drugs, cells, roles)
+    folded = fold_rows(rows, options, options.seed, roles)
+    return _write(spark, inputs, folded, (drugs, cells), names, output_dir, options, roles)
+
 
+def extend_datasets(spark: SparkSession, inputs: Inputs, built_dir: str, output_dir: str,
+                    options: BuildOptions, roles: Roles = Roles()) -> BuildResult:
+    """Add new experiments to the drug-pair folds of a finished build.
+
+    ``inputs`` holds the new experiments only. Those of a pair placed before join
+    its fold; new pairs go to the folds with the fewest rows. The result is
+    written to a folder of its own, with the feature columns of the first
+    build, which stays as it is, and can be extended in turn. ``options`` must
+    name the same number of folds; a cell-line limit is not applied again.
+    """
+    with releasing_caches():
+        options = _checked(spark, output_dir, replace(options, split="drug_pairs"))
+        if not sinks.is_finished(spark, built_dir):
+            raise FileNotFoundError(f"{built_dir} holds no finished build")
+        placed = spark.read.parquet(f"{built_dir}/groups")
+        names = [r["name"] for r in spark.read.parquet(f"{built_dir}/feature_names").orderBy("at").collect()]
+        rows, drugs, cells = usable_experiments(inputs, roles)
+        a, b = _c(roles.drug_a), _c(roles.drug_b)
+        folded = fold_ops.extend_group_folds(rows, placed, options.n_splits, [pair_lo(a, b), pair_hi(a, b)])
+        return _write(spark, inputs, _with_mirrors(folded, options, roles), (drugs, cells), names, output_dir, options, roles, placed)
+
+
+def _write(spark: SparkSession, inputs: Inputs, folded: DataFrame, tables: tuple[DataFrame, DataFrame], names: list[str],
+           output_dir: str, options: BuildOptions, roles: Roles, placed: DataFrame | None = None) -> BuildResult:
+    """Shuffle the folds, look up the features named and write all tables of a build."""
+    conflicts = report_conflicts(inputs, roles)
     combo_cols = inputs.combinations.columns
-    for helper in (FOLD, MIRRORED, ROW_ID, ORDER):
+    by = tuple(c for c in folded.columns if c not in (*combo_cols, MIRRORED))
+    by = tuple(c for c in by if c != FOLD) or by  # unseen drugs: one fold column per drug
+    for helper in (FOLD, MIRRORED, ROW_ID, POSITION, *by):
         if helper in combo_cols:
             raise ValueError(f"the experiment table must not have a column named {helper!r}")
-    folded = fold_rows(rows, options, seed, roles)
-    order = row_hash(seed + 1, [_c(c) for c in combo_cols] + [F.col(MIRRORED)])
-    narrow = reliable_checkpoint(folded.withColumn(ORDER, order))
-    narrow = narrow.withColumn(ROW_ID, F.monotonically_increasing_id())
-    sizes = {r[FOLD]: r["n"] for r in
-             narrow.groupBy(FOLD).agg(F.count(F.lit(1)).alias("n")).collect()}
-    outside = [f for f in sizes if f is None or not 1 <= f <= options.n_splits]
+    narrow = reliable_checkpoint(fold_ops.shuffled_folds(folded, options.seed + 1))
+    sizes = {r[FOLD]: r["n"] for r in narrow.groupBy(FOLD).agg(F.count(F.lit(1)).alias("n")).collect()}
+    outside = [f for f in sizes if f is None or not 1 <= f <= options.n_splits ** len(by)]
     if outside:
         raise ValueError(f"folds must lie in 1..{options.n_splits}, found {sorted(map(str, outside))}")
-    # The narrow table is small and may sit in few partitions; the feature rows
-    # are wide. Spread the rows so each task writes about WRITE_BYTES of features.
-    parts = write_partitions(spark, sum(sizes.values()), len(names))
-    if narrow.rdd.getNumPartitions() < parts:
-        narrow = narrow.repartition(parts)
+
+    def spread(df: DataFrame, columns: int) -> DataFrame:
+        """Ranges of rows whose ``columns`` values fill one file each, sorted."""
+        parts = write_partitions(spark, sum(sizes.values()), columns)
+        return df.repartitionByRange(parts, ROW_ID).sortWithinPartitions(*by, ROW_ID)
 
     # A feature table too large to broadcast is first cut to the entities still in
     # use, so the lookups broadcast only what the (possibly top-N filtered) rows need.
-    if not fits_broadcast(drugs):
-        drugs = feature_ops.used_feature_rows(drugs, roles.drug_key, rows, [roles.drug_a, roles.drug_b])
-    if not fits_broadcast(cells):
-        cells = feature_ops.used_feature_rows(cells, roles.cell_line_key, rows, [roles.cell_line])
-    tables = feature_ops.role_tables(drugs, cells, names, roles)
-    features = feature_ops.assemble_feature_matrix(narrow, tables, roles, carry=[ROW_ID, FOLD, ORDER])
-    feature_cols = [c for c in features.columns if c not in (ROW_ID, FOLD, ORDER)]
-    meta_cols = list(combo_cols)
+    drugs, cells = tables
+    small = fits_broadcast(drugs), fits_broadcast(cells)
+    if not small[0]:
+        drugs = feature_ops.used_feature_rows(drugs, roles.drug_key, narrow, [roles.drug_a, roles.drug_b])
+    if not small[1]:
+        cells = feature_ops.used_feature_rows(cells, roles.cell_line_key, narrow, [roles.cell_line])
+    role_tables = feature_ops.role_tables(drugs, cells, names, roles)
+    carry = [ROW_ID, *by]
+    flat = options.layout == "flat"
+    # Broadcast lookups keep the ranges of rows; others deal the rows anew.
+    features = feature_ops.assemble_feature_matrix(spread(narrow, len(names)) if all(small) and not flat else narrow, role_tables, roles, carry)
+    feature_cols = [c for c in features.columns if c not in carry]
     files: list[str] = []
     # Whatever an earlier run left unfinished, or may be overwritten, is replaced from here on.
     sinks.mark(spark, output_dir, finished=False)
     sinks.write_table(conflicts, f"{output_dir}/feature_key_report", options.output_format, "overwrite")
-    if options.layout == "partitioned":
-        meta_out = narrow.sortWithinPartitions(FOLD, ORDER).select(
-            *[_c(c) for c in meta_cols], F.col(MIRRORED), F.col(ROW_ID), F.col(FOLD))
-        sinks.write_table(meta_out, f"{output_dir}/meta", options.output_format, "overwrite", [FOLD])
-        feat_out = features.sortWithinPartitions(FOLD, ORDER).selectExpr(
-            *[quote(c) for c in [ROW_ID] + feature_cols + [FOLD]])
-        sinks.write_table(feat_out, f"{output_dir}/features", options.output_format, "overwrite", [FOLD])
-    else:
+    if options.split == "drug_pairs":
+        a, b = _c(roles.drug_a), _c(roles.drug_b)
+        groups = narrow.where(~F.col(MIRRORED)).groupBy(pair_lo(a, b).alias(PAIR[0]), pair_hi(a, b).alias(PAIR[1]), FOLD).agg(F.count("*").alias("rows"))
+        if placed is not None:
+            groups = groups.unionByName(placed).groupBy(*PAIR, FOLD).agg(F.sum("rows").alias("rows"))
+        sinks.write_table(groups, f"{output_dir}/groups", "parquet", "overwrite")
+        sinks.write_table(spark.createDataFrame(list(enumerate(names)), "at int, name string").coalesce(1),
+                          f"{output_dir}/feature_names", "parquet", "overwrite")
+    if flat:
         folds = sorted(sizes)
-        by = [F.col(ORDER), F.col(ROW_ID)]
-        meta_out = narrow.select(*[_c(c) for c in meta_cols], F.col(FOLD), F.col(ORDER), F.col(ROW_ID))
-        files += sinks.write_flat(meta_out, output_dir, "meta", by, folds, drop=[ORDER, ROW_ID])
-        feat_out = features.selectExpr(*[quote(c) for c in feature_cols + [FOLD, ORDER, ROW_ID]])
-        files += sinks.write_flat(feat_out, output_dir, "features", by, folds, drop=[ORDER, ROW_ID])
-
+        meta_out = narrow.select(*[_c(c) for c in combo_cols], F.col(FOLD), F.col(ROW_ID))
+        files += sinks.write_flat(meta_out, output_dir, "meta", [F.col(ROW_ID)], folds, drop=[ROW_ID])
+        feat_out = features.selectExpr(*[quote(c) for c in feature_cols + [FOLD, ROW_ID]])
+        files += sinks.write_flat(feat_out, output_dir, "features", [F.col(ROW_ID)], folds, drop=[ROW_ID])
+    else:
+        meta_out = spread(narrow, len(combo_cols)).select(*[_c(c) for c in (*combo_cols, MIRRORED, ROW_ID, POSITION, *by)])
+        sinks.write_table(meta_out, f"{output_dir}/meta", options.output_format, "overwrite", list(by))
+        feat_out = features.selectExpr(*[quote(c) for c in [ROW_ID, *feature_cols, *by]])
+        sinks.write_table(feat_out if all(small) else spread(feat_out, len(names)), f"{output_dir}/features",
+                          options.output_format, "overwrite", list(by))
     sinks.mark(spark, output_dir, finished=True)
 
-    combo_schema = inputs.combinations.schema
-    meta_schema = StructType(list(combo_schema.fields) + [
-        StructField(MIRRORED, BooleanType(), False), StructField(ROW_ID, LongType(), False)])
+    meta_schema = StructType([*inputs.combinations.schema.fields, StructField(MIRRORED, BooleanType(), False),
+                              StructField(ROW_ID, LongType(), False), StructField(POSITION, LongType(), False)])
     feature_fields = {f.name: f for f in features.schema.fields}
-    feature_schema = StructType([StructField(ROW_ID, LongType(), False)]
-                                + [feature_fields[c] for c in feature_cols])
-    return BuildResult(output_dir, options, names, sizes, conflicts, meta_schema,
-                       feature_schema, files)
+    feature_schema = StructType([StructField(ROW_ID, LongType(), False)] + [feature_fields[c] for c in feature_cols])
+    return BuildResult(output_dir, options, names, sizes, conflicts, meta_schema, feature_schema, files, by)

@@ -7,10 +7,12 @@ DataFrame. They are thin: reading, then one or a few operators.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from combofold.config import FOLD, MIRRORED, ROW_ID, BuildOptions, Roles
+from combofold.config import FOLD, MIRRORED, POSITION, ROW_ID, BuildOptions, Roles
 from combofold.functions.expressions import pair_hi, pair_lo, quote
 from combofold.operators import clean as clean_ops
 from combofold.operators import features as feature_ops
@@ -274,7 +276,7 @@ def run_build(spark: SparkSession, data_dir: str, name: str, options: BuildOptio
 
 def _meta_rows(spark: SparkSession, result: BuildResult) -> DataFrame:
     meta = result.meta(spark)
-    columns = [f.name for f in result.meta_schema.fields if f.name not in (MIRRORED, ROW_ID)]
+    columns = [f.name for f in result.meta_schema.fields if f.name not in (MIRRORED, ROW_ID, POSITION)]
     return meta.select(*[F.col(quote(c)) for c in columns], F.col(FOLD), F.col(MIRRORED))
 
 
@@ -331,6 +333,36 @@ def custom_split_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
                                     custom_split=experiment_id_split))
 
 
+def shuffle_within_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every row in its written fold (1 + experiment_id mod 5), mirrored rows mixed in."""
+    result = run_build(spark, data_dir, "shuffle_within_fold",
+                       BuildOptions(n_splits=5, seed=EXAMPLE_SEED, reverse_drug_pairs=True, custom_split=experiment_id_split))
+    return result.meta(spark).select("experiment_id", ROLES.drug_a, ROLES.drug_b, FOLD, MIRRORED, POSITION)
+
+
+# Where the experiments of the first build end in ``extend_drug_pair_folds``.
+FIRST_BUILD_UNTIL = "2024-01-01T00:00:00Z"
+
+
+def extend_drug_pair_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drug-pair folds (k = 5) of the experiments loaded before 2024, extended by those loaded since."""
+    tables = inputs(spark, data_dir)
+    later = F.col("loaded_at") >= F.lit(FIRST_BUILD_UNTIL).cast("timestamp")
+    options = BuildOptions(n_splits=5, seed=EXAMPLE_SEED, split="drug_pairs")
+    first = build.build_datasets(spark, replace(tables, combinations=tables.combinations.where(~later)),
+                                 new_run_dir(spark, "first_drug_pair_folds"), options, ROLES)
+    added = build.extend_datasets(spark, replace(tables, combinations=tables.combinations.where(later)), first.output_dir,
+                                  new_run_dir(spark, "added_drug_pair_folds"), options, ROLES)
+    return (_meta_rows(spark, first).withColumn("added", F.lit(False))
+            .unionByName(_meta_rows(spark, added).withColumn("added", F.lit(True))).drop(MIRRORED))
+
+
+def unseen_drug_fold_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The build with a fold for every drug (k = 5): a fold holds out all rows with one of its drugs."""
+    result = run_build(spark, data_dir, "unseen_drug_fold_datasets", BuildOptions(n_splits=5, seed=EXAMPLE_SEED, split="unseen_drugs"))
+    return result.meta(spark).drop(MIRRORED, ROW_ID, POSITION)
+
+
 def _example_drug_pair_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the drug-pair example run with their folds, without writing any."""
     rows = ranking.keep_top_cell_lines(usable_rows(spark, data_dir), EXAMPLE_TOP_CELL_LINES, ROLES)
