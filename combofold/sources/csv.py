@@ -22,8 +22,13 @@ from combofold.functions.expressions import quote
 # Field texts read as missing values.
 MISSING_TOKENS = ("", "NA", "NaN", "null")
 
-# Types tried for a feature column, narrowest first; text otherwise.
-FEATURE_TYPES = ("bigint", "double", "boolean")
+# What a value of a column type looks like, narrowest type first; a column is text otherwise.
+# Spark's own casts accept more: "1D" as a double, "yes" and "t" as booleans.
+FEATURE_TYPES = {
+    "bigint": r"[+-]?[0-9]{1,18}",
+    "double": r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?Infinity",
+    "boolean": "(?i)true|false",
+}
 
 # Timestamp text format on write and read: ISO-8601, microseconds, UTC offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -101,6 +106,18 @@ def read_plain_csv(spark: SparkSession, path: str, types: dict[str, str], multi_
     return rows.selectExpr(*[f"CAST({quote(c)} AS {types[c]}) AS {quote(c)}" if c in types else quote(c) for c in rows.columns])
 
 
+def column_types(rows: DataFrame, columns: list[str]) -> dict[str, str]:
+    """The narrowest type that fits every value of each text column, NULL aside.
+
+    All columns go into one long table of (column, value), which each task
+    reduces to a row of flags per column.
+    """
+    values = rows.select(F.posexplode(F.expr(f"array({','.join(map(quote, columns))})")).alias("at", "value"))
+    fits = [F.every(F.col("value").rlike(rf"\A({pattern})\z")).alias(t) for t, pattern in FEATURE_TYPES.items()]
+    found = {r["at"]: r for r in values.where("value is not null").groupBy("at").agg(*fits).collect()} if columns else {}
+    return {c: next((t for t in FEATURE_TYPES if i not in found or found[i][t]), "string") for i, c in enumerate(columns)}
+
+
 def read_typed_csv(spark: SparkSession, path: str, key: str, multi_line: bool = True) -> DataFrame:
     """Read a feature table: the key as text, every other column as the narrowest type its values fit.
 
@@ -108,8 +125,20 @@ def read_typed_csv(spark: SparkSession, path: str, key: str, multi_line: bool =
     stays one, and a column without any value is a number column too.
     """
     rows = _without_tokens(read_text(spark, path, multi_line))
-    columns = [c for c in rows.columns if c != key]
-    fits = rows.selectExpr(*[f"every({quote(c)} IS NULL OR try_cast({quote(c)} AS {t}) IS NOT NULL) AS `{i}_{t}`"
-                             for i, c in enumerate(columns) for t in FEATURE_TYPES]).first()
-    types = {c: next((t for t in FEATURE_TYPES if fits[f"{i}_{t}"] is not False), "string") for i, c in enumerate(columns)}
+    types = column_types(rows, [c for c in rows.columns if c != key])
     return rows.selectExpr(*[quote(c) if c == key else f"CAST({quote(c)} AS {types[c]}) AS {quote(c)}" for c in rows.columns])
+
+
+def feature_values(features: DataFrame, key: str) -> DataFrame:
+    """A feature table as one row per row and column: ``key_value``, ``column_name``, ``is_numeric``, ``number``, ``text``.
+
+    Booleans count as the numbers 1 and 0. Missing values are NULL in both.
+    """
+    cells = []
+    for field in features.schema.fields:
+        if field.name != key:
+            is_text, ref = isinstance(field.dataType, StringType), quote(field.name)
+            name = field.name.replace("\\", "\\\\").replace("'", "\\'")
+            number, text = ("CAST(NULL AS DOUBLE)", ref) if is_text else (f"CAST({ref} AS DOUBLE)", "CAST(NULL AS STRING)")
+            cells.append(f"struct('{name}' AS column_name, {str(not is_text).lower()} AS is_numeric, {number} AS number, {text} AS text)")
+    return features.selectExpr(f"{quote(key)} AS key_value", f"inline(array({','.join(cells)}))")

@@ -165,7 +165,7 @@ def start_dedupe(spark: SparkSession, landing_dir: str, output_dir: str, checkpo
         rows = batch.dropDuplicates([id_column]).withColumn(LOADED_MONTH, F.trunc(loaded, "month")).persist()
         months = [r[0] for r in rows.select(LOADED_MONTH).distinct().collect()]
         try:
-            stored = batch.sparkSession.read.parquet(output_dir).where(F.col(LOADED_MONTH).isin(months)).select(id_column)
+            stored = batch.sparkSession.read.schema(rows.schema).parquet(output_dir).where(F.col(LOADED_MONTH).isin(months)).select(id_column)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise

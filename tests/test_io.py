@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from combofold.operators import folds
+from combofold.session import new_run_dir
+from combofold.sources import csv
 from combofold.sources.csv import read_csv, write_csv
 from combofold.sources.tables import COMBINATIONS_SCHEMA, SchemaMismatch, check_schema
 from combofold.streaming import ingest
@@ -128,3 +130,25 @@ def test_deduplication_keeps_rows_that_land_late(spark):
     stored = ingest.read_stream_output(spark, f"{base}/out")
     assert stored.columns == COMBINATIONS_SCHEMA.names
     assert sorted(r["experiment_id"] for r in stored.collect()) == [1, 2, 3]
+
+
+def test_columns_are_numbers_only_if_every_value_is_one(spark):
+    columns = {"whole": ["1", "-2", None], "real": ["1", "2.5e3", ".5"], "flag": ["true", "False", None], "code": ["1D", "2", "3"],
+               "answer": ["yes", "no", None], "spaced": [" 1", "2", "3"], "empty": [None, None, None], "it's `odd`": ["a", None, " b "]}
+    rows = spark.createDataFrame(list(zip("xyz", *columns.values())), ", ".join(f"`{c.replace('`', '``')}` string" for c in ["key", *columns]))
+    types = csv.column_types(rows, list(columns))
+    assert list(types.values()) == ["bigint", "double", "boolean", "string", "string", "string", "bigint", "string"]
+    path = f"{new_run_dir(spark, 'typed')}/features"
+    csv.write_csv(rows, path)
+    cells = {(r.key_value, r.column_name): (r.is_numeric, r.number, r.text) for r in csv.feature_values(csv.read_typed_csv(spark, path, "key"), "key").collect()}
+    assert len(cells) == 24 and cells["y", "real"] == (True, 2500.0, None) and cells["y", "flag"] == (True, 0.0, None)
+    assert cells["x", "code"] == (False, None, "1D") and cells["z", "it's `odd`"] == (False, None, " b ")
+
+
+def test_a_deduplicating_stream_goes_on_after_an_empty_first_file(spark):
+    base = new_run_dir(spark, "empty-first")
+    options = ingest.StreamOptions(max_files_per_trigger=1, available_now=True)
+    for rows in ([], [experiment(1), experiment(1), experiment(2)], [experiment(2), experiment(3)]):
+        combos(spark, rows).coalesce(1).write.mode("append").parquet(f"{base}/landing")
+        ingest.start_dedupe(spark, f"{base}/landing", f"{base}/out", f"{base}/checkpoint", options).awaitTermination()
+    assert sorted(r.experiment_id for r in ingest.read_stream_output(spark, f"{base}/out").collect()) == [1, 2, 3]
