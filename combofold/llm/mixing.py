@@ -120,11 +120,12 @@ class MixPlan:
         so_far = F.sum("words").over(of_source.orderBy(F.xxhash64(F.lit(seed), "source", "block"), "block"))
         blocks = (blocks.withColumn("epochs", epochs)
                   .withColumn("room", F.col("target") - F.col("epochs") * F.col("source_size"))
-                  .withColumn("again", so_far <= F.col("room"))
+                  .withColumn("so_far", so_far)
+                  .withColumn("again", F.col("so_far") <= F.col("room"))
                   .withColumn("room", F.col("room") - F.sum(F.when(F.col("again"), F.col("words")).otherwise(0)).over(of_source)))
-        # What is left of the target comes from one more block of each source, the one nearest in size.
-        nearest = F.row_number().over(of_source.orderBy(F.abs(F.col("words") - F.col("room")), "block"))
-        partial = (blocks.where("not again and words > 0 and room > 0").withColumn("nearest", nearest).where("nearest = 1")
+        # What is left of the target comes from the next block of each source, which always has enough words.
+        place = F.row_number().over(of_source.orderBy("so_far"))
+        partial = (blocks.where("not again and words > 0 and room > 0").withColumn("place", place).where("place = 1")
                    .select(F.col("source").alias("_source"), F.col("block").alias("_block"), "room"))
         inside = self.rows.join(self._small(partial), F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
         taken = F.sum("size").over(Window.partitionBy("source", "block").orderBy("order").rowsBetween(Window.unboundedPreceding, 0))

@@ -8,6 +8,7 @@ doesn't have for the current rules, and joins the findings back to all paths.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.errors import AnalysisException
@@ -17,8 +18,6 @@ from pyspark.sql import functions as F
 from combofold.llm.common import map_texts
 from combofold.session import reliable_checkpoint
 
-RULES_VERSION = "1"
-
 # Kind, pattern, group that must reach a length, and that length. A match that is too short is dropped.
 RULES = [
     ("assign", re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""), 1, 12),
@@ -26,6 +25,10 @@ RULES = [
     ("hex", re.compile(r"[0-9a-f]+"), 0, 16),
 ]
 
+# Findings of other rules are not reused.
+RULES_VERSION = hashlib.sha256(repr([(kind, rule.pattern, *rest) for kind, rule, *rest in RULES]).encode()).hexdigest()[:16]
+LEDGER = "blob string, rules string, spans array<string>"
+
 # Cheap tests on the lower-cased bytes that each rule's matches pass.
 _HINTS = {
     "assign": lambda low: any(word in low for word in (b"passw", b"secret", b"token", b"apikey", b"api_key")),
@@ -48,11 +51,11 @@ def secret_spans(text: bytes | None) -> list[str]:
 
 def _read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     try:
-        scans = spark.read.parquet(ledger)
+        scans = spark.read.schema(LEDGER).parquet(ledger)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        scans = spark.createDataFrame([], "blob string, rules string, spans array<string>")
+        scans = spark.createDataFrame([], LEDGER)
     return scans.where(F.col("rules") == RULES_VERSION)
 
 
