@@ -17,17 +17,33 @@ from combofold.llm.simhash import drop_near_duplicates
 from combofold.session import new_run_dir
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The documents with numbered columns, so that results cannot replace one, and the new name of each."""
+    names = {c: f"column_{i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts and texts without a letter."""
-    found = identify_languages(docs, LanguageModel.fit(docs))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    """Drop documents without a recognisable language: null texts and texts without a letter.
+
+    Without any labelled document no language can be learned, and the same
+    documents go. All columns and repeated rows stay as they are.
+    """
+    rows, names = _numbered(docs)
+    model = LanguageModel.fit(rows, names["text"], names["lang"])
+    if model.languages:
+        rows = identify_languages(rows, model, names["text"]).where(F.col("lang_pred") != UNDETERMINED)
+    else:
+        rows = rows.where(F.col(names["text"]).rlike(r"\p{L}"))
+    return rows.select(*(F.col(n).alias(c) for c, n in names.items()))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut lines that recur across documents; documents with nothing left go."""
-    cut = drop_repeated_lines(docs, LineIndex.of(docs))
+    """Cut lines that recur across documents; documents with nothing left go. All columns but the text stay as they are."""
+    rows, names = _numbered(docs)
+    cut = drop_repeated_lines(rows, LineIndex.of(rows, names["doc_id"], names["text"]), names["doc_id"], names["text"])
     kept = cut.where((F.col("n_dropped") == 0) | F.col("kept_text").rlike(r"[^\x20\x09-\x0D]"))
-    return kept.select(*(F.col("kept_text" if c == "text" else c).alias(c) for c in docs.columns))
+    return kept.select(*(F.col("kept_text" if c == "text" else n).alias(c) for c, n in names.items()))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
