@@ -195,8 +195,9 @@ def _search(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Re
     def repeated() -> Iterator[pa.RecordBatch]:
         if words:
             index = WordIndex(np.concatenate(words), np.cumsum([len(w) for w in words]))
-            for found, start, end in index.repeated(min_words, np.array(weights)):
-                yield _batch(gram=np.array(grams)[found], segment=np.array(segments)[found], start=start, end=end)
+            keys = np.array([grams, segments])
+            found, start, end = map(np.concatenate, zip(*index.repeated(min_words, np.array(weights)), (keys[0, :0],) * 3))
+            yield _batch(gram=keys[0, found], segment=keys[1, found], start=start, end=end)
 
     for batch in batches:
         for gram, segment, n, text in zip(*(c.to_pylist() for c in batch.columns)):

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 
-_WORD = 64
-
 
 class RankedBits:
     """A bit vector in 64-bit words, with the number of ones before each word."""
@@ -19,11 +17,11 @@ class RankedBits:
         return cls(pack(bits))
 
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
-        return (self.words[at // _WORD] >> (at % _WORD).astype(np.uint64)) & np.uint64(1) == 1
+        return (self.words[at >> 6] >> (at & 63).view(np.uint64)) & np.uint64(1) == 1
 
     def rank(self, at: np.ndarray) -> np.ndarray:
         """Ones before each position; a position may be one past the last bit."""
-        word, bit = at // _WORD, (at % _WORD).astype(np.uint64)
+        word, bit = at >> 6, (at & 63).view(np.uint64)
         below = (np.uint64(1) << bit) - np.uint64(1)
         return self.before[word] + np.bitwise_count(self.words[word] & below)
 

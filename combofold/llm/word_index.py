@@ -15,18 +15,30 @@ from combofold.llm.ranked_bits import RankedBits
 
 
 def _suffix_order(text: np.ndarray) -> np.ndarray:
-    """Start of each suffix in sorted order, by doubling the length compared."""
-    rank = np.unique(text, return_inverse=True)[1].astype(np.int64)
-    length = 1
+    """Start of each suffix in sorted order.
+
+    The suffixes are sorted by their first words; those still tied are sorted on,
+    by twice as many words each time.
+    """
+    n, length = len(text), 2
+    after = np.r_[text, np.zeros(n, np.int64)]  # a suffix that ends early is unique before that matters
+    keys = text * (int(text.max()) + 1) + after[1:n + 1]
+    order = np.argsort(keys)
+    keys = keys[order]
+    open_ = np.arange(n)  # places in the order whose suffixes are tied, or were until now
+    rank = np.zeros(n + 1, np.int64)
     while True:
-        after = np.r_[rank[length:] + 1, np.zeros(min(length, len(rank)), np.int64)]
-        keys = rank * (len(rank) + 1) + after
-        order = np.argsort(keys, kind="stable")
-        steps = np.diff(keys[order]) > 0
-        rank = np.empty_like(rank)
-        rank[order] = np.r_[0, np.cumsum(steps)]
-        if steps.all():
+        new = np.r_[True, keys[1:] > keys[:-1]]
+        first = open_[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+        rank[order[open_]] = first
+        tied = ~new | ~np.r_[new[1:], True]
+        open_ = open_[tied]
+        if not len(open_):
             return order
+        starts = order[open_]
+        keys = rank[starts] * (n + 1) + rank[np.minimum(starts + length, n)]
+        by_key = np.argsort(keys)
+        order[open_], keys = starts[by_key], keys[by_key]
         length *= 2
 
 
