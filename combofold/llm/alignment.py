@@ -13,7 +13,7 @@ token of one vocabulary stands for which of the other.
 3. A second pass aligns the documents again and looks up the counts of their pairs.
 
 Neither tokenizer merges a space into what stands before it, so a text is cut
-before its spaces into units that are encoded on their own. A unit recurs often,
+at its spaces into units that are encoded on their own. A unit recurs often,
 and its alignment is kept.
 """
 
@@ -24,6 +24,7 @@ import json
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
@@ -39,10 +40,11 @@ from combofold.session import reliable_checkpoint
 SHARD_PAIRS = 1 << 16  # pairs hashed together by one task
 BLOCK_SHARDS = 64  # shards sent to the executors at once: about 4 million pairs, 70 MB
 PIECE_CHARS = 1 << 20  # a longer text is read in pieces of about this size
-KEPT_UNITS, KEPT_CHARS = 1 << 17, 1 << 22  # alignments kept by a task
+KEPT_UNITS, KEPT_CHARS = 1 << 18, 1 << 23  # alignments kept by a task
 HELD_PAIRS = 1 << 20
 
-_CUT = re.compile(r"(?<=\S)(?=\x20+\S)")
+_CUT = re.compile(r"(?<=\S)\x20(?=\x20*\S)")
+_OTHER_SPACES = re.compile(r"\s\x20|\x20\s|\x20\Z")
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NONE = np.zeros(0, np.int64)
 
@@ -74,8 +76,8 @@ class ByteLevelTokenizer:
                                        mergeable_ranks={t: i for t, i in ranks.items() if i in reachable})
 
     def encode(self, units: list[str]) -> np.ndarray:
-        """The tokens of the joined units."""
-        return self.model.encode_to_numpy("".join(units), disallowed_special=()).astype(np.int64)
+        """The tokens of the units, each after a space."""
+        return self.model.encode_to_numpy(" " + " ".join(units), disallowed_special=()).astype(np.int64)
 
 
 class PieceTokenizer:
@@ -92,34 +94,42 @@ class PieceTokenizer:
                        for i, p in enumerate(pieces)]
 
     def encode(self, units: list[str]) -> np.ndarray:
-        """The tokens of the joined units; each starts with a space."""
-        return np.fromiter(chain.from_iterable(self.model.encode([u[1:] for u in units], num_threads=1)), np.int64)
+        """The tokens of the units, each after a space."""
+        return np.fromiter(chain.from_iterable(self.model.encode(units, num_threads=1)), np.int64)
 
 
 Tokenizers = Callable[[], tuple[ByteLevelTokenizer, PieceTokenizer]]
 
 
 def token_files(byte_level: str, pieces: str) -> Tokenizers:
-    """The tokenizers of two files that every executor can read."""
-    return lambda: (ByteLevelTokenizer(byte_level), PieceTokenizer(pieces))
+    """The tokenizers of two files that every executor can read; a worker loads them once."""
+    return partial(_load, byte_level, pieces)
+
+
+@lru_cache(maxsize=1)
+def _load(byte_level: str, pieces: str) -> tuple[ByteLevelTokenizer, PieceTokenizer]:
+    return ByteLevelTokenizer(byte_level), PieceTokenizer(pieces)
 
 
 def unit_runs(texts: list[bytes | None]) -> Iterator[list[tuple[int, list[str]]]]:
-    """Each text after a space, cut before its spaces into units.
+    """Each text cut into units at spaces that follow a word and go before one.
 
+    A unit stands for itself after a space; a text's first one gets its own.
     Yields runs of bounded size, each a list of (number of the text, units);
     a long text goes on in the next run.
     """
     run, size = [], 0
     for i, text in enumerate(texts):
-        text = " " + text.decode(errors="replace") if text else ""
+        text = text.decode(errors="replace") if text else ""
         start = 0
         while start < len(text):
             cut = _CUT.search(text, start + PIECE_CHARS)
             end = cut.start() if cut else len(text)
-            run.append((i, _CUT.split(text[start:end])))
+            piece = text[start:end]
+            plain = piece[0] != " " and not _OTHER_SPACES.search(piece)
+            run.append((i, piece.split(" ") if plain else _CUT.split(piece)))
             size += end - start
-            start = end
+            start = end + 1
             if size >= PIECE_CHARS:
                 yield run
                 run, size = [], 0
@@ -166,7 +176,7 @@ class Aligner:
 
     def _align(self, units: list[str]) -> None:
         a, b = self.first.encode(units), self.second.encode(units)
-        raw = "".join(units).encode(errors="replace")
+        raw = f" {' '.join(units)}".encode(errors="replace")
         if any(b"".join(map(x.tokens.__getitem__, ids.tolist())) != raw for x, ids in ((self.first, a), (self.second, b))):
             if len(units) > 1:
                 self._align(units[:len(units) // 2])
@@ -175,9 +185,11 @@ class Aligner:
                 self._keep(units, np.array([[0] * 6 + [1]]), _NONE, np.zeros(2, np.int64), [""])
             return
         a_ends, b_ends = self.sizes[0][a].cumsum(), self.sizes[1][b].cumsum()
-        a_last, b_last = np.isin(a_ends, b_ends), np.isin(b_ends, a_ends)  # tokens that end a group
+        ends = np.zeros((2, len(raw) + 1), bool)  # by byte: whether a token of each kind ends there
+        ends[0, a_ends] = ends[1, b_ends] = True
+        a_last, b_last = ends[1, a_ends], ends[0, b_ends]  # tokens that end a group
         a_group, b_group = (last.cumsum() - last for last in (a_last, b_last))
-        unit_ends = np.cumsum([len(u.encode(errors="replace")) for u in units])
+        unit_ends = np.cumsum([len(u.encode(errors="replace")) + 1 for u in units])
         unit = np.searchsorted(unit_ends, a_ends[a_last])  # of each group
 
         a_at, a_id, a_times = _counted(a_group, a, len(self.first.tokens))
