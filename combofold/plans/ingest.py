@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from combofold.config import Roles
 from combofold.operators import clean as clean_ops
 from combofold.plans.build import report_conflicts
-from combofold.sources.tables import Inputs, read_combinations, read_features
+from combofold.sources.file_check import check_files
+from combofold.sources.tables import COMBINATIONS_SCHEMA, Inputs, read_combinations, read_features
 
 TABLE = "table"
 
@@ -50,3 +51,20 @@ def ingest_combinations(spark: SparkSession, combinations_path: str, drug_featur
     out = status.withColumn(TABLE, F.when(F.col("status") == clean_ops.OK, "clean").otherwise("quarantine"))
     out.write.mode(mode).partitionBy(TABLE).parquet(output_dir)
     return IngestResult(output_dir, conflicts)
+
+
+def accept_fitting_files(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
+    """Store the rows of the landed files that fit the declared schema, and report on all files.
+
+    ``output_dir/file_check`` has one row per file (see ``check_files``); those
+    with a ``problem`` are left out and need a new export. The rows of the
+    others go to ``output_dir/combinations``, the experiment table of a build.
+    Returns the report.
+    """
+    check_files(spark, landing_dir, COMBINATIONS_SCHEMA).write.parquet(f"{output_dir}/file_check")
+    report = spark.read.parquet(f"{output_dir}/file_check")
+    fitting = [r.path for r in report.where(F.col("problem").isNull()).select("path").collect()]
+    rows = (spark.read.schema(COMBINATIONS_SCHEMA).parquet(*fitting) if fitting
+            else spark.createDataFrame([], COMBINATIONS_SCHEMA))
+    rows.write.parquet(f"{output_dir}/combinations")
+    return report

@@ -7,7 +7,6 @@ silently producing NULL columns.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +20,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from combofold.sources.file_check import check_schema
+
 # Declared schema of the experiment table, in its column order.
 COMBINATIONS_SCHEMA = StructType([
     StructField("experiment_id", LongType(), False),
@@ -42,10 +43,6 @@ DRUG_FEATURES = "drug_features"
 CELL_LINE_FEATURES = "cell_line_features"
 
 
-class SchemaMismatch(ValueError):
-    """Raised when stored files do not carry the declared schema."""
-
-
 @dataclass(frozen=True)
 class Inputs:
     """The three tables of one build."""
@@ -55,33 +52,10 @@ class Inputs:
     cell_line_features: DataFrame
 
 
-FOOTERS_AT_ONCE = 16
-
-
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _same_fields(found: StructType, declared: StructType) -> bool:
-    got = {f.name: f.dataType for f in found.fields}
-    return all(got.get(f.name) == f.dataType for f in declared.fields) and \
-        len(got) == len(declared.fields)
-
-
-def check_schema(spark: SparkSession, path: str, declared: StructType) -> None:
-    """Fail unless every file under ``path`` has exactly the declared columns.
-
-    Each file is held against the schema on its own, since merged schemas hide
-    a column that only some files lack. Only footers are read, many at a time.
-    """
-    files = spark.read.schema(declared).parquet(path).inputFiles()
-    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
-        schemas = pool.map(lambda file: spark.read.parquet(file).schema, files)
-        wrong = [file for file, found in zip(files, schemas) if not _same_fields(found, declared)]
-    if wrong:
-        raise SchemaMismatch(f"{len(wrong)} files differ from the declared {declared.simpleString()}: {', '.join(wrong)}")
-
-
 def read_combinations(spark: SparkSession, path: str, validate: bool = True) -> DataFrame:
     """Read experiments from Parquet with the declared schema."""
     if validate:

@@ -33,7 +33,8 @@ from combofold.config import Roles
 from combofold.functions.expressions import quote
 from combofold.operators import clean as clean_ops
 from combofold.operators.ids import PAIR_HI, PAIR_LO, with_pair
-from combofold.sources.tables import COMBINATIONS_SCHEMA, check_schema
+from combofold.sources.file_check import check_schema
+from combofold.sources.tables import COMBINATIONS_SCHEMA
 
 BATCH_ID = "batch_id"
 LOADED_MONTH = "loaded_month"

@@ -11,10 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from combofold.operators import folds
+from combofold.plans.ingest import accept_fitting_files
 from combofold.session import new_run_dir
-from combofold.sources import csv
+from combofold.sources import csv, file_check
 from combofold.sources.csv import read_csv, write_csv
-from combofold.sources.tables import COMBINATIONS_SCHEMA, SchemaMismatch, check_schema
+from combofold.sources.file_check import SchemaMismatch, check_files, check_schema
+from combofold.sources.tables import COMBINATIONS_SCHEMA
 from combofold.streaming import ingest
 
 UTC = dt.timezone.utc
@@ -152,3 +154,46 @@ def test_a_deduplicating_stream_goes_on_after_an_empty_first_file(spark):
         combos(spark, rows).coalesce(1).write.mode("append").parquet(f"{base}/landing")
         ingest.start_dedupe(spark, f"{base}/landing", f"{base}/out", f"{base}/checkpoint", options).awaitTermination()
     assert sorted(r.experiment_id for r in ingest.read_stream_output(spark, f"{base}/out").collect()) == [1, 2, 3]
+
+
+def test_every_landed_file_is_judged_and_only_fitting_ones_are_loaded(spark):
+    base = tempfile.mkdtemp(prefix="exports-")
+    good = combos(spark, [experiment(1)])
+    exports = {
+        "fits": good.select(*reversed(good.columns)),
+        "lacks": good.drop("synergy").withColumn("note", F.lit("x")),
+        "retyped": good.withColumn("plate_id", F.lit("p")),
+        "local time": good.withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ntz")),
+        "more": good.withColumn("tags", F.array(F.lit("x"))),
+        "empty": good.limit(0),
+    }
+    for name, rows in exports.items():
+        rows.coalesce(1).write.parquet(f"{base}/landing/export={name}")
+    os.makedirs(f"{base}/landing/export=broken")
+    with open(f"{base}/landing/export=broken/part-0.parquet", "w") as file:
+        file.write("made-up bytes that are no Parquet file")
+    report = accept_fitting_files(spark, f"{base}/landing", f"{base}/out").collect()
+    found = {r.path.split("export=")[1].split("/")[0]: (r.rows, r.problem, r.column_name) for r in report}
+    assert found == {
+        "fits": (1, None, None), "lacks": (1, "missing", "synergy"), "retyped": (1, "type", "plate_id"),
+        "local time": (1, "type", "loaded_at"), "more": (1, "extra", "tags"), "empty": (0, None, None),
+        "broken": (None, "unreadable", None)}
+    assert [r.experiment_id for r in spark.read.parquet(f"{base}/out/combinations").collect()] == [1]
+    # File systems that only Spark can open give the same findings.
+    declared = {f.name: f.dataType.simpleString() for f in COMBINATIONS_SCHEMA}
+    for r in report:
+        if r.problem != "unreadable":
+            assert file_check._judge_with_reader(spark, r.path, declared) == tuple(r)
+
+
+def test_many_files_are_checked_in_few_jobs(spark):
+    path = tempfile.mkdtemp(prefix="many-") + "/t"
+    combos(spark, [experiment(i) for i in range(300)]).repartition(300, "experiment_id").write.option("maxRecordsPerFile", 1).parquet(path)
+    files = len(spark.read.parquet(path).inputFiles())
+    assert files >= 100
+    spark.sparkContext.setJobGroup("schema check", "files of one folder")
+    try:
+        assert check_files(spark, path, COMBINATIONS_SCHEMA).where("problem is null").count() == files
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("schema check")) < 10
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
