@@ -175,16 +175,36 @@ def _word_count(text: Column) -> Column:
     return F.regexp_count(F.lower(text), F.lit(WORD_PATTERN))
 
 
+def _block_count(benchmark: DataFrame, text_col: str) -> int:
+    return (benchmark.agg(F.sum(_word_count(F.col(text_col)))).first()[0] or 0) // BLOCK_WORDS + 1
+
+
 def item_blocks(benchmark: DataFrame, id_col: str, text_col: str, min_words: int) -> Iterator[ItemAutomaton]:
     """Automata over all items, each built from a block of bounded size."""
     items = benchmark.select(F.col(id_col).cast("string").alias("item"), F.col(text_col).alias("text")).where("text is not null")
-    total = items.agg(F.sum(_word_count(F.col("text")))).first()[0] or 0
-    blocks = total // BLOCK_WORDS + 1
+    blocks = _block_count(items, "text")
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         yield ItemAutomaton([(r.item, r.text.encode()) for r in rows], min_words)
 
 
+def _cut(text: bytes, words: Words, hit: np.ndarray) -> bytes:
+    """The text without the words hit and what lies between them."""
+    edges = np.flatnonzero(np.diff(np.r_[False, hit, False]))
+    keep = np.r_[0, np.c_[words.starts[edges[::2]], words.ends[edges[1::2] - 1]].ravel(), len(text)]
+    return b"".join(text[a:b] for a, b in keep.reshape(-1, 2).tolist())
+
+
+def _cut_hits(texts: list[bytes], hits: list[list[int]]) -> dict:
+    cut = []
+    for text, places in zip(texts, hits):
+        words = Words([text])
+        hit = np.zeros(len(words.starts), bool)
+        hit[places] = True
+        cut.append(_cut(text, words, hit))
+    return {"cut_text": cut}
+
+
 def _without(text: bytes, automaton: ItemAutomaton) -> bytes:
     """Cut all matches, and those that closing the gaps creates."""
     while True:
@@ -194,9 +214,7 @@ def _without(text: bytes, automaton: ItemAutomaton) -> bytes:
             hit[start:end] = True
         if not hit.any():
             return text
-        edges = np.flatnonzero(np.diff(np.r_[False, hit, False]))
-        keep = np.r_[0, np.c_[words.starts[edges[::2]], words.ends[edges[1::2] - 1]].ravel(), len(text)]
-        text = b"".join(text[a:b] for a, b in keep.reshape(-1, 2).tolist())
+        text = _cut(text, words, hit)
 
 
 def _matcher(automaton: ItemAutomaton, cut: bool):
@@ -249,21 +267,31 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_col: str =
                           min_words: int = 10, max_coverage: float = 0.5) -> DataFrame:
     """Cut matches out of the texts; drop documents that consist mostly of them.
 
-    A document goes if more than ``max_coverage`` of its words are hit by one
-    block of items. All others keep their columns and the text outside the
-    matches, unchanged if there are none.
+    A document goes if more than ``max_coverage`` of its words are hit by the
+    items together. All others keep their columns and the text outside the
+    matches, unchanged if there are none. Closing a gap can make a new match,
+    which is cut as well. How many blocks hold the items makes no difference.
     """
     columns = docs.columns
-    clean = docs
-    for i, automaton in enumerate(item_blocks(benchmark, item_id_col, item_text_col, min_words)):
+    rows = docs.toDF(*(f"_{n}" for n in range(len(columns))))
+    text = f"_{columns.index(text_col)}"
+    if _block_count(benchmark, item_text_col) == 1:
+        automaton = next(item_blocks(benchmark, item_id_col, item_text_col, min_words))
         shared = docs.sparkSession.sparkContext.broadcast(automaton)
         added = {"n_words": "bigint", "n_hit": "bigint", "items": "array<string>", "hits": "array<bigint>", "cut_text": "string"}
-        renamed = (reliable_checkpoint(clean) if i else clean).toDF(*(f"_{n}" for n in range(len(columns))))
-        text = f"_{columns.index(text_col)}"
-        found = map_texts(renamed, text, added, lambda b=shared: _matcher(b.value, True))
-        clean = found.where(F.col("n_hit") <= max_coverage * F.col("n_words")).select(
-            *(F.col("cut_text" if f"_{n}" == text else f"_{n}").alias(c) for n, c in enumerate(columns)))
-    return clean
+        found = map_texts(rows, text, added, lambda: _matcher(shared.value, True))
+        clean = found.where(F.col("n_hit") <= max_coverage * F.col("n_words")).withColumn(text, F.col("cut_text"))
+    else:
+        def search(part: DataFrame) -> DataFrame:
+            return reliable_checkpoint(find_benchmark_text(part, benchmark, text, item_id_col, item_text_col, min_words))
+
+        found = search(rows).where(F.col("n_hit") <= max_coverage * F.col("n_words"))
+        clean = found.where("n_hit = 0")
+        while not (hit := found.where("n_hit > 0")).isEmpty():
+            cut = map_texts(hit, text, {"cut_text": "string"}, lambda: _cut_hits, inputs=("hits",))
+            found = search(cut.withColumn(text, F.col("cut_text")).select(rows.columns))
+            clean = clean.unionByName(found.where("n_hit = 0"))
+    return clean.select(*(F.col(f"_{n}").alias(c) for n, c in enumerate(columns)))
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
