@@ -293,3 +293,29 @@ usable_cells AS (
 SELECT * FROM combinations
 WHERE drug_a_id IN (SELECT k FROM usable_drugs) AND drug_b_id IN (SELECT k FROM usable_drugs)
   AND cell_line_id IN (SELECT k FROM usable_cells)"""
+
+# Running totals per subject, looked up at the last load before the measurement.
+EXPERIMENT_HISTORY_SQL = f"""
+WITH {CLEAN_ROWS_CTE},
+known AS (
+    SELECT DISTINCT ON (experiment_id) * FROM clean WHERE synergy IS NOT NULL AND NOT isnan(synergy)
+),
+entries AS (
+    SELECT 'drug:' || drug_a_id AS k, loaded_at, synergy FROM known
+    UNION ALL SELECT 'drug:' || drug_b_id, loaded_at, synergy FROM known
+    UNION ALL SELECT 'pair:' || least(drug_a_id, drug_b_id) || chr(1) || greatest(drug_a_id, drug_b_id), loaded_at, synergy FROM known
+    UNION ALL SELECT 'line:' || cell_line_id, loaded_at, synergy FROM known
+),
+totals AS (
+    SELECT DISTINCT k, loaded_at, count(*) OVER w AS n, avg(synergy) OVER w AS mean FROM entries
+    WINDOW w AS (PARTITION BY k ORDER BY loaded_at RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT experiment_id,
+       coalesce(a.n, 0) AS drug_a_n, a.mean AS drug_a_mean, coalesce(b.n, 0) AS drug_b_n, b.mean AS drug_b_mean,
+       coalesce(p.n, 0) AS pair_n, p.mean AS pair_mean, coalesce(l.n, 0) AS cell_line_n, l.mean AS cell_line_mean
+FROM clean c
+ASOF LEFT JOIN totals a ON a.k = 'drug:' || c.drug_a_id AND c.measured_at > a.loaded_at
+ASOF LEFT JOIN totals b ON b.k = 'drug:' || c.drug_b_id AND c.measured_at > b.loaded_at
+ASOF LEFT JOIN totals p ON p.k = 'pair:' || least(c.drug_a_id, c.drug_b_id) || chr(1) || greatest(c.drug_a_id, c.drug_b_id)
+                       AND c.measured_at > p.loaded_at
+ASOF LEFT JOIN totals l ON l.k = 'line:' || c.cell_line_id AND c.measured_at > l.loaded_at"""

@@ -16,7 +16,7 @@ from combofold.config import FOLD, MIRRORED, POSITION, ROW_ID, BuildOptions, Rol
 from combofold.functions.expressions import pair_hi, pair_lo, quote
 from combofold.operators import clean as clean_ops
 from combofold.operators import features as feature_ops
-from combofold.operators import folds
+from combofold.operators import folds, history
 from combofold.operators import ids as id_ops
 from combofold.operators import baselines, ranking, reports, sketches, variation
 from combofold.plans import build
@@ -489,6 +489,11 @@ def approx_largest_drug_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Baselines and models -----------------------------------------------------------
 
+def experiment_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What results loaded before each usable experiment was measured said about its drugs, pair and cell line."""
+    return history.history_features(usable_rows(spark, data_dir), ROLES)
+
+
 def _id_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment_id_split(usable_rows(spark, data_dir))
 
