@@ -319,3 +319,45 @@ ASOF LEFT JOIN totals b ON b.k = 'drug:' || c.drug_b_id AND c.measured_at > b.lo
 ASOF LEFT JOIN totals p ON p.k = 'pair:' || least(c.drug_a_id, c.drug_b_id) || chr(1) || greatest(c.drug_a_id, c.drug_b_id)
                        AND c.measured_at > p.loaded_at
 ASOF LEFT JOIN totals l ON l.k = 'line:' || c.cell_line_id AND c.measured_at > l.loaded_at"""
+
+MISSPELT_IDS_CTE = CLEAN_ROWS_CTE + r""",
+drug_keys AS (
+    SELECT DISTINCT smiles AS k, regexp_replace(smiles, '^[\t-\r \x{85}\p{Z}]+|[\t-\r \x{85}\p{Z}]+$', '', 'g') AS form
+    FROM drug_features WHERE smiles IS NOT NULL
+),
+line_keys AS (
+    SELECT DISTINCT name AS k, lower(upper(regexp_replace(name, '[\t-\r \x{85}\p{Z}\x{2010}\x{2011}-]', '', 'g'))) AS form
+    FROM cell_line_features WHERE name IS NOT NULL
+),
+drug_ids AS (SELECT drug_a_id AS id FROM combinations UNION SELECT drug_b_id FROM combinations),
+line_ids AS (SELECT DISTINCT cell_line_id AS id FROM combinations),
+misspelt AS (
+    SELECT 'drug' AS kind, id, k FROM drug_ids JOIN drug_keys
+        ON form = regexp_replace(id, '^[\t-\r \x{85}\p{Z}]+|[\t-\r \x{85}\p{Z}]+$', '', 'g')
+    WHERE id NOT IN (SELECT k FROM drug_keys)
+    UNION ALL
+    SELECT 'cell_line', id, k FROM line_ids JOIN line_keys
+        ON form = lower(upper(regexp_replace(id, '[\t-\r \x{85}\p{Z}\x{2010}\x{2011}-]', '', 'g')))
+    WHERE id NOT IN (SELECT k FROM line_keys)
+)"""
+
+AMBIGUOUS_IDS_SQL = f"""
+WITH {MISSPELT_IDS_CTE}
+SELECT kind, id, k AS key FROM misspelt QUALIFY count(*) OVER (PARTITION BY kind, id) > 1"""
+
+RECOVERED_EXPERIMENTS_SQL = f"""
+WITH {MISSPELT_IDS_CTE},
+fixes AS (SELECT kind, id, min(k) AS k FROM misspelt GROUP BY kind, id HAVING count(*) = 1),
+fixed AS (
+    SELECT experiment_id, coalesce(a.k, drug_a_id) AS drug_a_id, coalesce(b.k, drug_b_id) AS drug_b_id,
+           coalesce(l.k, cell_line_id) AS cell_line_id, drug_a_id AS recorded_drug_a_id,
+           drug_b_id AS recorded_drug_b_id, cell_line_id AS recorded_cell_line_id
+    FROM combinations c
+    LEFT JOIN fixes a ON a.kind = 'drug' AND a.id = c.drug_a_id
+    LEFT JOIN fixes b ON b.kind = 'drug' AND b.id = c.drug_b_id
+    LEFT JOIN fixes l ON l.kind = 'cell_line' AND l.id = c.cell_line_id
+    WHERE coalesce(a.k, b.k, l.k) IS NOT NULL
+)
+SELECT * FROM fixed
+WHERE drug_a_id <> drug_b_id AND drug_a_id IN (SELECT k FROM usable_drugs) AND drug_b_id IN (SELECT k FROM usable_drugs)
+  AND cell_line_id IN (SELECT k FROM usable_cells)"""

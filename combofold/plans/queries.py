@@ -18,7 +18,7 @@ from combofold.operators import clean as clean_ops
 from combofold.operators import features as feature_ops
 from combofold.operators import folds, history
 from combofold.operators import ids as id_ops
-from combofold.operators import baselines, ranking, reports, sketches, variation
+from combofold.operators import baselines, ranking, repair, reports, sketches, variation
 from combofold.plans import build
 from combofold.plans.build import BuildResult
 from combofold.operators.joins import maybe_broadcast
@@ -99,6 +99,20 @@ def feature_key_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         clean_ops.feature_key_conflicts(t.cell_line_features, ROLES.cell_line_key, "cell_line_features"))
 
 
+def recover_misnamed_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Experiments that are usable once slightly misspelt drugs and cell lines are repaired."""
+    t = inputs(spark, data_dir)
+    rows = repair.recover_misnamed(t.combinations, t.drug_features, t.cell_line_features, ROLES)
+    return rows.select("experiment_id", *ROLES.ids, *(repair.RECORDED + c for c in ROLES.ids))
+
+
+def ambiguous_entity_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt drugs and cell lines that several feature keys match, to be decided by hand."""
+    t = inputs(spark, data_dir)
+    ids = repair.misspelt_ids(t.combinations, t.drug_features, t.cell_line_features, ROLES)
+    return ids.where(F.size("keys") > 1).select("kind", "id", F.explode("keys").alias("key"))
+
+
 # Ranking and ids -------------------------------------------------------------
 
 def cell_line_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
