@@ -33,6 +33,9 @@ FEATURE_TYPES = {
 # Timestamp text format on write and read: ISO-8601, microseconds, UTC offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Most rows of a written file. Files whose fields may hold line breaks are read by one task each.
+ROWS_PER_FILE = 500_000
+
 WRITE_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -60,8 +63,8 @@ READ_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists",
               partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as header CSV files."""
-    writer = df.write.mode(mode).options(**WRITE_OPTIONS)
+    """Write ``df`` as header CSV files of at most ``ROWS_PER_FILE`` rows."""
+    writer = df.write.mode(mode).options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

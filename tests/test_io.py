@@ -197,3 +197,11 @@ def test_many_files_are_checked_in_few_jobs(spark):
         assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("schema check")) < 10
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_large_csv_tables_are_written_as_several_files(spark, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 10)
+    path = tempfile.mkdtemp(prefix="csv-") + "/rows"
+    write_csv(combos(spark, [experiment(i) for i in range(25)]).coalesce(1), path)
+    assert len([n for n in os.listdir(path) if n.endswith(".csv")]) == 3
+    assert read_csv(spark, path, COMBINATIONS_SCHEMA).count() == 25
