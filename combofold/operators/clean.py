@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from combofold.config import MIRRORED, Roles
 from combofold.functions.expressions import is_monotherapy, quote
-from combofold.operators.joins import fits_broadcast, semi_join
+from combofold.operators.joins import entity_limit, fits_broadcast, semi_join, split_repeated
 
 # Row statuses of the ingest classification, first match wins.
 MONOTHERAPY = "monotherapy"
@@ -82,8 +82,8 @@ def filter_known_entities(df: DataFrame, drug_keys: DataFrame, cell_keys: DataFr
     """
     drug_key = drug_keys.columns[0]
     cell_key = cell_keys.columns[0]
-    small_drugs = fits_broadcast(drug_keys)
-    small_cells = fits_broadcast(cell_keys)
+    small_drugs = fits_broadcast(drug_keys, entity_limit(drug_keys))
+    small_cells = fits_broadcast(cell_keys, entity_limit(cell_keys))
     out = semi_join(df, roles.drug_a, drug_keys, drug_key, small_drugs)
     out = semi_join(out, roles.drug_b, drug_keys, drug_key, small_drugs)
     return semi_join(out, roles.cell_line, cell_keys, cell_key, small_cells)
@@ -109,8 +109,8 @@ def with_status(combinations: DataFrame, drug_features: DataFrame,
     """
     drug_keys = usable_keys(drug_features, roles.drug_key)
     cell_keys = usable_keys(cell_line_features, roles.cell_line_key)
-    small_drugs = fits_broadcast(drug_keys)
-    small_cells = fits_broadcast(cell_keys)
+    small_drugs = fits_broadcast(drug_keys, entity_limit(drug_keys))
+    small_cells = fits_broadcast(cell_keys, entity_limit(cell_keys))
 
     def flag(df, column, keys, small, name):
         right = keys.select(F.col(quote(keys.columns[0])).alias(f"__{name}"),
@@ -133,10 +133,12 @@ def with_status(combinations: DataFrame, drug_features: DataFrame,
 def dedupe_experiments(df: DataFrame, id_column: str = "experiment_id") -> DataFrame:
     """One row per experiment id; re-exported copies are equal in every column.
 
-    Runs as a hash aggregate with a map-side partial step, so a heavily copied
-    experiment is collapsed before the shuffle.
+    Only rows whose id occurs again are shuffled. They go through an aggregate with
+    a map-side partial step, so a heavily copied experiment is collapsed before that.
     """
-    return df.dropDuplicates([id_column])
+    once, more = split_repeated(df, [id_column])
+    distinct = more.dropDuplicates([id_column])
+    return once.unionByName(distinct) if once else distinct
 
 
 def reverse_drug_pairs(df: DataFrame, roles: Roles = Roles()) -> DataFrame:
