@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 import screens
 from combofold.config import BuildOptions
+from combofold.operators import features, joins
 from combofold.plans import build
 from combofold.plans.build import build_datasets
 from combofold.sources import sinks
@@ -197,3 +198,28 @@ def test_build_without_broadcasts_gives_the_same_folds(spark, random_build):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     for kind in ("meta", "features"):
         assert [_rows([t]) for t in _folds(other, kind)] == [_rows([t]) for t in _folds(random_build[1], kind)]
+
+
+def test_features_of_many_entities_are_looked_up_without_shuffling_rows(spark, monkeypatch):
+    experiments, drugs, lines = screens.frames(spark)
+    names = screens.FEATURES[:-1]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64b")  # less than either feature table
+    try:
+        found = {}
+        for limit in (1 << 20, 0):
+            monkeypatch.setattr(joins, "ENTITY_BYTES", limit)
+            matrix = features.assemble_feature_matrix(experiments, features.role_tables(drugs, lines, names, ROLES), ROLES, [ROLES.drug_a])
+            plan = matrix._jdf.queryExecution().executedPlan().toString()
+            found[limit] = ("SortMergeJoin" in plan, Counter(matrix.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [found[limit][0] for limit in (1 << 20, 0)] == [False, True]
+    assert found[0][1] == found[1 << 20][1]
+
+
+def test_only_repeated_rows_are_set_apart(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (None, "b"), (None, "b"), (3, "c")], "n int, t string")
+    once, more = joins.split_repeated(rows, rows.columns)
+    assert sorted(r["n"] for r in once.collect()) == [2, 3]
+    assert Counter(map(tuple, more.collect())) == {(1, "a"): 2, (None, "b"): 2}
