@@ -223,3 +223,20 @@ def test_only_repeated_rows_are_set_apart(spark):
     once, more = joins.split_repeated(rows, rows.columns)
     assert sorted(r["n"] for r in once.collect()) == [2, 3]
     assert Counter(map(tuple, more.collect())) == {(1, "a"): 2, (None, "b"): 2}
+
+
+@pytest.mark.parametrize("layout", ["flat", "partitioned"])
+def test_rows_are_in_order_before_they_get_wide(spark, monkeypatch, layout):
+    write, plans = sinks.write_table, {}
+
+    def record(df, path, fmt="csv", mode="errorifexists", partition_by=None):
+        if partition_by:  # Spark sorts by the folds unless it knows that the rows are in order
+            plan = df.sortWithinPartitions(*partition_by)._jdf.queryExecution().executedPlan().toString()
+            plans["meta" if "meta" in path.rsplit("/", 1)[1] else "features"] = plan
+        write(df, path, fmt, mode, partition_by)
+
+    monkeypatch.setattr(sinks, "write_table", record)
+    _build(spark, layout=layout)
+    assert sorted(plans) == ["features", "meta"]
+    for plan in plans.values():
+        assert "Sort [" not in plan.split("CollectMetrics")[0]
