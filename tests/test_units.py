@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from combofold.config import Roles
@@ -205,3 +207,20 @@ def test_a_baseline_without_training_rows_is_null(spark):
     rows = spark.createDataFrame([(1, "KT-1", 2.0), (1, "KT-2", 4.0), (2, "KT-1", None)], "fold int, cell_line_id string, synergy double")
     for baseline in (baselines.mean_baseline, baselines.cell_line_mean_baseline):
         assert {r["fold"]: r["rmse"] for r in baseline(rows, 2, R_Y).collect()} == {1: None, 2: None}
+
+
+def test_cv_regression_equals_the_least_squares_solver(spark):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    from combofold.operators import baselines
+
+    rows = [(i % 2 + 1, float(i % 7), None if i % 5 == 0 else float(i * i % 11), 3.0, 2.0 * (i % 7) - i * i % 11 + i % 3) for i in range(60)]
+    matrix = spark.createDataFrame(rows, "fold int, x1 double, x2 double, same double, response double").repartition(3)
+    roles = replace(R_Y, response="response")
+    found = {r["fold"]: r for r in baselines.cv_regression(matrix, 2, ["x1", "x2", "same"], roles).collect()}
+    for p in (1, 2):
+        mean = matrix.where(f"fold != {p}").agg({"x2": "avg"}).first()[0]
+        data = VectorAssembler(inputCols=["x1", "x2", "same"], outputCol="x").transform(matrix.fillna({"x2": mean}))
+        model = LinearRegression(featuresCol="x", labelCol="response", regParam=1.0).fit(data.where(f"fold != {p}"))
+        assert found[p]["rmse"] == pytest.approx(model.evaluate(data.where(f"fold = {p}")).rootMeanSquaredError, rel=1e-9)
