@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from combofold.config import Roles
 from combofold.operators import history, repair
 
 COLUMNS = "experiment_id long, drug_a_id string, drug_b_id string, cell_line_id string, synergy double"
@@ -36,3 +37,13 @@ def test_misspelt_ids_are_repaired_only_if_one_key_matches(spark):
     assert got == [(1, "CCO", "cco", "KT-1", "kt1"), *[(4, "CCO", "cco", "ΟΔΟΣ 2", "οδος2")] * 2]
     unclear = {(r.kind, r.id): r["keys"] for r in repair.misspelt_ids(df, drugs, lines).where("size(keys) > 1").collect()}
     assert unclear == {("drug", "\tN"): [" N ", "N"], ("cell_line", "ab3"): ["A-B3", "AB-3"]}
+
+
+def test_equal_names_get_equal_numbers_in_either_role(spark):
+    named = [("x", "y", "l"), ("y", "x", "m"), (None, "z", None)]
+    rows = spark.createDataFrame(named, "drug_a_id string, drug_b_id string, cell_line_id string").coalesce(1)
+    found = [tuple(r) for r in history._numbered(rows, Roles()).collect()]
+    numbers = {name: number for row, new in zip(named, found) for name, number in zip(row[:2], new[:2])}
+    assert found[0][:2] == found[1][1::-1] and len(set(numbers.values())) == 4 and numbers[None] is None
+    assert found[0][2] != found[1][2] and found[2][2] is None
+    assert all(isinstance(number, int) for name, number in numbers.items() if name)
