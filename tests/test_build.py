@@ -240,3 +240,20 @@ def test_rows_are_in_order_before_they_get_wide(spark, monkeypatch, layout):
     assert sorted(plans) == ["features", "meta"]
     for plan in plans.values():
         assert "Sort [" not in plan.split("CollectMetrics")[0]
+
+
+def test_packed_folds_hold_the_same_features_and_each_entity_once(spark):
+    tables = screens.frames(spark)
+    rows = tables[0].withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200))))
+    drugs = tables[1].select("*", (F.hash(ROLES.drug_key) / 7).alias("ratio"), F.when(F.hash(ROLES.drug_key) % 2 == 0, float("nan")).alias("gaps"),
+                             F.concat(F.lit(' "a,\\'), ROLES.drug_key).alias("label"))
+    found, size = {}, {}
+    for fmt in ("parquet", "packed"):
+        out = tempfile.mkdtemp(prefix="build-") + "/out"
+        result = build_datasets(spark, Inputs(rows, drugs, tables[2]), out, BuildOptions(n_splits=K, seed=11, output_format=fmt), ROLES)
+        matrix = result.features(spark)
+        found[fmt] = (matrix.dtypes, Counter(map(str, matrix.collect())))
+        size[fmt] = sum(os.path.getsize(f) for f in glob.glob(f"{out}/features/*/*.parquet"))
+    assert found["packed"] == found["parquet"]
+    assert {"drug_a_ratio", "drug_b_gaps", "drug_a_label"} <= {name for name, _ in found["packed"][0]}
+    assert size["packed"] < 0.7 * size["parquet"]
