@@ -42,6 +42,18 @@ def test_the_order_depends_only_on_seed_and_rows(spark):
     assert sorted(r[-1] for r in orders[0]) == list(range(400))
 
 
+def test_one_shuffle_leaves_each_task_a_range_of_one_fold(spark):
+    rows = spark.range(6000).select("id", F.when(F.col("id") % 3 == 0, 2).otherwise(1).alias("fold"))
+    shuffled, sizes = folds.shuffle_folds(rows, 1, lambda n: n // 1000)
+    tasks = shuffled.groupBy(F.spark_partition_id().alias("task")).agg(
+        F.min("row_id").alias("first"), F.max("row_id").alias("last"), F.count("*").alias("n"), F.count_distinct("fold").alias("folds")).collect()
+    assert sizes == {1: 4000, 2: 2000}
+    assert len(tasks) == 6
+    for task in tasks:
+        assert task["folds"] == 1 and task["last"] - task["first"] + 1 == task["n"]
+        assert 800 < task["n"] < 1200
+
+
 def test_later_experiments_extend_the_folds(spark):
     rows = queries.extend_drug_pair_folds(spark, DATA).toPandas()
     usable = queries.usable_rows(spark, DATA)
